@@ -64,8 +64,8 @@ def recode_values(df: DataFrame, column: str = "primary_type",
 
 
 def cast_codes_to_text(df: DataFrame, columns: Iterable[str] = presets.TEXT_CODE_COLUMNS) -> DataFrame:
-    """Store integer area codes as their decimal text."""
-    return df.withColumns({c: F.col(f"`{c}`").cast("string") for c in columns})
+    """Store integer area codes as their decimal text (absent columns are skipped)."""
+    return df.withColumns({c: F.col(f"`{c}`").cast("string") for c in columns if c in df.columns})
 
 
 def clean_incidents(raw: DataFrame, keep_id: bool = False,

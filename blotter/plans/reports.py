@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.operators import cleaning, summaries
+from pyspark.sql import functions as F
+
+from blotter.operators import cleaning, profiling, summaries, temporal
 from blotter.sources.tables import incident_reports
 
 
@@ -42,3 +44,94 @@ def subset_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def yearly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return summaries.yearly_counts(cleaned(spark, base_dir))
+
+
+def complete(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cleaning.analysis_columns(incident_reports(spark, base_dir))
+
+
+def table_shape(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.table_shape(incident_reports(spark, base_dir))
+
+
+def null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.null_counts(incident_reports(spark, base_dir))
+
+
+def null_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.null_rates(incident_reports(spark, base_dir))
+
+
+def duplicate_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.duplicate_count(complete(spark, base_dir))
+
+
+def distinct_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.distinct_rows(complete(spark, base_dir))
+
+
+def distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.distinct_counts(complete(spark, base_dir))
+
+
+def approx_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.approx_distinct_counts(complete(spark, base_dir))
+
+
+def distinct_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.distinct_values(complete(spark, base_dir), {
+        "primary_type": "primary_type",
+        "arrest": "arrest",
+        "domestic": "domestic",
+        "district": "district",
+        "year": "year",
+        "primary_type_recoded": cleaning.recode_column(F.col("primary_type")),
+    })
+
+
+def recode_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.recode_report(incident_reports(spark, base_dir))
+
+
+def _texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return temporal.distinct_texts(incident_reports(spark, base_dir))
+
+
+def parse_timestamp(spark: SparkSession, base_dir: str) -> DataFrame:
+    return temporal.parse_timestamp(_texts(spark, base_dir))
+
+
+def parse_date_lenient(spark: SparkSession, base_dir: str) -> DataFrame:
+    return temporal.parse_date_lenient(_texts(spark, base_dir))
+
+
+def calendar_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return temporal.calendar_features(_texts(spark, base_dir))
+
+
+def day_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    return temporal.day_periods(_texts(spark, base_dir))
+
+
+def monthly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return temporal.monthly_counts(cleaned(spark, base_dir))
+
+
+def dense_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    return temporal.dense_months(cleaned(spark, base_dir))
+
+
+def month_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return temporal.month_profile(cleaned(spark, base_dir))
+
+
+def period_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return temporal.period_counts(cleaned(spark, base_dir))
+
+
+def period_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return temporal.period_matrix(cleaned(spark, base_dir))
+
+
+def period_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+    return temporal.period_shares(period_matrix(spark, base_dir))

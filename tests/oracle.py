@@ -6,48 +6,44 @@ import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = ("incident_reports", "incident_revisions", "export_lines", "holdout_scores")
 
 
-def duck(sql: str, base_dir: str) -> pd.DataFrame:
+def duck_connection(base_dir: str):
     con = duckdb.connect()
     for name in TABLES:
         path = os.path.join(base_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con
+
+
+def duck(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:
+    cur = duck_connection(base_dir).execute(sql)
+    return [d[0] for d in cur.description], cur.fetchall()
 
 
 def _norm(v):
-    if v is None:
-        return None
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 9)
-    if hasattr(v, "tolist"):
-        return tuple(_norm(x) for x in v.tolist())
+        return float(f"{v:.10g}")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
     return v
 
 
-def rows_of(df: pd.DataFrame) -> list:
-    out = []
-    for rec in df.itertuples(index=False):
-        out.append(tuple(_norm(None if (not isinstance(x, (list, tuple)) and not hasattr(x, "tolist") and pd.isna(x)) else x) for x in rec))
-    return sorted(out, key=repr)
+def normalise(rows) -> list:
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
 
 
 def assert_same(spark_df, sql: str, base_dir: str) -> None:
-    got = spark_df.toPandas()
-    want = duck(sql, base_dir)
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
+    got_cols, got = spark_df.columns, spark_df.collect()
+    want_cols, want = duck(sql, base_dir)
+    assert list(got_cols) == list(want_cols), (got_cols, want_cols)
     assert len(got) == len(want), (len(got), len(want))
-    g, w = rows_of(got), rows_of(want)
-    for a, b in zip(g, w):
+    for a, b in zip(normalise(got), normalise(want)):
         assert a == b, (a, b)
