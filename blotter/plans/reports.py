@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from blotter.operators import cleaning, profiling, summaries, temporal
-from blotter.sources.tables import incident_reports
+from blotter.operators import cleaning, density, evaluation, profiling, quantiles, summaries, temporal
+from blotter.sources.tables import holdout_scores, incident_reports
 
 
 def cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -135,3 +135,65 @@ def period_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def period_shares(spark: SparkSession, base_dir: str) -> DataFrame:
     return temporal.period_shares(period_matrix(spark, base_dir))
+
+
+def place_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quantiles.subset_counts(cleaned(spark, base_dir))
+
+
+def exact_quantile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quantiles.exact_quantile(place_counts(spark, base_dir))
+
+
+def frequent_places(spark: SparkSession, base_dir: str) -> DataFrame:
+    counts = place_counts(spark, base_dir)
+    return quantiles.at_or_above_threshold(counts, quantiles.exact_quantile(counts))
+
+
+def approx_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quantiles.approx_quartiles(rate_by_volume(spark, base_dir))
+
+
+def label_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    counts = rate_by_volume(spark, base_dir)
+    return quantiles.label_quartiles(counts, quantiles.approx_quartiles(counts))
+
+
+def filter_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quantiles.filter_band(label_quartiles(spark, base_dir), "Top Quartile")
+
+
+def band_yearly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quantiles.band_yearly_counts(yearly_counts(spark, base_dir), label_quartiles(spark, base_dir))
+
+
+def year_density(spark: SparkSession, base_dir: str) -> DataFrame:
+    return density.year_density(yearly_counts(spark, base_dir))
+
+
+def weighted_year_density(spark: SparkSession, base_dir: str) -> DataFrame:
+    return density.weighted_year_density(yearly_counts(spark, base_dir))
+
+
+def band_year_density(spark: SparkSession, base_dir: str) -> DataFrame:
+    return density.band_year_density(year_density(spark, base_dir), label_quartiles(spark, base_dir))
+
+
+def geo_centre(spark: SparkSession, base_dir: str) -> DataFrame:
+    return density.geo_centre(cleaned(spark, base_dir))
+
+
+def geo_heat_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    return density.geo_heat_grid(cleaned(spark, base_dir))
+
+
+def roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+    return evaluation.roc_auc(holdout_scores(spark, base_dir))
+
+
+def roc_auc_binned(spark: SparkSession, base_dir: str) -> DataFrame:
+    return evaluation.roc_auc_binned(holdout_scores(spark, base_dir))
+
+
+def mean_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+    return evaluation.mean_auc(roc_auc(spark, base_dir))

@@ -28,7 +28,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.10g}")
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
@@ -36,8 +36,24 @@ def _norm(v):
     return v
 
 
+def _sort_key(v):
+    if isinstance(v, float):
+        return f"{v:.6g}"
+    if isinstance(v, tuple):
+        return tuple(_sort_key(x) for x in v)
+    return repr(v)
+
+
 def normalise(rows) -> list:
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=lambda r: tuple(_sort_key(x) for x in r))
+
+
+def close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(spark_df, sql: str, base_dir: str) -> None:
@@ -46,4 +62,4 @@ def assert_same(spark_df, sql: str, base_dir: str) -> None:
     assert list(got_cols) == list(want_cols), (got_cols, want_cols)
     assert len(got) == len(want), (len(got), len(want))
     for a, b in zip(normalise(got), normalise(want)):
-        assert a == b, (a, b)
+        assert close(a, b), (a, b)
