@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import cleaning, density, evaluation, profiling, quantiles, summaries, temporal
-from blotter.sources.tables import holdout_scores, incident_reports
+from blotter.sources import export_csv
+from blotter.sources.tables import export_lines, holdout_scores, incident_reports
 
 
 def cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -197,3 +198,27 @@ def roc_auc_binned(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def mean_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     return evaluation.mean_auc(roc_auc(spark, base_dir))
+
+
+def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return export_lines(spark, base_dir)
+
+
+def export_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    return export_csv.export_file_inventory(_lines(spark, base_dir))
+
+
+def csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    return export_csv.csv_scan(_lines(spark, base_dir))
+
+
+def union_csv_directory(spark: SparkSession, base_dir: str) -> DataFrame:
+    return export_csv.union_csv_directory(_lines(spark, base_dir))
+
+
+def validated_export_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return export_csv.valid_rows(export_csv.validate_lines(_lines(spark, base_dir)))
+
+
+def export_quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return export_csv.quarantine_summary(export_csv.validate_lines(_lines(spark, base_dir)))
