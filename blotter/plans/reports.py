@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from blotter.operators import cleaning, density, evaluation, profiling, quantiles, summaries, temporal
+from blotter.operators import cleaning, density, evaluation, profiling, quantiles, summaries, temporal, versions
 from blotter.sources import export_csv
-from blotter.sources.tables import export_lines, holdout_scores, incident_reports
+from blotter.sources.tables import export_lines, holdout_scores, incident_reports, incident_revisions
 
 
 def cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -222,3 +222,11 @@ def validated_export_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def export_quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return export_csv.quarantine_summary(export_csv.validate_lines(_lines(spark, base_dir)))
+
+
+def latest_incident_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return versions.latest_versions(incident_reports(spark, base_dir))
+
+
+def upsert_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return versions.upsert_revisions(latest_incident_versions(spark, base_dir), incident_revisions(spark, base_dir))
