@@ -10,7 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from blotter.operators import cleaning, density, evaluation, profiling, quantiles, summaries, temporal, versions
+from blotter.operators import (
+    cleaning,
+    density,
+    evaluation,
+    features,
+    profiling,
+    quantiles,
+    summaries,
+    temporal,
+    versions,
+)
 from blotter.sources import export_csv
 from blotter.sources.tables import export_lines, holdout_scores, incident_reports, incident_revisions
 
@@ -230,3 +240,31 @@ def latest_incident_versions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upsert_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     return versions.upsert_revisions(latest_incident_versions(spark, base_dir), incident_revisions(spark, base_dir))
+
+
+def model_input(spark: SparkSession, base_dir: str) -> DataFrame:
+    return features.model_input(incident_reports(spark, base_dir))
+
+
+def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    return features.train_test_split(incident_reports(spark, base_dir))
+
+
+def shard_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    return features.shard_scan(incident_reports(spark, base_dir))
+
+
+def cap_per_shard(spark: SparkSession, base_dir: str) -> DataFrame:
+    return features.cap_per_shard(model_input(spark, base_dir), shard_scan(spark, base_dir))
+
+
+def index_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    return features.index_categories(model_input(spark, base_dir).where("is_train"))
+
+
+def one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
+    return features.one_hot(index_categories(spark, base_dir))
+
+
+def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return features.assemble_features(model_input(spark, base_dir), one_hot(spark, base_dir))
