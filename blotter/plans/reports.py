@@ -21,8 +21,10 @@ from blotter.operators import (
     temporal,
     versions,
 )
+from blotter.plans import exploratory, incremental, ingest, nightly
 from blotter.sources import export_csv
 from blotter.sources.tables import export_lines, holdout_scores, incident_reports, incident_revisions
+from blotter.workspace import new_work_dir
 
 
 def cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -268,3 +270,26 @@ def one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return features.assemble_features(model_input(spark, base_dir), one_hot(spark, base_dir))
+
+
+def incremental_clean_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the incremental cleaning twice into a fresh table; the second run adds nothing."""
+    table_dir = new_work_dir(spark, "incremental-clean")
+    raw = incident_reports(spark, base_dir)
+    incremental.run_once(spark, raw, table_dir)
+    incremental.run_once(spark, raw, table_dir)
+    return incremental.committed_table(spark, table_dir, cleaned(spark, base_dir).columns)
+
+
+def validated_export_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    valid, _ = ingest.validated_export_ingest(spark, export_lines(spark, base_dir),
+                                              new_work_dir(spark, "export-ingest"))
+    return valid
+
+
+def exploratory_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return exploratory.exploratory_report(spark, cleaned(spark, base_dir), new_work_dir(spark, "exploratory"))
+
+
+def nightly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    return nightly.nightly_refresh(spark, base_dir, new_work_dir(spark, "nightly"))

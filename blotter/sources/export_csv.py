@@ -107,9 +107,13 @@ def export_file_inventory(lines: DataFrame) -> DataFrame:
                       "has_crlf")
 
 
-def _field(name: str) -> Column:
+def _raw_field(name: str) -> Column:
     pos = F.array_position(F.col("header_columns"), name)
-    return unquote(F.when(pos > 0, F.get(F.col("_fields"), (pos - 1).cast("int"))))
+    return F.when(pos > 0, F.get(F.col("_fields"), (pos - 1).cast("int")))
+
+
+def _text(name: str) -> str:
+    return "_t_" + name.replace(" ", "_")
 
 
 def _typed(text: Column, dtype: str) -> Column:
@@ -121,20 +125,26 @@ def _typed(text: Column, dtype: str) -> Column:
     return text.try_cast(dtype)
 
 
-def split_data_lines(lines: DataFrame) -> DataFrame:
-    """Data lines of CSV files with their header columns and raw fields."""
-    data = _data_lines(lines, file_headers(lines))
-    return data.withColumn("_fields", split_fields(F.col("text")))
+def field_texts(lines: DataFrame) -> DataFrame:
+    """Data lines of CSV files with the unquoted text under every known header.
+
+    Fields are picked in one projection and unquoted in the next, so each
+    expression is evaluated once per line and generated code stays small.
+    """
+    data = _data_lines(lines, file_headers(lines)).withColumn("_fields", split_fields(F.col("text")))
+    keep = ["file_name", "line_no", "line", "_fields", "header_columns"]
+    raw = data.select(*keep, *[_raw_field(h).alias(f"_r{i}") for i, (h, _, _) in enumerate(EXPORT_COLUMNS)])
+    return raw.select(*keep, *[unquote(F.col(f"_r{i}")).alias(_text(h))
+                               for i, (h, _, _) in enumerate(EXPORT_COLUMNS)])
 
 
 def typed_columns() -> list[Column]:
-    return [_typed(_field(header), dtype).alias(name) for header, name, dtype in EXPORT_COLUMNS]
+    return [_typed(F.col(_text(header)), dtype).alias(name) for header, name, dtype in EXPORT_COLUMNS]
 
 
 def csv_scan(lines: DataFrame) -> DataFrame:
     """Every data line of every CSV file as a typed incident row, read by its own header."""
-    data = split_data_lines(lines)
-    return data.select("file_name", "line_no", *typed_columns())
+    return field_texts(lines).select("file_name", "line_no", *typed_columns())
 
 
 def union_csv_directory(lines: DataFrame) -> DataFrame:
@@ -144,9 +154,9 @@ def union_csv_directory(lines: DataFrame) -> DataFrame:
 
 def _reason() -> Column:
     count_ok = F.size("_fields") == F.size("header_columns")
-    id_ok = F.coalesce(_field("ID").rlike(r"^[0-9]+$"), F.lit(False))
-    date_ok = parse_export_time(_field("Date")).isNotNull()
-    flags = [F.lower(_field(h)).isin("true", "false") for h in ("Arrest", "Domestic")]
+    id_ok = F.coalesce(F.col(_text("ID")).rlike(r"^[0-9]+$"), F.lit(False))
+    date_ok = F.col("occurred_at").isNotNull()
+    flags = [F.lower(F.col(_text(h))).isin("true", "false") for h in ("Arrest", "Domestic")]
     flag_ok = F.coalesce(flags[0] & flags[1], F.lit(False))
     return (F.when(~count_ok, "field_count").when(~id_ok, "bad_id").when(~date_ok, "bad_date")
             .when(~flag_ok, "bad_flag"))
@@ -154,9 +164,9 @@ def _reason() -> Column:
 
 def validate_lines(lines: DataFrame) -> DataFrame:
     """Every data line with its first failing check (null when valid) and typed values."""
-    data = split_data_lines(lines)
-    return data.select("file_name", "line_no", "line", _reason().alias("reason"),
-                       parse_export_time(_field("Date")).alias("occurred_at"), *typed_columns())
+    texts = field_texts(lines).withColumn("occurred_at", parse_export_time(F.col(_text("Date"))))
+    return texts.select("file_name", "line_no", "line", _reason().alias("reason"), "occurred_at",
+                        *typed_columns())
 
 
 VALID_COLUMNS = ("file_name", "line_no", "id", "occurred_at", "primary_type", "location_description",
