@@ -102,7 +102,7 @@ def distinct_counts(df: DataFrame) -> DataFrame:
         for i, c in enumerate(cols)])))
 
 
-def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_counts(df: DataFrame, rsd: float = 0.03) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null values per column.
 
     Each column keeps a fixed-size sketch, so memory and shuffle do not grow

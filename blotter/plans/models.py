@@ -38,11 +38,21 @@ def forest_pipeline(num_trees: int = presets.FOREST_NUM_TREES, max_depth: int =
         OneHotEncoder(inputCols=index_cols, outputCols=vec_cols),
         VectorAssembler(inputCols=[*vec_cols, *calendar], outputCol="features"),
         RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=num_trees,
-                               maxDepth=max_depth, seed=seed, impurity="gini", bootstrap=True),
+                               maxDepth=max_depth, seed=seed, impurity="gini", bootstrap=True,
+                               cacheNodeIds=True),
     ])
 
 
 def fit_forest(train: DataFrame, **settings) -> PipelineModel:
+    """Fit the pipeline on ``train``, spread over every core of the cluster.
+
+    Tree growing makes one pass over the data per tree level and runs one
+    task per partition, so the rows are first spread over at least as many
+    partitions as the cluster has cores.
+    """
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    if train.rdd.getNumPartitions() < cores:
+        train = train.repartition(cores)
     return forest_pipeline(**settings).fit(train)
 
 

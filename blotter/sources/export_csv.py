@@ -57,9 +57,9 @@ def _strip_cr(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """Field text without enclosing quotes and with doubled quotes undone; empty is null."""
-    text = F.when(field.rlike(r'^".*"$') & (F.length(field) >= 2),
-                  F.regexp_replace(F.substring(field, 2, F.length(field) - 2), '""', '"')).otherwise(field)
-    return F.when(text != "", text)
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(quoted & (F.length(field) > 2), inner).when(~quoted & (field != ""), field)
 
 
 def split_fields(line: Column) -> Column:
@@ -107,13 +107,10 @@ def export_file_inventory(lines: DataFrame) -> DataFrame:
                       "has_crlf")
 
 
-def _raw_field(name: str) -> Column:
+def _text(name: str) -> Column:
+    """Unquoted text of the field under header ``name`` (null where the file lacks it)."""
     pos = F.array_position(F.col("header_columns"), name)
-    return F.when(pos > 0, F.get(F.col("_fields"), (pos - 1).cast("int")))
-
-
-def _text(name: str) -> str:
-    return "_t_" + name.replace(" ", "_")
+    return F.get(F.col("_texts"), (pos - 1).cast("int"))
 
 
 def _typed(text: Column, dtype: str) -> Column:
@@ -126,20 +123,18 @@ def _typed(text: Column, dtype: str) -> Column:
 
 
 def field_texts(lines: DataFrame) -> DataFrame:
-    """Data lines of CSV files with the unquoted text under every known header.
+    """Data lines of CSV files with their header columns and unquoted field texts.
 
-    Fields are picked in one projection and unquoted in the next, so each
-    expression is evaluated once per line and generated code stays small.
+    Each line is split once and its fields unquoted once (``_texts``); a
+    column then picks the field at its header's position in the file.
     """
-    data = _data_lines(lines, file_headers(lines)).withColumn("_fields", split_fields(F.col("text")))
-    keep = ["file_name", "line_no", "line", "_fields", "header_columns"]
-    raw = data.select(*keep, *[_raw_field(h).alias(f"_r{i}") for i, (h, _, _) in enumerate(EXPORT_COLUMNS)])
-    return raw.select(*keep, *[unquote(F.col(f"_r{i}")).alias(_text(h))
-                               for i, (h, _, _) in enumerate(EXPORT_COLUMNS)])
+    data = _data_lines(lines, file_headers(lines))
+    return data.select("file_name", "line_no", "line", "header_columns",
+                       F.transform(split_fields(F.col("text")), unquote).alias("_texts"))
 
 
 def typed_columns() -> list[Column]:
-    return [_typed(F.col(_text(header)), dtype).alias(name) for header, name, dtype in EXPORT_COLUMNS]
+    return [_typed(_text(header), dtype).alias(name) for header, name, dtype in EXPORT_COLUMNS]
 
 
 def csv_scan(lines: DataFrame) -> DataFrame:
@@ -153,10 +148,10 @@ def union_csv_directory(lines: DataFrame) -> DataFrame:
 
 
 def _reason() -> Column:
-    count_ok = F.size("_fields") == F.size("header_columns")
-    id_ok = F.coalesce(F.col(_text("ID")).rlike(r"^[0-9]+$"), F.lit(False))
+    count_ok = F.size("_texts") == F.size("header_columns")
+    id_ok = F.coalesce(_text("ID").rlike(r"^[0-9]+$"), F.lit(False))
     date_ok = F.col("occurred_at").isNotNull()
-    flags = [F.lower(F.col(_text(h))).isin("true", "false") for h in ("Arrest", "Domestic")]
+    flags = [F.lower(_text(h)).isin("true", "false") for h in ("Arrest", "Domestic")]
     flag_ok = F.coalesce(flags[0] & flags[1], F.lit(False))
     return (F.when(~count_ok, "field_count").when(~id_ok, "bad_id").when(~date_ok, "bad_date")
             .when(~flag_ok, "bad_flag"))
@@ -164,7 +159,7 @@ def _reason() -> Column:
 
 def validate_lines(lines: DataFrame) -> DataFrame:
     """Every data line with its first failing check (null when valid) and typed values."""
-    texts = field_texts(lines).withColumn("occurred_at", parse_export_time(F.col(_text("Date"))))
+    texts = field_texts(lines).withColumn("occurred_at", parse_export_time(_text("Date")))
     return texts.select("file_name", "line_no", "line", _reason().alias("reason"), "occurred_at",
                         *typed_columns())
 
