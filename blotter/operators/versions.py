@@ -73,6 +73,27 @@ def upsert_revisions(base: DataFrame, revisions: DataFrame) -> DataFrame:
     return live_rows(merge_state(base_state(base), revisions))
 
 
+def upsert_export(raw: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Merge revisions straight into the raw export with one aggregate per id.
+
+    Equivalent to reducing the export to its latest versions first and then
+    merging: export rows rank after revisions at equal ``updated_on`` and
+    among themselves by ``source_file`` and then their other columns, so a
+    single shuffle on id does both steps.
+    """
+    rest = [c for c in raw.columns if c not in ("id", "updated_on", "source_file", *RECORD_FIELDS)]
+    export_rows = raw.select("id", F.struct(
+        F.col("updated_on"), F.lit(False).alias("is_revised"), F.lit(None).cast("bigint").alias("revision_id"),
+        F.col("source_file"), *[F.col(c) for c in RECORD_FIELDS], *[F.col(c) for c in rest],
+        F.lit(None).cast("string").alias("op")).alias("_c"))
+    revision_rows = revisions.select("id", F.struct(
+        F.col("updated_on"), F.lit(True).alias("is_revised"), F.col("revision_id").cast("bigint").alias("revision_id"),
+        F.lit(None).cast("string").alias("source_file"), *[F.col(c) for c in RECORD_FIELDS],
+        *[F.lit(None).cast(raw.schema[c].dataType).alias(c) for c in rest], F.col("op")).alias("_c"))
+    state = export_rows.unionByName(revision_rows).groupBy("id").agg(F.max("_c").alias("_c"))
+    return live_rows(state)
+
+
 def revision_conflicts(revisions: DataFrame) -> DataFrame:
     """Revisions that share id and updated_on but differ in content."""
     content = F.struct("op", *RECORD_FIELDS)
@@ -101,3 +122,10 @@ ranked AS (
                                   revision_id DESC NULLS LAST) AS rn FROM cand)
 SELECT id, {_FIELDS}, updated_on, is_revised FROM ranked WHERE rn = 1 AND coalesce(op, '') <> 'DELETE'
 """
+
+REVISION_CONFLICTS_SQL = f"""
+SELECT id, updated_on, count(DISTINCT struct_pack(op, {_FIELDS})) AS n_versions,
+       list_sort(list(DISTINCT revision_id)) AS revision_ids
+FROM incident_revisions GROUP BY id, updated_on
+HAVING count(DISTINCT struct_pack(op, {_FIELDS})) > 1
+"""

@@ -167,3 +167,8 @@ def forest_predict(spark: SparkSession, base_dir: str) -> DataFrame:
 def whole_table_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out quality of the whole-table forest."""
     return ForestJob(spark, base_dir).quality()
+
+
+def shard_mean_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unweighted mean AUC of the per-file models and the number of files behind it."""
+    return shard_auc_summary(shard_evaluation(spark, base_dir))

@@ -241,7 +241,7 @@ def latest_incident_versions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def upsert_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return versions.upsert_revisions(latest_incident_versions(spark, base_dir), incident_revisions(spark, base_dir))
+    return versions.upsert_export(incident_reports(spark, base_dir), incident_revisions(spark, base_dir))
 
 
 def model_input(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -293,3 +293,8 @@ def exploratory_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def nightly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return nightly.nightly_refresh(spark, base_dir, new_work_dir(spark, "nightly"))
+
+
+def revision_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revisions sharing id and record time but differing in content, for review."""
+    return versions.revision_conflicts(incident_revisions(spark, base_dir))

@@ -68,3 +68,15 @@ def test_latest_version_ties_settled_by_source_file(spark):
                                "id bigint, updated_on timestamp_ntz, source_file string, v string")
     rows = versions.latest_versions(df).collect()
     assert len(rows) == 1 and rows[0].v == "y"
+
+
+def test_one_pass_merge_equals_two_steps(spark, sf_small):
+    raw = reports.incident_reports(spark, sf_small)
+    revs = reports.incident_revisions(spark, sf_small)
+    two = versions.upsert_revisions(versions.latest_versions(raw), revs)
+    one = versions.upsert_export(raw, revs)
+    assert sorted(one.collect()) == sorted(two.collect())
+
+
+def test_revision_conflicts_match_reference_sql(spark, sf_mid):
+    assert_same(reports.revision_conflicts(spark, sf_mid), versions.REVISION_CONFLICTS_SQL, sf_mid)
