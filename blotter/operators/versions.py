@@ -45,6 +45,16 @@ def _candidate(df: DataFrame, is_revision: bool) -> DataFrame:
         op.alias("op"), *[F.col(c) for c in RECORD_FIELDS]).alias("_c"))
 
 
+def revision_candidates(revisions: DataFrame) -> DataFrame:
+    """Revisions in the state layout, ready to be stored or merged."""
+    return _candidate(revisions, True)
+
+
+def merge_candidates(state: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Winner per id among rows already in the state layout."""
+    return state.unionByName(candidates).groupBy("id").agg(F.max("_c").alias("_c"))
+
+
 def merge_state(state: DataFrame, revisions: DataFrame) -> DataFrame:
     """Winner per id among stored winners and new revisions, deletes kept as tombstones.
 

@@ -66,32 +66,55 @@ def _live_types(state: DataFrame) -> DataFrame:
 
 
 class RevisionMerge:
-    """``foreachBatch`` handler that merges each micro-batch into a versioned table."""
+    """``foreachBatch`` handler that merges each micro-batch into a stored table.
+
+    The table is kept as a compacted base plus a log of applied batches, as
+    in a log-structured merge: a batch writes only its own revisions to the
+    log and recomputes winners only for the ids it touches (to update the
+    per-category counts), so its cost follows the batch, not the table.
+    Every ``compact_every`` batches the log is folded into a new base.  A
+    batch is committed by its counts version; replays of a committed batch
+    are skipped and parts written by an uncommitted one are overwritten.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.state = VersionedTable(spark, f"{root}/state")
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 16):
+        self.spark = spark
+        self.base = VersionedTable(spark, f"{root}/base")
+        self.log = VersionedTable(spark, f"{root}/log")
         self.counts = VersionedTable(spark, f"{root}/type_counts")
+        self.compact_every = compact_every
 
     def initialise(self, base: DataFrame) -> None:
         """Store the starting table as version 0, unless a run already did."""
         if self.counts.is_committed(0):
             return
-        state = self.state.write(versions.base_state(base), 0)
+        state = self.base.write(versions.base_state(base), 0)
         self.counts.write(_type_counts(versions.live_rows(state)), 0)
 
+    def _state(self, upto: int, ids: DataFrame | None = None) -> DataFrame:
+        """Merged state after batch ``upto`` (optionally only for ``ids``)."""
+        base_version = max(v for v in self.base.committed_versions() if v <= upto)
+        state = self.base.read(base_version)
+        logs = [self.log.read(v) for v in self.log.committed_versions() if base_version < v <= upto]
+        if ids is not None:
+            state = state.join(ids, "id", "left_semi")
+            logs = [log.join(ids, "id", "left_semi") for log in logs]
+        for log in logs:
+            state = state.unionByName(log)
+        return state.groupBy("id").agg(F.max("_c").alias("_c"))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         if self.counts.is_committed(version):
             return
         previous = max(v for v in self.counts.committed_versions() if v < version)
-        old_state = self.state.read(previous)
-        touched = batch.select("id").distinct()
-        new_state = self.state.write(versions.merge_state(old_state, batch), version)
-        before = _live_types(old_state.join(touched, "id", "left_semi")).select(
-            "primary_type", F.lit(-1).alias("d"))
-        after = _live_types(new_state.join(touched, "id", "left_semi")).select(
-            "primary_type", F.lit(1).alias("d"))
-        delta = before.unionByName(after).groupBy("primary_type").agg(F.sum("d").alias("d"))
+        candidates = self.log.write(versions.revision_candidates(batch), version)
+        touched = candidates.select("id").distinct()
+        before = self._state(previous, touched)
+        after = versions.merge_candidates(before, candidates)
+        delta = (_live_types(before).select("primary_type", F.lit(-1).alias("d"))
+                 .unionByName(_live_types(after).select("primary_type", F.lit(1).alias("d")))
+                 .groupBy("primary_type").agg(F.sum("d").alias("d")))
         old_counts = self.counts.read(previous)
         joined = old_counts.join(delta, old_counts["primary_type"].eqNullSafe(delta["primary_type"]), "full")
         new_counts = joined.select(
@@ -99,9 +122,11 @@ class RevisionMerge:
             (F.coalesce(old_counts["n_records"], F.lit(0)) + F.coalesce(delta["d"], F.lit(0)))
             .cast("bigint").alias("n_records"))
         self.counts.write(new_counts.where(F.col("n_records") > 0), version)
+        if version % self.compact_every == 0:
+            self.base.write(self._state(version), version)
 
     def current_table(self) -> DataFrame:
-        return versions.live_rows(self.state.read())
+        return versions.live_rows(self._state(self.counts.latest_version()))
 
     def current_counts(self) -> DataFrame:
         return self.counts.read()

@@ -63,13 +63,13 @@ def test_upsert_stream_equals_batch_merge(spark, scratch):
     base = spark.createDataFrame([r for r in rows[:1]], REV_SCHEMA).select(
         "id", *versions.RECORD_FIELDS, F.lit(h(0)).cast("timestamp_ntz").alias("updated_on"))
     base = base.withColumn("primary_type", F.lit("BASE"))
-    merge = rs.RevisionMerge(spark, os.path.join(scratch, "table"))
+    merge = rs.RevisionMerge(spark, os.path.join(scratch, "table"), compact_every=2)
     merge.initialise(base)
     ck = os.path.join(scratch, "ck")
     _stage(spark, feed, rows, 0, 3)
     rs.upsert_stream(rs.revision_stream(spark, _glob(feed), schema), merge, ck)
     _stage(spark, feed, rows, 3, len(rows))
-    merge2 = rs.RevisionMerge(spark, os.path.join(scratch, "table"))
+    merge2 = rs.RevisionMerge(spark, os.path.join(scratch, "table"), compact_every=2)
     merge2.initialise(base)
     rs.upsert_stream(rs.revision_stream(spark, _glob(feed), schema), merge2, ck)
     expected = versions.upsert_revisions(base, spark.createDataFrame(rows, REV_SCHEMA))
