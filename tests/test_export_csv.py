@@ -44,6 +44,7 @@ def test_reads_each_file_by_its_own_header(spark):
 
 
 def test_validation_reasons_in_order(spark):
+    # made-up export lines for the test, each broken in one way on purpose
     header = "ID,Date,Arrest,Domestic"
     lines = _lines(spark, {"x.csv": [
         header,

@@ -28,6 +28,7 @@ def test_time_report_matches_reference_sql(spark, sf_mid, name, sql):
 
 
 def test_parse_cases(spark):
+    # made-up occurrence texts for the test, malformed ones on purpose
     rows = [
         ("01/02/2020 12:00:00 AM", "2020-01-02 00:00:00", "2020-01-02"),
         ("01/02/2020 12:00:00 PM", "2020-01-02 12:00:00", "2020-01-02"),

@@ -25,6 +25,7 @@ REV_SCHEMA = ("revision_id bigint, id bigint, op string, received_at timestamp_n
 
 
 def _rev(spark, rows):
+    """Made-up revision messages for the tests: (revision_id, id, op, received_at, updated_on, primary_type)."""
     full = [(r[0], r[1], r[2], r[3], r[4], None, None, r[5], None, None, None, None, None, None, None, None, None)
             for r in rows]
     return spark.createDataFrame(full, REV_SCHEMA)
