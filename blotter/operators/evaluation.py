@@ -2,16 +2,19 @@
 
 Scores are first reduced to class counts per distinct score (or per score
 bin) with a map-side-combined aggregate; a running sum over each run's
-sorted distinct scores then gives the negatives ranked below every score,
-and the AUC follows from the Mann-Whitney pair count with ties counted half.
+sorted distinct scores, computed over range partitions so that one large run
+never sorts in a single task, then gives the negatives ranked below every
+score, and the AUC follows from the Mann-Whitney pair count with ties
+counted half.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter import presets
+from blotter.operators import ranking
 
 
 def _class_counts(scored: DataFrame, run: str, label: str) -> DataFrame:
@@ -27,9 +30,9 @@ def _pair_wins(scored: DataFrame, run: str, label: str, key: Column) -> DataFram
     by_key = (scored.where(F.col("score").isNotNull())
               .groupBy(F.col(run), key.alias("_k"))
               .agg(F.count_if(F.col(label) == 1).alias("_p"), F.count_if(F.col(label) == 0).alias("_q")))
-    below = Window.partitionBy(run).orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
-    wins = F.col("_p") * (F.coalesce(F.sum("_q").over(below), F.lit(0)) + F.col("_q") / 2.0)
-    return by_key.select(run, wins.alias("_w")).groupBy(run).agg(F.sum("_w").alias("_wins"))
+    below = ranking.running_sum_before(by_key, [run], [F.col("_k")], F.col("_q"), "_below")
+    wins = F.col("_p") * (F.col("_below") + F.col("_q") / 2.0)
+    return below.select(run, wins.alias("_w")).groupBy(run).agg(F.sum("_w").alias("_wins"))
 
 
 def _auc(counts: DataFrame, wins: DataFrame, run: str) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from blotter import presets
 from blotter.functions.splits import HASH_SPLIT_SQL, flag_to_label, hash_split_is_train
 from blotter.functions.timeparse import STRICT_SQL, calendar_columns, parse_export_time
-from blotter.operators import cleaning
+from blotter.operators import cleaning, ranking
 
 MODEL_COLUMNS = ("id", "shard", "primary_type", "location", "year", "month", "day_of_week", "hour",
                  "label", "is_train")
@@ -49,8 +49,8 @@ def cap_rows(rows: DataFrame, shards: DataFrame, cap: int = presets.SHARD_ROW_CA
     """The first ``cap`` rows of every shard by ascending id (all rows if fewer).
 
     The cap is the feature here: the per-file model trains on a bounded
-    head of its file.  The ranking window sorts one shard (one export file)
-    per task.
+    head of its file.  The ranking window sorts one shard, a single export
+    file, per task.
     """
     in_shards = rows.join(shards.select("shard"), "shard", "left_semi")
     rank = F.row_number().over(Window.partitionBy("shard").orderBy("id"))
@@ -68,14 +68,15 @@ def index_categories(train: DataFrame, columns: Sequence[str] = presets.MODEL_CA
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])))
     counts = pairs.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("n_train"))
-    order = Window.partitionBy("column_name").orderBy(F.col("n_train").desc(), F.col("value").asc())
-    return counts.select("column_name", "value", "n_train", (F.row_number().over(order) - 1).cast("int").alias("idx"))
+    ranked = ranking.row_number_within(counts, ["column_name"], [F.col("n_train").desc(), F.col("value").asc()],
+                                       "_pos")
+    return ranked.select("column_name", "value", "n_train", (F.col("_pos") - 1).cast("int").alias("idx"))
 
 
 def one_hot(index: DataFrame) -> DataFrame:
     """Vector size (k - 1) and hot position of each indexed value; the last value is all zeros."""
-    k = F.count(F.lit(1)).over(Window.partitionBy("column_name"))
-    sized = index.select("column_name", "value", "idx", (k - 1).cast("int").alias("vector_size"))
+    sizes = index.groupBy("column_name").agg((F.count(F.lit(1)) - 1).cast("int").alias("vector_size"))
+    sized = index.join(F.broadcast(sizes), "column_name")
     return sized.select("column_name", "value", "vector_size",
                         F.when(F.col("idx") < F.col("vector_size"), F.col("idx")).cast("int").alias("hot_position"))
 
