@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegralType, StringType
 
 from blotter import presets
-from blotter.operators import cleaning
+from blotter.operators import cleaning, ranking
 
 
 def _q(name: str):
@@ -121,7 +121,9 @@ def distinct_values(df: DataFrame, columns: Mapping[str, object]) -> DataFrame:
     ``columns`` maps an output name to a column expression.  Values are
     ranked on their native type (false before true, integers numerically,
     text by code point) and then rendered as text.  All columns share one
-    scan and one aggregate; only the distinct values reach the ranking.
+    scan and one aggregate; only the distinct values reach the ranking,
+    which runs over range partitions so a column with many values is not
+    sorted in one task.
     """
     entries = []
     for name, expr in columns.items():
@@ -136,9 +138,9 @@ def distinct_values(df: DataFrame, columns: Mapping[str, object]) -> DataFrame:
         entries.append(F.struct(F.lit(name).alias("column_name"), num.alias("num_key"),
                                 text.alias("text_key"), col.cast("string").alias("value")))
     pairs = df.select(F.inline(F.array(*entries))).distinct()
-    rank = Window.partitionBy("column_name").orderBy(F.col("num_key").asc_nulls_first(),
-                                                     F.col("text_key").asc_nulls_first())
-    return pairs.select("column_name", F.row_number().over(rank).alias("position"), "value")
+    ranked = ranking.row_number_within(pairs, ["column_name"], [F.col("num_key").asc_nulls_first(),
+                                                                F.col("text_key").asc_nulls_first()], "position")
+    return ranked.select("column_name", "position", "value")
 
 
 def recode_report(raw: DataFrame, column: str = "primary_type",

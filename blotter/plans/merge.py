@@ -1,10 +1,12 @@
 """Batch merge of the revision feed into the stored current-incident table.
 
-The stored table is a series of committed versions that keep deletes as
-tombstones.  A run applies the revisions received after the last applied
-arrival time and commits a new version with that time; a rerun with the
-same feed finds nothing new and changes nothing, and a run that stopped
-before its commit is simply repeated.
+The stored table is the streaming job's layout (a compacted base plus a log
+of applied batches, deletes kept as tombstones), so a nightly run writes only
+the revisions it applies, not the whole table.  A run applies the revisions
+received after the last applied arrival time and then records that time; a
+rerun with the same feed finds nothing new and changes nothing, and a run
+that stopped before recording its progress is repeated harmlessly, because
+applying a revision twice leaves the same winner.
 """
 
 from __future__ import annotations
@@ -14,37 +16,37 @@ from pyspark.sql import functions as F
 
 from blotter.operators import versions
 from blotter.plans.commits import read_records, write_record
-from blotter.streaming.versioned import VersionedTable
+from blotter.streaming.revisions import RevisionMerge
 
 PROGRESS = "version bigint, applied_until timestamp_ntz"
 
 
 class MergedTable:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.state = VersionedTable(spark, f"{self.root}/state")
+        self.merge = RevisionMerge(spark, f"{self.root}/table", compact_every)
 
     def progress(self) -> DataFrame:
         return read_records(self.spark, f"{self.root}/_progress", PROGRESS)
 
     def run(self, base: DataFrame, revisions: DataFrame) -> int:
         """Apply new revisions; returns the committed version now current."""
-        latest = self.state.latest_version()
-        if latest is None:
-            self.state.write(versions.base_state(base), 0)
-            write_record(self.spark.createDataFrame([(0, None)], PROGRESS), f"{self.root}/_progress", f"{0:012d}")
-            latest = 0
+        self.merge.initialise(base)
+        latest = self.merge.counts.latest_version()
         done = self.progress().agg(F.max("applied_until").alias("t")).first().t
         fresh = revisions if done is None else revisions.where(F.col("received_at") > F.lit(done))
         until = fresh.agg(F.max("received_at").alias("t")).first().t
         if until is None:
             return latest
         version = latest + 1
-        self.state.write(versions.merge_state(self.state.read(latest), fresh), version)
+        self.merge(fresh, version - 1)
         write_record(self.spark.createDataFrame([(version, until)], PROGRESS), f"{self.root}/_progress",
                      f"{version:012d}")
         return version
 
     def current(self) -> DataFrame:
-        return versions.live_rows(self.state.read()).select(*versions.MERGED_COLUMNS)
+        return self.merge.current_table().select(*versions.MERGED_COLUMNS)
+
+    def type_counts(self) -> DataFrame:
+        return self.merge.current_counts()
