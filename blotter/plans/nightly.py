@@ -35,7 +35,9 @@ def _clean(spark: SparkSession, base_dir: str, out: str) -> int:
 def _merge(spark: SparkSession, base_dir: str, out: str) -> int:
     table = merge.MergedTable(spark, out)
     raw = tables.incident_reports(spark, base_dir)
-    table.run(versions.latest_versions(raw), tables.incident_revisions(spark, base_dir))
+    revisions = tables.incident_revisions(spark, base_dir)
+    table.run(versions.latest_versions(raw), revisions)
+    versions.revision_conflicts(revisions).write.mode("overwrite").parquet(f"{out}/conflicts")
     return table.current().count()
 
 
