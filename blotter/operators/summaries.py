@@ -80,6 +80,24 @@ def yearly_counts(clean: DataFrame, key: str = "primary_type", year: str = "year
             .select(_q(year), _q(key), "n"))
 
 
+def yearly_trend_changes(clean: DataFrame, key: str = "primary_type", year: str = "year",
+                         flag: str = "arrest") -> DataFrame:
+    """Per key and stored year: count and flag share, and their change from the previous calendar year.
+
+    The previous year is exactly ``year - 1``; where the key has no rows that
+    year the previous values and changes are null.  The yearly table is one
+    row per key and year, so the self-join stays small.
+    """
+    yearly = clean.groupBy(_q(key), _q(year)).agg(F.count(F.lit(1)).alias("n"),
+                                                  F.count_if(_q(flag)).alias("_hits"))
+    yearly = yearly.select(key, year, "n", (F.col("_hits") / F.col("n")).alias(f"{flag}_rate"))
+    prev = yearly.select(F.col(key).alias("_k"), (F.col(year) + 1).alias("_y"), F.col("n").alias("prev_n"),
+                         F.col(f"{flag}_rate").alias(f"prev_{flag}_rate"))
+    joined = yearly.join(prev, (yearly[key].eqNullSafe(prev["_k"])) & (yearly[year] == prev["_y"]), "left")
+    return joined.select(key, year, "n", f"{flag}_rate", "prev_n", (F.col("n") - F.col("prev_n")).alias("n_change"),
+                         (F.col(f"{flag}_rate") - F.col(f"prev_{flag}_rate")).alias(f"{flag}_rate_change"))
+
+
 RATE_BY_VOLUME_SQL = f"""
 WITH clean AS ({CLEAN_INCIDENTS_SQL}),
 agg AS (SELECT primary_type, count(*) AS n,
@@ -124,3 +142,11 @@ YEARLY_COUNTS_SQL = f"""
 WITH clean AS ({CLEAN_INCIDENTS_SQL})
 SELECT year, primary_type, count(*) AS n FROM clean GROUP BY 1, 2
 """
+
+CATEGORY_TREND_CHANGES_SQL = f"""
+WITH clean AS ({CLEAN_INCIDENTS_SQL}),
+y AS (SELECT primary_type, year, count(*) AS n, count_if(arrest) / count(*) AS arrest_rate FROM clean GROUP BY 1, 2)
+SELECT a.primary_type, a.year, a.n, a.arrest_rate, b.n AS prev_n, a.n - b.n AS n_change,
+       a.arrest_rate - b.arrest_rate AS arrest_rate_change
+FROM y a LEFT JOIN y b ON a.primary_type = b.primary_type AND b.year = a.year - 1
+"""

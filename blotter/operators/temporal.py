@@ -86,14 +86,24 @@ def period_counts(clean: DataFrame, key: str = "primary_type", text: str = "date
 
 
 def period_matrix(clean: DataFrame, key: str = "primary_type", text: str = "date_text",
-                  flag: str = "domestic",
+                  flag: str | None = "domestic",
                   columns: Sequence[tuple[str, str]] = presets.PERIOD_COLUMNS) -> DataFrame:
-    """Key by part-of-day counts of flagged rows, one column per period, zeros kept."""
-    flagged = filter_flag(clean, flag).select(key, _period(text).alias("_p"))
+    """Key by part-of-day counts of flagged rows (all rows when ``flag`` is None), zeros kept."""
+    rows = clean if flag is None else filter_flag(clean, flag)
+    flagged = rows.select(key, _period(text).alias("_p"))
     return flagged.groupBy(key).agg(*[F.count_if(F.col("_p") == label).alias(name)
                                       for name, label in columns])
 
 
+def area_period_matrix(clean: DataFrame, key: str = "district", key_type: str = "int",
+                       columns: Sequence[tuple[str, str]] = presets.PERIOD_COLUMNS) -> DataFrame:
+    """Area by part-of-day counts of all rows, with each row's shares beside the counts."""
+    keyed = clean.withColumn(key, F.col(key).cast(key_type))
+    matrix = period_matrix(keyed, key, flag=None, columns=columns)
+    shares = period_shares(matrix, key, columns)
+    return matrix.join(shares.select(key, *[F.col(n).alias(f"{n}_share") for n, _ in columns]), key)
+
+
 def period_shares(matrix: DataFrame, key: str = "primary_type",
                   columns: Sequence[tuple[str, str]] = presets.PERIOD_COLUMNS) -> DataFrame:
     """Each matrix cell divided by its row total."""
@@ -160,3 +170,14 @@ SELECT primary_type,
   {", ".join(f"{name} / ({' + '.join(n for n, _ in presets.PERIOD_COLUMNS)}) AS {name}" for name, _ in presets.PERIOD_COLUMNS)}
 FROM ({PERIOD_MATRIX_SQL})
 """
+
+DISTRICT_PERIOD_MATRIX_SQL = f"""
+WITH clean AS ({CLEAN_INCIDENTS_SQL}),
+p AS (SELECT CAST(district AS INTEGER) AS district, {_PERIOD} AS period FROM clean),
+m AS (SELECT district,
+  {", ".join(f"count_if(period = '{label}') AS {name}" for name, label in presets.PERIOD_COLUMNS)}
+  FROM p GROUP BY district)
+SELECT district, {", ".join(name for name, _ in presets.PERIOD_COLUMNS)},
+  {", ".join(f"{name} / ({' + '.join(n for n, _ in presets.PERIOD_COLUMNS)}) AS {name}_share" for name, _ in presets.PERIOD_COLUMNS)}
+FROM m
+"""

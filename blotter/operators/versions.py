@@ -113,6 +113,35 @@ def revision_conflicts(revisions: DataFrame) -> DataFrame:
     return groups.where(F.col("n_versions") > 1)
 
 
+def revision_lag_profile(revisions: DataFrame, event: str = "updated_on", arrival: str = "received_at") -> DataFrame:
+    """Per hour of record change: distinct revisions and how late they arrived.
+
+    Lags are ``arrival - event`` in seconds; the counts beyond one hour, one
+    day and one week show what share of the feed a streaming watermark of
+    that delay would drop.  Replays of a message count once.
+    """
+    lag = F.timestamp_diff("MICROSECOND", F.col(event), F.col(arrival)) / 1e6
+    msgs = revisions.dropDuplicates(["revision_id"]).select(
+        F.date_trunc("hour", F.col(event)).alias("window_start"), lag.alias("_lag"))
+    return msgs.groupBy("window_start").agg(
+        F.count(F.lit(1)).alias("n_revisions"),
+        F.max("_lag").alias("max_lag_seconds"),
+        F.avg("_lag").alias("mean_lag_seconds"),
+        F.count_if(F.col("_lag") > 3600).alias("n_over_hour"),
+        F.count_if(F.col("_lag") > 86400).alias("n_over_day"),
+        F.count_if(F.col("_lag") > 7 * 86400).alias("n_over_week"))
+
+
+REVISION_LAG_PROFILE_SQL = """
+WITH m AS (SELECT DISTINCT * FROM incident_revisions),
+l AS (SELECT date_trunc('hour', updated_on) AS window_start,
+             (epoch_us(received_at) - epoch_us(updated_on)) / 1e6 AS lag FROM m)
+SELECT window_start, count(*) AS n_revisions, max(lag) AS max_lag_seconds, avg(lag) AS mean_lag_seconds,
+       count_if(lag > 3600) AS n_over_hour, count_if(lag > 86400) AS n_over_day,
+       count_if(lag > 7 * 86400) AS n_over_week
+FROM l GROUP BY 1
+"""
+
 LATEST_INCIDENT_VERSIONS_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_on DESC, source_file DESC) AS rn

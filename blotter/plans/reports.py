@@ -298,3 +298,18 @@ def nightly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 def revision_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revisions sharing id and record time but differing in content, for review."""
     return versions.revision_conflicts(incident_revisions(spark, base_dir))
+
+
+def category_trend_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Year-over-year change of each category's count and arrest share."""
+    return summaries.yearly_trend_changes(cleaned(spark, base_dir))
+
+
+def district_period_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """District by part-of-day counts and shares of all cleaned incidents."""
+    return temporal.area_period_matrix(cleaned(spark, base_dir))
+
+
+def revision_lag_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Arrival delay of revision messages per hour of record change."""
+    return versions.revision_lag_profile(incident_revisions(spark, base_dir))
