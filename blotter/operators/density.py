@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from blotter import presets
 from blotter.operators.cleaning import CLEAN_INCIDENTS_SQL
 from blotter.operators.quantiles import LABEL_QUARTILES_SQL
-from blotter.operators.summaries import YEARLY_COUNTS_SQL, filter_flag
+from blotter.operators.summaries import YEARLY_COUNTS_SQL
 
 _SQRT_2PI = math.sqrt(2 * math.pi)
 

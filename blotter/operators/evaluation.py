@@ -35,7 +35,7 @@ def _pair_wins(scored: DataFrame, run: str, label: str, key: Column) -> DataFram
     return below.select(run, wins.alias("_w")).groupBy(run).agg(F.sum("_w").alias("_wins"))
 
 
-def _auc(counts: DataFrame, wins: DataFrame, run: str) -> Column:
+def _auc() -> Column:
     return F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
                   F.col("_wins") / (F.col("n_pos") * F.col("n_neg")))
 
@@ -46,7 +46,7 @@ def roc_auc(scores: DataFrame, run: str = "run_id", label: str = "label", score:
     counts = _class_counts(scored, run, label)
     wins = _pair_wins(scored, run, label, F.col("score"))
     joined = counts.join(wins, run, "left")
-    return joined.select(run, "n_rows", "n_scored", "n_pos", "n_neg", _auc(joined, wins, run).alias("auc"))
+    return joined.select(run, "n_rows", "n_scored", "n_pos", "n_neg", _auc().alias("auc"))
 
 
 def roc_auc_binned(scores: DataFrame, bins: int = presets.AUC_BINS, run: str = "run_id",
@@ -65,7 +65,7 @@ def roc_auc_binned(scores: DataFrame, bins: int = presets.AUC_BINS, run: str = "
                                           F.lit(bins - 1))).otherwise(F.lit(0))
     wins = _pair_wins(with_bounds, run, label, bin_index)
     joined = counts.join(wins, run, "left")
-    return joined.select(run, "n_pos", "n_neg", _auc(joined, wins, run).alias("auc_approx"))
+    return joined.select(run, "n_pos", "n_neg", _auc().alias("auc_approx"))
 
 
 def mean_auc(aucs: DataFrame, column: str = "auc") -> DataFrame:

@@ -71,7 +71,8 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.select("id", "label", p.alias("score"), (p > 0.5).cast("int").alias("prediction"))
 
 
-def test_auc(scored: DataFrame) -> DataFrame:
+def held_out_auc(scored: DataFrame) -> DataFrame:
+    """Exact AUC of scored held-out rows, as one run."""
     return evaluation.roc_auc(scored.withColumn("run_id", F.lit(0)))
 
 
@@ -112,7 +113,7 @@ class ForestJob:
     def quality(self) -> DataFrame:
         counts = self.rows.agg(F.count_if(F.col("is_train")).alias("n_train"),
                                F.count_if(~F.col("is_train")).alias("n_test"))
-        auc = test_auc(self.predictions()).select(F.col("n_scored"), "auc")
+        auc = held_out_auc(self.predictions()).select(F.col("n_scored"), "auc")
         return counts.crossJoin(auc).select("n_train", "n_test", "n_scored", "auc")
 
 
@@ -129,7 +130,7 @@ def _evaluate_shard(spark: SparkSession, rows: DataFrame, shard: str, settings:
             stats[f"k_{c}"] >= 2 for c in presets.MODEL_CATEGORICAL)
         if fittable:
             model = fit_forest(mine.where(F.col("is_train")), **settings)
-            result = test_auc(score(model, mine.where(~F.col("is_train")))).first()
+            result = held_out_auc(score(model, mine.where(~F.col("is_train")))).first()
             n_scored, auc = result.n_scored, result.auc
         return (shard, stats.n, stats.tr, stats.te, n_scored, auc)
     finally:
