@@ -79,8 +79,8 @@ def mean_auc(aucs: DataFrame, column: str = "auc") -> DataFrame:
 ROC_AUC_SQL = """
 WITH s AS (SELECT run_id, label, score FROM holdout_scores),
 c AS (SELECT run_id, count(*) AS n_rows, count(score) AS n_scored,
-             count_if(score IS NOT NULL AND label = 1) AS n_pos,
-             count_if(score IS NOT NULL AND label = 0) AS n_neg FROM s GROUP BY run_id),
+             CAST(count_if(score IS NOT NULL AND label = 1) AS BIGINT) AS n_pos,
+             CAST(count_if(score IS NOT NULL AND label = 0) AS BIGINT) AS n_neg FROM s GROUP BY run_id),
 w AS (SELECT p.run_id, sum(CASE WHEN p.score > n.score THEN 1.0 WHEN p.score = n.score THEN 0.5 ELSE 0 END) AS wins
       FROM s p JOIN s n ON p.run_id = n.run_id AND p.label = 1 AND n.label = 0
       WHERE p.score IS NOT NULL AND n.score IS NOT NULL GROUP BY p.run_id)

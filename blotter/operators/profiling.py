@@ -163,12 +163,13 @@ SELECT 'complete', count(*), 17 FROM ({cleaning.COMPLETE_ROWS_SQL})
 """
 
 NULL_COUNTS_SQL = " UNION ALL ".join(
-    f"SELECT 'raw' AS stage, '{c}' AS column_name, count_if({c} IS NULL) AS null_count FROM incident_reports"
-    f" UNION ALL SELECT 'complete', '{c}', count_if({c} IS NULL) FROM ({cleaning.COMPLETE_ROWS_SQL})"
+    f"SELECT 'raw' AS stage, '{c}' AS column_name, CAST(count_if({c} IS NULL) AS BIGINT) AS null_count "
+    f"FROM incident_reports UNION ALL SELECT 'complete', '{c}', CAST(count_if({c} IS NULL) AS BIGINT) "
+    f"FROM ({cleaning.COMPLETE_ROWS_SQL})"
     for c in _KEPT)
 
 NULL_RATES_SQL = "WITH t AS (SELECT count(*) AS total FROM incident_reports) " + " UNION ALL ".join(
-    f"SELECT '{c}' AS column_name, count_if({c} IS NULL) AS missing_count, "
+    f"SELECT '{c}' AS column_name, CAST(count_if({c} IS NULL) AS BIGINT) AS missing_count, "
     f"CASE WHEN max(t.total) > 0 THEN CAST(floor((count_if({c} IS NULL) * 20000 + max(t.total)) "
     f"/ (max(t.total) * 2)) AS DOUBLE) / 100 END AS missing_rate_pct "
     f"FROM incident_reports, t"

@@ -161,7 +161,7 @@ PERIOD_MATRIX_SQL = f"""
 WITH clean AS ({CLEAN_INCIDENTS_SQL}),
 p AS (SELECT primary_type, {_PERIOD} AS period FROM clean WHERE domestic)
 SELECT primary_type,
-  {", ".join(f"count_if(period = '{label}') AS {name}" for name, label in presets.PERIOD_COLUMNS)}
+  {", ".join(f"CAST(count_if(period = '{label}') AS BIGINT) AS {name}" for name, label in presets.PERIOD_COLUMNS)}
 FROM p GROUP BY primary_type
 """
 
@@ -175,7 +175,7 @@ DISTRICT_PERIOD_MATRIX_SQL = f"""
 WITH clean AS ({CLEAN_INCIDENTS_SQL}),
 p AS (SELECT CAST(district AS INTEGER) AS district, {_PERIOD} AS period FROM clean),
 m AS (SELECT district,
-  {", ".join(f"count_if(period = '{label}') AS {name}" for name, label in presets.PERIOD_COLUMNS)}
+  {", ".join(f"CAST(count_if(period = '{label}') AS BIGINT) AS {name}" for name, label in presets.PERIOD_COLUMNS)}
   FROM p GROUP BY district)
 SELECT district, {", ".join(name for name, _ in presets.PERIOD_COLUMNS)},
   {", ".join(f"{name} / ({' + '.join(n for n, _ in presets.PERIOD_COLUMNS)}) AS {name}_share" for name, _ in presets.PERIOD_COLUMNS)}

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.instants import hour_start
+
 # Record fields carried by a revision, in output order.
 RECORD_FIELDS = ("case_number", "date_text", "primary_type", "location_description", "arrest", "domestic",
                  "beat", "district", "year", "latitude", "longitude", "location")
@@ -122,7 +124,7 @@ def revision_lag_profile(revisions: DataFrame, event: str = "updated_on", arriva
     """
     lag = F.timestamp_diff("MICROSECOND", F.col(event), F.col(arrival)) / 1e6
     msgs = revisions.dropDuplicates(["revision_id"]).select(
-        F.date_trunc("hour", F.col(event)).alias("window_start"), lag.alias("_lag"))
+        hour_start(F.col(event)).alias("window_start"), lag.alias("_lag"))
     return msgs.groupBy("window_start").agg(
         F.count(F.lit(1)).alias("n_revisions"),
         F.max("_lag").alias("max_lag_seconds"),
@@ -137,8 +139,8 @@ WITH m AS (SELECT DISTINCT * FROM incident_revisions),
 l AS (SELECT date_trunc('hour', updated_on) AS window_start,
              (epoch_us(received_at) - epoch_us(updated_on)) / 1e6 AS lag FROM m)
 SELECT window_start, count(*) AS n_revisions, max(lag) AS max_lag_seconds, avg(lag) AS mean_lag_seconds,
-       count_if(lag > 3600) AS n_over_hour, count_if(lag > 86400) AS n_over_day,
-       count_if(lag > 7 * 86400) AS n_over_week
+       CAST(count_if(lag > 3600) AS BIGINT) AS n_over_hour, CAST(count_if(lag > 86400) AS BIGINT) AS n_over_day,
+       CAST(count_if(lag > 7 * 86400) AS BIGINT) AS n_over_week
 FROM l GROUP BY 1
 """
 

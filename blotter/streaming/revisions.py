@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from blotter.functions.instants import instant_wall_clock, wall_clock_instant
+from blotter.functions.instants import hour_start, instant_wall_clock, wall_clock_instant
 from blotter.operators import versions
 from blotter.streaming.versioned import VersionedTable
 
@@ -153,7 +153,7 @@ class _CompleteResult:
 def hourly_revision_counts(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
     """Exact revisions, records and deletes per hour of ``updated_on``, late messages included."""
     spark = stream.sparkSession
-    hour = F.date_trunc("hour", F.col("updated_on")).alias("window_start")
+    hour = hour_start(F.col("updated_on")).alias("window_start")
     revisions = (stream.dropDuplicates(["revision_id"]).groupBy(hour)
                  .agg(F.count(F.lit(1)).alias("n_revisions"),
                       F.count_if(F.col("op") == "DELETE").alias("n_deletes")))

@@ -79,3 +79,21 @@ def test_dense_months_keeps_unparsed_categories(spark):
     assert sum(r.n for r in rows if r.primary_type == "A") == 0
     prof = {r.primary_type: r.counts for r in temporal.month_profile(df).collect()}
     assert prof["B"] == [0, 0, 1] + [0] * 9
+
+
+def test_hour_start_and_instants_stay_wall_clock(spark):
+    from blotter.functions.instants import hour_start, instant_wall_clock, wall_clock_instant
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        t = F.col("t").cast("timestamp_ntz")
+        df = spark.createDataFrame([("2020-03-08 02:30:15.25",), ("2020-11-01 01:30:00",)], "t string").select(
+            "t", hour_start(t).alias("h"), instant_wall_clock(wall_clock_instant(t)).alias("back"),
+            F.unix_micros(wall_clock_instant(t)).alias("us"))
+        assert df.schema["h"].dataType.simpleString() == "timestamp_ntz"
+        rows = {r.t: r for r in df.collect()}
+        assert str(rows["2020-03-08 02:30:15.25"].h) == "2020-03-08 02:00:00"
+        assert str(rows["2020-03-08 02:30:15.25"].back) == "2020-03-08 02:30:15.250000"
+        assert rows["2020-03-08 02:30:15.25"].us == 1583634615250000
+        assert str(rows["2020-11-01 01:30:00"].back) == "2020-11-01 01:30:00"
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")
