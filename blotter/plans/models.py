@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from blotter import presets
 from blotter.operators import evaluation, features
 from blotter.sources.tables import incident_reports
-from blotter.workspace import new_work_dir
+from blotter.workspace import checkpoint_root, new_work_dir
 
 SHARD_COLUMNS = "shard string, n_rows bigint, n_train bigint, n_test bigint, n_scored bigint, auc double"
 
@@ -143,7 +143,9 @@ def shard_evaluation(spark: SparkSession, base_dir: str, cap: int = presets.SHAR
     raw = incident_reports(spark, base_dir)
     rows = features.model_input(raw)
     shards = features.shard_scan(raw)
-    capped = features.cap_rows(rows, shards, cap)
+    checkpoint_root(spark)
+    # at most ``cap`` rows per file: computed once, then every shard's fit reads it
+    capped = features.cap_rows(rows, shards, cap).checkpoint(eager=True)
     names = [r.shard for r in shards.select("shard").orderBy("shard").collect()]
     with ThreadPoolExecutor(max_workers=max(1, parallel_shards)) as pool:
         results = list(pool.map(lambda s: _evaluate_shard(spark, capped, s, settings), names))

@@ -97,3 +97,14 @@ def test_hour_start_and_instants_stay_wall_clock(spark):
         assert str(rows["2020-11-01 01:30:00"].back) == "2020-11-01 01:30:00"
     finally:
         spark.conf.unset("spark.sql.session.timeZone")
+
+
+@pytest.mark.parametrize("name", ["calendar_features", "period_counts", "monthly_counts", "model_input"])
+def test_results_do_not_depend_on_session_zone(spark, sf_small, name):
+    def run(zone):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            return sorted(map(repr, getattr(reports, name)(spark, sf_small).collect()))
+        finally:
+            spark.conf.unset("spark.sql.session.timeZone")
+    assert run("UTC") == run("America/Chicago")
