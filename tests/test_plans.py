@@ -73,3 +73,17 @@ def test_nightly_refresh_resumes_after_failure(spark, sf_small, scratch):
     assert done == ["00-ingest", "01-clean", "02-merge"]
     steps = nightly.nightly_refresh(spark, sf_small, state).collect()
     assert [r.step for r in steps] == ["ingest", "clean", "merge", "reports", "evaluate"]
+
+
+def test_exploratory_report_stores_every_report(spark, sf_small, scratch):
+    from blotter.operators import summaries, temporal
+    from blotter.plans import exploratory
+
+    clean = cleaning.clean_incidents(tables.incident_reports(spark, sf_small))
+    summary = {r.report: (r.n_rows, r.path) for r in exploratory.exploratory_report(spark, clean, scratch).collect()}
+    assert {"rate_by_volume", "label_quartiles", "band_yearly_counts", "year_density", "month_profile",
+            "period_shares", "geo_heat_grid", "frequent_places"} <= set(summary)
+    stored = spark.read.parquet(summary["rate_by_volume"][1])
+    assert sorted(stored.collect()) == sorted(summaries.rate_by_volume(clean).collect())
+    shares = spark.read.parquet(summary["period_shares"][1])
+    assert sorted(shares.collect()) == sorted(temporal.period_shares(temporal.period_matrix(clean)).collect())
