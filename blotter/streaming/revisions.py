@@ -85,10 +85,11 @@ class RevisionMerge:
         self.compact_every = compact_every
 
     def initialise(self, base: DataFrame) -> None:
-        """Store the starting table as version 0, unless a run already did."""
+        """Store the starting table, one winner per id, as version 0 unless a run already did."""
         if self.counts.is_committed(0):
             return
-        state = self.base.write(versions.base_state(base), 0)
+        one_per_id = versions.base_state(base).groupBy("id").agg(F.max("_c").alias("_c"))
+        state = self.base.write(one_per_id, 0)
         self.counts.write(_type_counts(versions.live_rows(state)), 0)
 
     def _state(self, upto: int, ids: DataFrame | None = None) -> DataFrame:

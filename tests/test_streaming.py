@@ -97,3 +97,21 @@ def test_watermark_drops_very_late_messages(spark, scratch):
     rs.watermarked_hourly_counts(rs.revision_stream(spark, _glob(feed), schema), out, ck, delay="2 hours")
     got = {r.window_start.hour: r.n_revisions for r in spark.read.parquet(out).collect()}
     assert got.get(0) == 1 and 9 not in got
+
+
+def test_replayed_and_half_written_batches(spark, scratch):
+    rows = _rows()
+    revs = spark.createDataFrame(rows, REV_SCHEMA)
+    base = revs.where("revision_id = 1").select("id", *versions.RECORD_FIELDS, "updated_on")
+    merge = rs.RevisionMerge(spark, os.path.join(scratch, "table"))
+    merge.initialise(base)
+    first, second = revs.where("revision_id <= 3"), revs.where("revision_id > 3")
+    merge(first, 0)
+    merge(first, 0)  # a replay of a committed batch is skipped
+    # a batch that wrote its log but stopped before committing: the rerun overwrites it
+    merge.log.write(versions.revision_candidates(first), 2)
+    merge(second, 1)
+    expected = versions.upsert_revisions(base, revs)
+    assert sorted(merge.current_table().collect()) == sorted(expected.collect())
+    counts = {r.primary_type: r.n_records for r in merge.current_counts().collect()}
+    assert counts == {r.primary_type: r.n for r in expected.groupBy("primary_type").agg(F.count("*").alias("n")).collect()}
