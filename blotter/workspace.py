@@ -1,43 +1,51 @@
 """Shared work folders for jobs that store tables, models or stream state.
 
 Jobs write intermediate tables and checkpoints under the folder the cluster
-names in ``spark.checkpoint.dir`` so that every executor can reach them and a
-lost executor never loses committed work.  Only when that setting is absent
-(a local session, as in tests) is a private folder created and registered.
+names in ``spark.checkpoint.dir`` (or the one set with ``setCheckpointDir``) so
+that every executor can reach them and a lost executor never loses committed
+work.  The library never falls back to a folder of one machine: without a
+shared folder it raises an error that says what to set.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set up locally only when unset."""
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    """The session's shared checkpoint folder."""
+    context_dir = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_KEY, None) or context_dir
     if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="blotter-checkpoints-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
+        raise ValueError(f"This job stores intermediate tables: set {CHECKPOINT_KEY} to a folder that the driver "
+                         "and all executors share when the session is built, or call setCheckpointDir")
+    if context_dir is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder under the checkpoint root for one run."""
+    """A fresh, unique folder under the checkpoint root, deleted when the application ends."""
     path = f"{checkpoint_root(spark)}/blotter/{purpose}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(hpath)
+    fs.deleteOnExit(hpath)
     return path
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet in a new work folder and read it back: computed once, lineage cut."""
+    path = f"{new_work_dir(df.sparkSession, purpose)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked through the Hadoop file system."""
     jvm = spark.sparkContext._jvm
