@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import byte_bpe, language, simhash, token_lengths
+from blotter.llm import byte_bpe, language, packing, simhash, token_lengths
 from blotter.llm.vocabulary import read_ranks, vocabulary_path
 from blotter.sources.tables import read_table
 
@@ -47,3 +47,10 @@ def document_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents by encoded length with the totals for every context limit."""
     ranks = read_ranks(vocabulary_path("byte_bpe_50k.tiktoken"))
     return token_lengths.context_limits(token_lengths.length_histogram(read_table(spark, base_dir, "documents"), ranks))
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each piece of every document lies in the training windows, with a checksum of its token ids."""
+    ranks = read_ranks(vocabulary_path("byte_bpe_50k.tiktoken"))
+    pieces = packing.pack(read_table(spark, base_dir, "documents"), ranks)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
