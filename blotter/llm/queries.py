@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import byte_bpe, language, packing, simhash, token_lengths
+from blotter.llm import byte_bpe, language, outliers, packing, simhash, token_lengths, url_templates
 from blotter.llm.vocabulary import read_ranks, vocabulary_path
 from blotter.sources.tables import read_table
 
@@ -54,3 +54,29 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     ranks = read_ranks(vocabulary_path("byte_bpe_50k.tiktoken"))
     pieces = packing.pack(read_table(spark, base_dir, "documents"), ranks)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+#: Hosts and paths whose verdict is known.
+URL_RULES = (
+    url_templates.Rule("allow", "org", "/"),
+    url_templates.Rule("block", "example.org", "/es/"),
+    url_templates.Rule("block", "example.org", "/en/1"),
+    url_templates.Rule("allow", "com", "/fr/"),
+    url_templates.Rule("block", "com", "/de/"),
+)
+
+
+def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Verdict on every page's URL, by the longest rule that fits or by the path template of its host."""
+    pages = read_table(spark, base_dir, "pages").select("page_id", "url")
+    return url_templates.judge_urls(pages, URL_RULES).drop("url")
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Measures of every document and whether it passes the plain limits and resembles its language and source."""
+    docs = read_table(spark, base_dir, "documents")
+    measured = outliers.stored(docs.select("doc_id", "lang", "source", outliers.measures(F.col("text")).alias("m")).select(
+        "doc_id", "lang", "source", "m.*"), "quality-texts")
+    by = ("lang", "source")
+    return outliers.judge(measured, outliers.fit_groups(measured, by), by).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
