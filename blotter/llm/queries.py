@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import byte_bpe, language, outliers, packing, simhash, token_lengths, url_templates
+from blotter.llm import byte_bpe, curve_search, language, outliers, packing, private_data, simhash, token_lengths, url_templates
 from blotter.llm.vocabulary import read_ranks, vocabulary_path
 from blotter.sources.tables import read_table
 
@@ -80,3 +80,30 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     by = ("lang", "source")
     return outliers.judge(measured, outliers.fit_groups(measured, by), by).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
+
+
+def document_identifiers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the well-formed identifiers, and all spans."""
+    docs = read_table(spark, base_dir, "documents")
+    patterns = private_data.learn_patterns(docs)
+    spans = docs.select("doc_id", private_data.find_private_data(F.col("text"), patterns)["spans"].alias("spans"))
+
+    def listed(of: Column) -> Column:
+        return F.array_join(F.transform(of, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    formed = F.filter("spans", lambda s: s["well_formed"])
+    kinds = F.transform(formed, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}")
+              for kind in private_data.KINDS]
+    return spans.select("doc_id", *counts, F.sha2(listed(formed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+#: Every vector whose id this number divides asks for its nearest neighbours.
+QUERY_EVERY = 20
+NEIGHBOURS = 20
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The nearest neighbours of every twentieth embedding among all others, by inner product."""
+    table = read_table(spark, base_dir, "embeddings")
+    return curve_search.nearest(table, F.col("vec_id") % QUERY_EVERY == 0, NEIGHBOURS)
