@@ -29,7 +29,7 @@ CHAR_OF_BYTE = {b: FIRST_CHAR + b for b in range(256)}
 BYTE_OF_CHAR = {FIRST_CHAR + b: b for b in range(256)}
 
 #: Pre-tokens whose ids a task remembers before it starts afresh; bounds its memory.
-CACHE_SIZE = 300_000
+CACHE_SIZE = 150_000
 
 UNKNOWN_PIECE = 2
 BPE_MODEL = 2

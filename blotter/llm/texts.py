@@ -9,6 +9,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+#: Results handed back at once; bounds what a task holds besides its input batch.
+RESULT_ROWS = 500
+
 
 def per_value(text: Column, result: str, prepare: Callable[[], Callable[[object], tuple]]) -> Column:
     """A struct column with the fields of ``result``, one value per row of ``text``.
@@ -21,6 +24,7 @@ def per_value(text: Column, result: str, prepare: Callable[[], Callable[[object]
     def apply(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         one = prepare()
         for batch in batches:
-            yield pd.DataFrame([one(value) for value in batch], columns=names)
+            for start in range(0, len(batch), RESULT_ROWS):
+                yield pd.DataFrame([one(value) for value in batch[start:start + RESULT_ROWS]], columns=names)
 
     return F.pandas_udf(apply, StructType.fromDDL(result))(text)
