@@ -13,10 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Strict layout: MM/dd/yyyy hh:mm:ss AM|PM, two-digit fields, hour 01-12.
-STRICT_PATTERN = r"^\d{2}/\d{2}/\d{4} (0[1-9]|1[0-2]):[0-5]\d:[0-5]\d (AM|PM)$"
+STRICT_PATTERN = r"^\d{2}/\d{2}/\d{4} (0[1-9]|1[0-2]):[0-5]\d:[0-5]\d (AM|PM)\z"
 
 # Lenient layout: one- or two-digit fields, one or more spaces, any-case marker.
-LENIENT_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} +\d{1,2}:\d{1,2}:\d{1,2} +[AaPp][Mm]$"
+LENIENT_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} +\d{1,2}:\d{1,2}:\d{1,2} +[AaPp][Mm]\z"
 
 
 def _to_24h(hour12: Column, marker: Column) -> Column:

@@ -37,7 +37,7 @@ def _pair_wins(scored: DataFrame, run: str, label: str, key: Column) -> DataFram
 
 def _auc() -> Column:
     return F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
-                  F.col("_wins") / (F.col("n_pos") * F.col("n_neg")))
+                  F.col("_wins") / (F.col("n_pos").cast("double") * F.col("n_neg")))
 
 
 def roc_auc(scores: DataFrame, run: str = "run_id", label: str = "label", score: str = "score") -> DataFrame:
@@ -49,21 +49,23 @@ def roc_auc(scores: DataFrame, run: str = "run_id", label: str = "label", score:
     return joined.select(run, "n_rows", "n_scored", "n_pos", "n_neg", _auc().alias("auc"))
 
 
-def roc_auc_binned(scores: DataFrame, bins: int = presets.AUC_BINS, run: str = "run_id",
+def roc_auc_binned(scores: DataFrame, cuts: int = presets.AUC_CUTS, run: str = "run_id",
                    label: str = "label", score: str = "score") -> DataFrame:
-    """AUC per run from at most ``bins`` equal-width score bins over the run's score range.
+    """AUC per run from at most ``cuts`` score thresholds.
 
-    Pairs inside one bin count as ties, so the work after the first
-    aggregate is bounded by ``bins`` rows per run however many rows it has.
+    The thresholds are quantiles of the negatives' scores.  Each threshold
+    value has a bin of its own, so a bin between two thresholds holds few
+    negatives however the scores are spread.  Pairs inside one bin count as
+    ties, so the work after the first aggregate is bounded by the thresholds.
     """
     scored = scores.select(run, label, F.col(score).cast("double").alias("score"))
     counts = _class_counts(scored, run, label)
-    bounds = scored.groupBy(run).agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"))
-    with_bounds = scored.join(bounds, run)
-    width = F.col("_hi") - F.col("_lo")
-    bin_index = F.when(width > 0, F.least(F.floor((F.col("score") - F.col("_lo")) / width * bins),
-                                          F.lit(bins - 1))).otherwise(F.lit(0))
-    wins = _pair_wins(with_bounds, run, label, bin_index)
+    shares = [i / cuts for i in range(1, cuts + 1)]
+    bounds = scored.groupBy(run).agg(F.array_distinct(F.percentile_approx(
+        F.when(F.col(label) == 0, F.col("score")), shares, 100 * cuts)).alias("_cuts"))
+    bin_index = (F.size(F.filter("_cuts", lambda cut: cut < F.col("score")))
+                 + F.size(F.filter("_cuts", lambda cut: cut <= F.col("score"))))
+    wins = _pair_wins(scored.join(bounds, run), run, label, bin_index)
     joined = counts.join(wins, run, "left")
     return joined.select(run, "n_pos", "n_neg", _auc().alias("auc_approx"))
 

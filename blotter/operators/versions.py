@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.instants import hour_start
+from blotter.functions.instants import hour_start, wall_clock_instant
 
 # Record fields carried by a revision, in output order.
 RECORD_FIELDS = ("case_number", "date_text", "primary_type", "location_description", "arrest", "domestic",
@@ -90,18 +90,19 @@ def upsert_export(raw: DataFrame, revisions: DataFrame) -> DataFrame:
 
     Equivalent to reducing the export to its latest versions first and then
     merging: export rows rank after revisions at equal ``updated_on`` and
-    among themselves by ``source_file`` and then their other columns, so a
-    single shuffle on id does both steps.
+    among themselves in the order of ``latest_versions``, so a single shuffle
+    on id does both steps.
     """
-    rest = [c for c in raw.columns if c not in ("id", "updated_on", "source_file", *RECORD_FIELDS)]
+    rest = [c for c in raw.columns if c not in ("id", "updated_on", "source_file")]
     export_rows = raw.select("id", F.struct(
         F.col("updated_on"), F.lit(False).alias("is_revised"), F.lit(None).cast("bigint").alias("revision_id"),
-        F.col("source_file"), *[F.col(c) for c in RECORD_FIELDS], *[F.col(c) for c in rest],
+        F.col("source_file"), *[F.col(c) for c in rest],
         F.lit(None).cast("string").alias("op")).alias("_c"))
     revision_rows = revisions.select("id", F.struct(
         F.col("updated_on"), F.lit(True).alias("is_revised"), F.col("revision_id").cast("bigint").alias("revision_id"),
-        F.lit(None).cast("string").alias("source_file"), *[F.col(c) for c in RECORD_FIELDS],
-        *[F.lit(None).cast(raw.schema[c].dataType).alias(c) for c in rest], F.col("op")).alias("_c"))
+        F.lit(None).cast("string").alias("source_file"),
+        *[F.col(c) if c in RECORD_FIELDS else F.lit(None).cast(raw.schema[c].dataType).alias(c) for c in rest],
+        F.col("op")).alias("_c"))
     state = export_rows.unionByName(revision_rows).groupBy("id").agg(F.max("_c").alias("_c"))
     return live_rows(state)
 
@@ -122,7 +123,7 @@ def revision_lag_profile(revisions: DataFrame, event: str = "updated_on", arriva
     day and one week show what share of the feed a streaming watermark of
     that delay would drop.  Replays of a message count once.
     """
-    lag = F.timestamp_diff("MICROSECOND", F.col(event), F.col(arrival)) / 1e6
+    lag = (F.unix_micros(wall_clock_instant(F.col(arrival))) - F.unix_micros(wall_clock_instant(F.col(event)))) / 1e6
     msgs = revisions.dropDuplicates(["revision_id"]).select(
         hour_start(F.col(event)).alias("window_start"), lag.alias("_lag"))
     return msgs.groupBy("window_start").agg(

@@ -1,12 +1,12 @@
-"""Batch merge of the revision feed into the stored current-incident table.
+"""Batch merge of the export and its revision feed into the stored current-incident table.
 
 The stored table is the streaming job's layout (a compacted base plus a log
-of applied batches, deletes kept as tombstones), so a nightly run writes only
-the revisions it applies, not the whole table.  A run applies the revisions
-received after the last applied arrival time and then records that time; a
-rerun with the same feed finds nothing new and changes nothing, and a run
-that stopped before recording its progress is repeated harmlessly, because
-applying a revision twice leaves the same winner.
+of applied batches, deletes kept as tombstones), so a run writes only the rows
+it applies, not the whole table.  Every run looks at the whole export and the
+whole feed and applies the rows that no earlier run applied, however late they
+arrive and whatever their arrival time.  Applied rows are remembered by id and
+content hash once their version is committed; a run that stopped in between is
+repeated harmlessly, because applying a row twice leaves the same winner.
 """
 
 from __future__ import annotations
@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import versions
-from blotter.plans.commits import read_records, write_record
 from blotter.streaming.revisions import RevisionMerge
+from blotter.streaming.versioned import VersionedTable
 
-PROGRESS = "version bigint, applied_until timestamp_ntz"
+
+def _marked(candidates: DataFrame) -> DataFrame:
+    return candidates.withColumn("_hash", F.xxhash64("_c"))
 
 
 class MergedTable:
@@ -26,24 +28,31 @@ class MergedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.merge = RevisionMerge(spark, f"{self.root}/table", compact_every)
+        self.applied = VersionedTable(spark, f"{self.root}/applied")
+        self.conflicts = VersionedTable(spark, f"{self.root}/conflicts")
 
-    def progress(self) -> DataFrame:
-        return read_records(self.spark, f"{self.root}/_progress", PROGRESS)
+    def _remember(self, candidates: DataFrame, version: int) -> None:
+        self.applied.write(_marked(candidates).select("id", "_hash").distinct(), version)
 
     def run(self, base: DataFrame, revisions: DataFrame) -> int:
-        """Apply new revisions; returns the committed version now current."""
-        self.merge.initialise(base)
+        """Apply the rows of ``base`` (current export rows) and ``revisions`` that are new.
+
+        Returns the committed version now current.  Revisions that share id
+        and record time but differ in content are stored as ``conflicts``.
+        """
+        if not self.merge.counts.is_committed(0):
+            self.merge.initialise(base)
+            self._remember(versions.base_state(base), 0)
         latest = self.merge.counts.latest_version()
-        done = self.progress().agg(F.max("applied_until").alias("t")).first().t
-        fresh = revisions if done is None else revisions.where(F.col("received_at") > F.lit(done))
-        until = fresh.agg(F.max("received_at").alias("t")).first().t
-        if until is None:
+        fresh = _marked(versions.base_state(base).unionByName(versions.revision_candidates(revisions)))
+        for version in self.applied.committed_versions():
+            fresh = fresh.join(self.applied.read(version), ["id", "_hash"], "left_anti")
+        if fresh.isEmpty():
             return latest
-        version = latest + 1
-        self.merge(fresh, version - 1)
-        write_record(self.spark.createDataFrame([(version, until)], PROGRESS), f"{self.root}/_progress",
-                     f"{version:012d}")
-        return version
+        self.merge.apply(fresh.drop("_hash").distinct(), latest + 1)
+        self._remember(self.merge.log.read(latest + 1), latest + 1)
+        self.conflicts.write(versions.revision_conflicts(revisions), latest + 1)
+        return latest + 1
 
     def current(self) -> DataFrame:
         return self.merge.current_table().select(*versions.MERGED_COLUMNS)

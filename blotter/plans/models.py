@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from blotter import presets
 from blotter.operators import evaluation, features
-from blotter.sources.tables import incident_reports
-from blotter.workspace import checkpoint_root, new_work_dir
+from blotter.sources.tables import INCIDENT_REPORTS, incident_reports, table_path
+from blotter.workspace import checkpoint_root, data_mark, new_work_dir
 
 SHARD_COLUMNS = "shard string, n_rows bigint, n_train bigint, n_test bigint, n_scored bigint, auc double"
 
@@ -77,7 +77,9 @@ def held_out_auc(scored: DataFrame) -> DataFrame:
 
 
 class ForestJob:
-    """Fits the whole-table forest once per dataset and keeps the stored model for scoring."""
+    """Fits the whole-table forest and stores it for scoring.
+
+    Jobs of one application over the same, unchanged table share the stored model."""
 
     _models: dict[str, str] = {}
 
@@ -94,7 +96,8 @@ class ForestJob:
         return self.rows.where(~F.col("is_train"))
 
     def model(self) -> PipelineModel:
-        key = f"{self.base_dir}|{sorted(self.settings.items())}"
+        data = data_mark(self.spark, table_path(self.base_dir, INCIDENT_REPORTS))
+        key = f"{self.spark.sparkContext.applicationId}|{self.base_dir}|{data}|{sorted(self.settings.items())}"
         path = self._models.get(key)
         if path is None:
             path = f"{new_work_dir(self.spark, 'forest')}/model"

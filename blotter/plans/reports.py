@@ -21,7 +21,7 @@ from blotter.operators import (
     temporal,
     versions,
 )
-from blotter.plans import exploratory, incremental, ingest, nightly
+from blotter.plans import exploratory, incremental, ingest, merge, nightly
 from blotter.sources import export_csv
 from blotter.sources.tables import export_lines, holdout_scores, incident_reports, incident_revisions
 from blotter.workspace import new_work_dir
@@ -241,7 +241,10 @@ def latest_incident_versions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def upsert_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return versions.upsert_export(incident_reports(spark, base_dir), incident_revisions(spark, base_dir))
+    """The stored incident table after merging the revision feed into the export's current rows."""
+    table = merge.MergedTable(spark, new_work_dir(spark, "merged-incidents"))
+    table.run(versions.latest_versions(incident_reports(spark, base_dir)), incident_revisions(spark, base_dir))
+    return table.current()
 
 
 def model_input(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -84,4 +84,4 @@ MODEL_CATEGORICAL = ("primary_type", "location")
 MODEL_CALENDAR = ("year", "month", "day_of_week", "hour")
 
 # Number of score thresholds of the binned AUC.
-AUC_BINS = 1000
+AUC_CUTS = 200

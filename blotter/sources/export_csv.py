@@ -47,9 +47,12 @@ BOM = "﻿"
 # One field per match, each match starting at its leading comma (the line is
 # prefixed with one), so no match is ever empty.  A quoted field may hold
 # commas and doubled quotes; the possessive chunk keeps matching linear.
-FIELD_PATTERN = r',("(?:[^"]++|"")*"|[^,]*)'
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*)'
 FIELD_PATTERN_SQL = r',("(?:[^"]+|"")*"|[^,]*)'
 
+# Number text: Java would also read type suffixes such as 41.5d.
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+
 
 def _strip_cr(line: Column) -> Column:
     return F.regexp_replace(line, r"\r+$", "")
@@ -119,6 +122,9 @@ def _typed(text: Column, dtype: str) -> Column:
         return F.when(low == "true", True).when(low == "false", False)
     if dtype == "string":
         return text
+    if dtype == "double":
+        number = F.when(text.rlike(NUMBER_PATTERN), text.try_cast(dtype))
+        return F.when(F.abs(number) < float("inf"), number)
     return text.try_cast(dtype)
 
 

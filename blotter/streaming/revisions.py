@@ -105,11 +105,14 @@ class RevisionMerge:
         return state.groupBy("id").agg(F.max("_c").alias("_c"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
+        self.apply(versions.revision_candidates(batch), batch_id + 1)
+
+    def apply(self, candidates: DataFrame, version: int) -> None:
+        """Merge rows in the state layout as ``version``; nothing happens if it is committed."""
         if self.counts.is_committed(version):
             return
         previous = max(v for v in self.counts.committed_versions() if v < version)
-        candidates = self.log.write(versions.revision_candidates(batch), version)
+        candidates = self.log.write(candidates, version)
         touched = candidates.select("id").distinct()
         before = self._state(previous, touched)
         after = versions.merge_candidates(before, candidates)

@@ -9,6 +9,7 @@ shared folder it raises an error that says what to set.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,3 +63,12 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
+
+
+def data_mark(spark: SparkSession, path: str) -> str:
+    """A short text that changes when the files under ``path`` do: their names, sizes and times."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    seen = sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files)
+    return hashlib.sha256(repr(seen).encode()).hexdigest()[:16]

@@ -54,6 +54,30 @@ def test_batch_merge_rerun_changes_nothing(spark, sf_small, scratch):
     assert sorted(table.current().collect()) == sorted(expected.collect())
 
 
+def test_batch_merge_takes_late_revisions_of_a_seen_arrival_time_and_new_export_rows(spark, sf_small, scratch):
+    from blotter.operators import versions
+
+    raw = tables.incident_reports(spark, sf_small)
+    revs = tables.incident_revisions(spark, sf_small).withColumn("received_at", F.lit("2025-01-01").cast("timestamp_ntz"))
+    table = merge.MergedTable(spark, os.path.join(scratch, "merged"))
+    table.run(versions.latest_versions(raw.where("id % 3 != 0")), revs.where("revision_id % 2 = 0"))
+    table.run(versions.latest_versions(raw), revs)
+    expected = versions.upsert_export(raw, revs).select(*versions.MERGED_COLUMNS)
+    assert sorted(table.current().collect()) == sorted(expected.collect())
+    assert table.conflicts.read().count() == versions.revision_conflicts(revs).count()
+
+
+def test_data_mark_follows_the_files(spark, scratch):
+    from blotter.workspace import data_mark
+
+    path = os.path.join(scratch, "t.parquet")
+    spark.range(3).write.parquet(path)
+    first = data_mark(spark, path)
+    assert data_mark(spark, path) == first
+    spark.range(4).write.mode("overwrite").parquet(path)
+    assert data_mark(spark, path) != first
+
+
 def test_nightly_refresh_resumes_after_failure(spark, sf_small, scratch):
     state = os.path.join(scratch, "nightly")
     original = nightly._reports
@@ -69,7 +93,9 @@ def test_nightly_refresh_resumes_after_failure(spark, sf_small, scratch):
             pass
     finally:
         nightly._reports = original
-    done = [p.rsplit("/", 1)[-1] for p in record_paths(spark, f"{state}/_steps")]
+    run = os.listdir(f"{state}/_steps")
+    assert len(run) == 1
+    done = [p.rsplit("/", 1)[-1] for p in record_paths(spark, f"{state}/_steps/{run[0]}")]
     assert done == ["00-ingest", "01-clean", "02-merge"]
     steps = nightly.nightly_refresh(spark, sf_small, state).collect()
     assert [r.step for r in steps] == ["ingest", "clean", "merge", "reports", "evaluate"]
