@@ -129,8 +129,10 @@ def learn_patterns(docs: DataFrame, text: str = "text") -> dict[tuple[str, str],
     links = stored(found.groupBy("kind", "context", "value").agg(F.count(F.lit(1)).alias("n"), F.max("seed").alias("seed")),
                    "mentions")
     seeded = links.groupBy("kind", "context").agg(F.count_if("seed").alias("n_seeds")).where(F.col("n_seeds") >= MIN_SEEDS)
+    # Stored, so that Spark knows the size of this short list and sends it to the texts instead of shuffling their words.
+    contexts = stored(seeded.select("context").distinct(), "contexts")
     words = docs.select(F.explode(F.split(F.lower(text), r"[\x20\x09-\x0D]+")).alias("context"))
-    uses = words.join(seeded.select("context").distinct(), "context", "left_semi").groupBy("context").agg(F.count(F.lit(1)).alias("uses"))
+    uses = words.join(contexts, "context", "left_semi").groupBy("context").agg(F.count(F.lit(1)).alias("uses"))
     patterns = stored(seeded.join(uses, "context"), "patterns")
     links = links.join(patterns, ["kind", "context"])
     values = links.select("kind", "value", F.col("seed").cast("double").alias("belief")).distinct()
