@@ -18,6 +18,8 @@ def per_value(text: Column, result: str, prepare: Callable[[], Callable[[object]
 
     ``prepare`` runs once per task and returns the function of one value, so
     models and caches are built once and their memory is bounded by the task.
+    Each row is computed once: as the column counts as nondeterministic, Spark
+    does not repeat it below a join or filter that uses it.
     """
     names = StructType.fromDDL(result).names
 
@@ -27,4 +29,4 @@ def per_value(text: Column, result: str, prepare: Callable[[], Callable[[object]
             for start in range(0, len(batch), RESULT_ROWS):
                 yield pd.DataFrame([one(value) for value in batch[start:start + RESULT_ROWS]], columns=names)
 
-    return F.pandas_udf(apply, StructType.fromDDL(result))(text)
+    return F.pandas_udf(apply, StructType.fromDDL(result)).asNondeterministic()(text)

@@ -80,6 +80,8 @@ def test_outliers_of_a_group_are_rejected_and_ordinary_texts_stay(spark):
     rows += [(1000 + i, prose(100).replace(" ", "### "), "en", None) for i in range(10)] + [(2000, "short", "en", "b"), (2001, None, None, None)]
     kept = outliers.good_documents(table(spark, rows))
     assert kept.columns == table(spark, rows[:1]).columns
+    # The texts are measured once, not again below the join with the estimates.
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython [") == 1
     assert sorted(r.doc_id for r in kept.collect()) == list(range(150))
     assert outliers.good_documents(table(spark, rows).limit(0)).count() == 0
 
