@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.texts import slices
 from blotter.llm.vocabulary import SPLIT_PATTERN
 
 WINDOW_TOKENS = 2048
@@ -30,6 +32,10 @@ WINDOW_TOKENS = 2048
 FINE_TOKENS = 128
 #: Windows that are balanced together.
 GROUP_WINDOWS = 256
+#: Differencing holds one entry per rest and window; many tiny documents are balanced sooner, so that it stays below this.
+GROUP_ENTRIES = 1 << 21
+#: Pieces handed back at once; each carries up to a whole window of ids.
+RESULT_PIECES = 1_000
 END_TOKEN = 1
 
 PIECES = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
@@ -117,7 +123,8 @@ def pack(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id", text:
 
         for batch in batches:
             id_type = batch.schema.field("doc_id").type
-            for doc, content in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+            texts = chain.from_iterable(slices(batch.column("text")))
+            for doc, content in zip(batch.column("doc_id").to_pylist(), texts):
                 ids = np.array([*encoding.encode_ordinary(content), end_token], dtype="<u4")
                 total, full = len(ids), len(ids) // window * window
                 for start in range(0, full, window):
@@ -127,9 +134,9 @@ def pack(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id", text:
                     if start < end:
                         rests.append((doc, start, end - start, total, ids[start:end].tobytes()))
                 waiting += total - full
-                if waiting >= GROUP_WINDOWS * window:
+                if waiting >= GROUP_WINDOWS * window or len(rests) * (waiting // window + 1) >= GROUP_ENTRIES:
                     sequence, waiting = balance(sequence), 0
-                if len(pieces) >= 10_000:
+                if len(pieces) >= RESULT_PIECES:
                     yield written()
         if rests:
             balance(sequence)

@@ -4,13 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-#: Results handed back at once; bounds what a task holds besides its input batch.
-RESULT_ROWS = 500
+#: Values turned into Python objects at once; bounds what a task holds besides its input batch.
+SLICE_ROWS = 500
+
+
+def slices(values: pa.Array) -> Iterator[list]:
+    """The values of an Arrow array as short lists, so that few of them are Python objects at a time."""
+    for start in range(0, len(values), SLICE_ROWS):
+        yield values.slice(start, SLICE_ROWS).to_pylist()
 
 
 def per_value(text: Column, result: str, prepare: Callable[[], Callable[[object], tuple]]) -> Column:
@@ -21,12 +28,12 @@ def per_value(text: Column, result: str, prepare: Callable[[], Callable[[object]
     Each row is computed once: as the column counts as nondeterministic, Spark
     does not repeat it below a join or filter that uses it.
     """
-    names = StructType.fromDDL(result).names
+    fields = StructType.fromDDL(result)
 
-    def apply(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        one = prepare()
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        one, kind = prepare(), to_arrow_type(fields)
         for batch in batches:
-            for start in range(0, len(batch), RESULT_ROWS):
-                yield pd.DataFrame([one(value) for value in batch[start:start + RESULT_ROWS]], columns=names)
+            for values in slices(batch):
+                yield pa.array([dict(zip(fields.names, one(value))) for value in values], type=kind)
 
-    return F.pandas_udf(apply, StructType.fromDDL(result)).asNondeterministic()(text)
+    return F.arrow_udf(apply, fields).asNondeterministic()(text)

@@ -60,6 +60,13 @@ def test_differencing_adds_a_window_only_when_one_overflows():
     assert len(set(packing.deal(np.array([6, 6, 6]), 10).tolist())) == 3
 
 
+def test_many_empty_documents_are_packed_in_small_groups(spark, ranks, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_ENTRIES", 64)
+    pieces = packing.pack(spark.range(500).selectExpr("id AS doc_id", "'' AS text").coalesce(1), ranks, window=16).collect()
+    assert sorted(p.doc_id for p in pieces) == list(range(500))
+    assert len({p.sequence_id for p in pieces}) <= 40 and max(p.offset for p in pieces) < 16
+
+
 def test_length_table_answers_every_context_limit(spark, ranks):
     library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     lengths = [len(library.encode_ordinary(t or "")) for t in TEXTS]
