@@ -22,6 +22,10 @@ MODEL_COLUMNS = ("id", "shard", "primary_type", "location", "year", "month", "da
                  "label", "is_train")
 
 
+#: Buckets in which the rows of a shard are ranked before the shard as a whole.
+CAP_BUCKETS = 32
+
+
 def train_test_split(raw: DataFrame, key: str = "id") -> DataFrame:
     """Each distinct non-null key with its side of the seeded 80/20 hash split."""
     ids = raw.where(F.col(key).isNotNull()).select(key).distinct()
@@ -49,12 +53,16 @@ def cap_rows(rows: DataFrame, shards: DataFrame, cap: int = presets.SHARD_ROW_CA
     """The first ``cap`` rows of every shard by ascending id (all rows if fewer).
 
     The cap is the feature here: the per-file model trains on a bounded
-    head of its file.  The ranking window sorts one shard, a single export
-    file, per task.
+    head of its file.  Each shard is ranked in buckets first, as a row among
+    its first ``cap`` is so in its bucket too; the task that ranks the whole
+    shard then sees at most ``CAP_BUCKETS * cap`` rows.
     """
-    in_shards = rows.join(shards.select("shard"), "shard", "left_semi")
-    rank = F.row_number().over(Window.partitionBy("shard").orderBy("id"))
-    return in_shards.withColumn("_r", rank).where(F.col("_r") <= cap).drop("_r")
+    in_shards = rows.join(shards.select("shard"), "shard", "left_semi").withColumn(
+        "_bucket", F.pmod(F.xxhash64(*rows.columns), F.lit(CAP_BUCKETS)))
+    for keys in (("shard", "_bucket"), ("shard",)):
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy("id"))
+        in_shards = in_shards.withColumn("_r", rank).where(F.col("_r") <= cap).drop("_r")
+    return in_shards.drop("_bucket")
 
 
 def cap_per_shard(rows: DataFrame, shards: DataFrame, cap: int = presets.SHARD_ROW_CAP) -> DataFrame:

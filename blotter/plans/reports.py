@@ -21,7 +21,7 @@ from blotter.operators import (
     temporal,
     versions,
 )
-from blotter.plans import exploratory, incremental, ingest, merge, nightly
+from blotter.plans import cleaning_job, exploratory, incremental, ingest, merge, nightly
 from blotter.sources import export_csv
 from blotter.sources.tables import export_lines, holdout_scores, incident_reports, incident_revisions
 from blotter.workspace import new_work_dir
@@ -32,7 +32,8 @@ def cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaned(spark, base_dir)
+    """Run the cleaning job with its profile reports; the cleaned table as stored."""
+    return cleaning_job.cleaning_job(spark, incident_reports(spark, base_dir), new_work_dir(spark, "clean-incidents"))
 
 
 def rate_by_volume(spark: SparkSession, base_dir: str) -> DataFrame:

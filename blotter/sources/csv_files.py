@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
-# Keep text exactly: no trimming, and an empty string stays distinct from a
-# null, which is written as \N.
-_TEXT_OPTIONS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
-                 "nullValue": "\\N"}
+# Keep values exactly: no trimming, quotes doubled, line breaks inside fields,
+# times to the microsecond, and an empty string distinct from a null, which is
+# written as \N.
+_TEXT_OPTIONS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": "\\N",
+                 "escape": '"', "multiLine": True, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

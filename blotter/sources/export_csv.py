@@ -42,6 +42,9 @@ EXPORT_COLUMNS = (
     ("Location", "location", "string"),
 )
 
+#: Parts into which the lines of each file are dealt when they meet its header.
+FILE_PARTS = 32
+
 BOM = "﻿"
 
 # One field per match, each match starting at its leading comma (the line is
@@ -82,11 +85,22 @@ def file_headers(lines: DataFrame) -> DataFrame:
                         F.when(is_csv, F.split(F.col("header"), ",", -1)).alias("header_columns"))
 
 
+def _with_headers(lines: DataFrame, headers: DataFrame, *columns: str) -> DataFrame:
+    """Add the named header columns of its file to every line.
+
+    Each file's header stands once for every part of the file, so that the
+    lines of one large file spread over many tasks.
+    """
+    parts = headers.select("file_name", *columns, F.explode(F.sequence(F.lit(0), F.lit(FILE_PARTS - 1))).alias("_part"))
+    part = F.pmod(F.xxhash64("line_no"), F.lit(FILE_PARTS)).cast("int")
+    return lines.withColumn("_part", part).join(parts, ["file_name", "_part"], "left").drop("_part")
+
+
 def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     csv = lines.where(F.col("file_name").endswith(".csv"))
     clean = _strip_cr(F.col("line"))
-    with_header = csv.select("file_name", "line_no", "line", clean.alias("text")).join(
-        headers.select("file_name", "header", "header_columns"), "file_name", "left")
+    with_header = _with_headers(csv.select("file_name", "line_no", "line", clean.alias("text")), headers,
+                                "header", "header_columns")
     keep = ((F.col("line_no") > 1) & (F.col("text") != "")
             & (F.col("header").isNull() | (F.col("text") != F.col("header"))))
     return with_header.where(keep)
@@ -96,8 +110,7 @@ def export_file_inventory(lines: DataFrame) -> DataFrame:
     """Per file: CSV or not, line counts, header layout, BOM and CR flags."""
     headers = file_headers(lines)
     clean = _strip_cr(F.col("line"))
-    joined = lines.select("file_name", "line_no", "line", clean.alias("text")).join(
-        headers.select("file_name", "header"), "file_name", "left")
+    joined = _with_headers(lines.select("file_name", "line_no", "line", clean.alias("text")), headers, "header")
     is_data = ((F.col("line_no") > 1) & (F.col("text") != "")
                & (F.col("header").isNull() | (F.col("text") != F.col("header"))))
     per_file = joined.groupBy("file_name").agg(

@@ -30,3 +30,12 @@ def test_cleaning_job_round_trip(spark, sf_small, scratch):
     assert shape["complete"] == expected.count()
     cleaning_job(spark, raw, scratch)
     assert csv_files.read_csv(spark, f"{scratch}/cleaned", expected.schema).count() == expected.count()
+
+
+def test_csv_keeps_every_value(spark, scratch):
+    # made-up values that plain CSV would change
+    texts = ['a "quoted", part', "two\nlines", " spaces ", "", "back\\slash", 'ends in \\"', "é", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string").selectExpr(
+        "id", "text", "timestamp_ntz'2020-01-02 03:04:05.123456' AS at", "0.1D + id AS x")
+    csv_files.write_csv(df, f"{scratch}/exact")
+    assert sorted(csv_files.read_csv(spark, f"{scratch}/exact", df.schema).collect()) == sorted(df.collect())

@@ -44,3 +44,10 @@ def test_cap_keeps_lowest_ids(spark):
     shards = spark.createDataFrame([("part-0001.csv", 30)], "shard string, n_rows bigint")
     got = sorted(r.id for r in features.cap_per_shard(rows, shards, cap=10).collect())
     assert got == list(range(10))
+
+
+def test_cap_keeps_lowest_ids_of_a_large_shard(spark):
+    rows = spark.range(3000).selectExpr("if(id % 10 = 0, 'small', 'large') AS shard", "id")
+    kept = features.cap_rows(rows, rows.select("shard").distinct(), 400).collect()
+    assert sorted(r.id for r in kept if r.shard == "small") == list(range(0, 3000, 10))
+    assert sorted(r.id for r in kept if r.shard == "large") == [i for i in range(3000) if i % 10][:400]

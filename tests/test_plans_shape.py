@@ -4,7 +4,7 @@ import pytest
 
 from blotter.plans import reports
 
-LAZY = ["clean_incidents", "rate_by_volume", "null_counts", "distinct_values", "period_matrix",
+LAZY = ["cleaned", "rate_by_volume", "null_counts", "distinct_values", "period_matrix",
         "dense_months", "geo_heat_grid", "year_density", "roc_auc", "csv_scan", "validated_export_rows",
         "upsert_revisions", "model_input", "assemble_features", "parse_date_lenient"]
 
@@ -20,7 +20,7 @@ def test_no_python_evaluation(spark, sf_small, name):
 
 
 def test_cleaning_is_one_scan_without_shuffle(spark, sf_small):
-    plan = _plan(reports.clean_incidents(spark, sf_small))
+    plan = _plan(reports.cleaned(spark, sf_small))
     assert "Exchange" not in plan and plan.count("FileScan") == 1
 
 
