@@ -8,8 +8,13 @@ the closest share, estimate again) lower the covariance determinant until it
 settles, so junk does not shape the estimate.  A text far from its kind by
 Mahalanobis distance is rejected.
 
+Every group has an estimate of its own, drawn towards that of its language,
+and a language's towards that of all texts: the fewer texts a group has, the
+more.  So a small source of unusual style is its own kind, while a single odd
+text in a small source is still compared with its language.
+
 All estimates are grouped sums over all texts, so a group of any size spreads
-over many tasks.  Groups with few texts share one estimate.
+over many tasks.
 """
 
 from __future__ import annotations
@@ -36,8 +41,9 @@ MEASURES = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bi
 #: Share of a group's texts that shapes its estimate, and the steps that settle it.
 CLOSEST_SHARE = 0.75
 STEPS = 4
-#: Groups with fewer texts than this are estimated together.
-MIN_GROUP = 100
+#: The wider group's estimate counts as so many texts in a group's centre, and in its covariance and scale.
+CENTRE_TEXTS = 10
+SPREAD_TEXTS = 100
 #: Spread that every measure has at least, so that a constant one does not reject all else.
 LEAST_SPREAD = 0.03
 #: Chance that a text of its group's normal distribution is rejected.
@@ -106,58 +112,86 @@ def _distance() -> Column:
                 for i in range(SIZE) for j in range(i, SIZE)), F.lit(0.0))
 
 
-def _estimates(sums: DataFrame) -> DataFrame:
-    """Centre and precision matrix of each group from its count, sums and sums of products."""
+def _estimates(sums: DataFrame, wider: DataFrame | None = None) -> DataFrame:
+    """Centre, covariance (``spread``) and precision matrix of each group from its count, sums and sums of products.
+
+    With the estimates of the ``wider`` groups, each group's own is drawn
+    towards that of its ``parent``.  The distance between the two centres adds
+    to the covariance, as in the posterior of a normal distribution.
+    """
 
-    def invert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def estimate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for group, n, first, second in zip(batch["group"], batch["n"], batch["first"], batch["second"]):
-                centre = np.array(first) / n
-                spread = np.array(second).reshape(SIZE, SIZE) / n - np.outer(centre, centre)
+            for row in batch.itertuples(index=False):
+                centre = np.array(row.first) / row.n
+                spread = np.array(row.second).reshape(SIZE, SIZE) / row.n - np.outer(centre, centre)
+                if row.wider_centre is not None:
+                    off = np.array(row.wider_centre) - centre
+                    weight = CENTRE_TEXTS / (CENTRE_TEXTS + row.n)
+                    spread = (row.n * (spread + weight * np.outer(off, off))
+                              + SPREAD_TEXTS * np.array(row.wider_spread).reshape(SIZE, SIZE)) / (row.n + SPREAD_TEXTS)
+                    centre = centre + weight * off
                 precision = np.linalg.inv(spread + LEAST_SPREAD ** 2 * np.eye(SIZE))
-                rows.append((group, centre.tolist(), precision.ravel().tolist()))
-            yield pd.DataFrame(rows, columns=["group", "centre", "precision"])
+                rows.append((row.group, centre.tolist(), spread.ravel().tolist(), precision.ravel().tolist()))
+            yield pd.DataFrame(rows, columns=["group", "centre", "spread", "precision"])
 
-    return sums.mapInPandas(invert, "group string, centre array<double>, precision array<double>")
+    if wider is None:
+        none = F.lit(None).cast("array<double>")
+        sums = sums.withColumns({"wider_centre": none, "wider_spread": none})
+    else:
+        sums = sums.join(wider.select(F.col("group").alias("parent"), F.col("centre").alias("wider_centre"),
+                                      F.col("spread").alias("wider_spread")), "parent", "left")
+    return sums.mapInPandas(estimate, "group string, centre array<double>, spread array<double>, precision array<double>")
 
 
 def _group(by: Sequence[str]) -> Column:
-    return F.to_json(F.struct(*(F.col(f"`{c}`").cast("string").alias(f"k{i}") for i, c in enumerate(by))))
+    """Name of a row's group; groups by fewer columns never share a name with groups by more."""
+    return F.to_json(F.struct(F.lit(len(by)).alias("n"), *(F.col(f"`{c}`").cast("string").alias(f"k{i}") for i, c in enumerate(by))))
 
 
 def fit_groups(measured: DataFrame, by: Sequence[str]) -> DataFrame:
     """``kind``, ``centre``, ``precision`` and ``scale`` for every combination of the ``by`` columns.
 
     ``measured`` holds the columns of MEASURES; texts that fail the plain
-    limits do not count.  Nulls in ``by`` form groups like other values.
+    limits do not count.  Nulls in ``by`` form groups like other values.  The
+    columns go from wide to narrow: each group's estimate is drawn towards
+    that of the group without the last column.
     """
-    texts = measured.where(~fails_limits()).select(_group(by).alias("kind"), F.array(*_features()).alias("x"))
-    sizes = texts.groupBy("kind").count().select(
-        "kind", F.when(F.col("count") >= MIN_GROUP, F.col("kind")).otherwise("").alias("group"))
-    sizes = stored(sizes, "quality-groups")
-    texts = stored(texts.join(sizes, "kind").select("group", "x"), "quality-measures")
-    quartiles = texts.groupBy("group").agg(*(
+    kinds = F.array(*(_group(by[:i]) for i in range(len(by) + 1)))
+    texts = stored(measured.where(~fails_limits()).select(kinds.alias("kinds"), F.array(*_features()).alias("x")), "quality-measures")
+    # Every text counts in its own group and in all wider ones.
+    texts = texts.select("kinds", "x", F.posexplode("kinds").alias("level", "group")).select(
+        "group", F.get("kinds", F.col("level") - 1).alias("parent"), "x")
+    quartiles = texts.groupBy("group", "parent").agg(F.count(F.lit(1)).alias("n"), *(
         F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75], ACCURACY).alias(f"q{i}") for i in range(SIZE)))
 
-    def weight(i: int, j: int) -> Column:
+    def product(i: int, j: int) -> Column:
         # The quartiles of a normal distribution lie 1.349 standard deviations apart.
         spread = (F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349
-        return 1 / (spread * spread + LEAST_SPREAD ** 2) if i == j else F.lit(0.0)
+        return F.col("n") * (F.col(f"q{i}")[1] * F.col(f"q{j}")[1] + (spread * spread if i == j else F.lit(0.0)))
 
-    model = stored(quartiles.select("group", F.array(*(F.col(f"q{i}")[1] for i in range(SIZE))).alias("centre"), F.array(
-        *(weight(i, j) for i in range(SIZE) for j in range(SIZE))).alias("precision")), "quality-model")
+    model = stored(_estimates(quartiles.select(
+        "group", "parent", "n", F.array(*(F.col("n") * F.col(f"q{i}")[1] for i in range(SIZE))).alias("first"),
+        F.array(*(product(i, j) for i in range(SIZE) for j in range(SIZE))).alias("second"))), "quality-model")
     for _ in range(STEPS):
-        far = texts.join(model, "group").select("group", "x", _distance().alias("distance"))
-        limit = far.groupBy("group").agg(F.percentile_approx("distance", CLOSEST_SHARE, ACCURACY).alias("limit"))
-        sums = far.join(limit, "group").where("distance <= limit").groupBy("group").agg(
+        limit = texts.join(model, "group").groupBy("group").agg(F.percentile_approx(_distance(), CLOSEST_SHARE, ACCURACY).alias("limit"))
+        # Stored, so that Spark knows the size of this short list and sends it to the texts: the widest group holds all of them.
+        limits = stored(model.join(limit, "group"), "quality-limits")
+        sums = texts.join(limits, "group").where(_distance() <= F.col("limit")).groupBy("group", "parent").agg(
             F.count(F.lit(1)).alias("n"), F.array(*(F.sum(F.col("x")[i]) for i in range(SIZE))).alias("first"),
             F.array(*(F.sum(F.col("x")[min(i, j)] * F.col("x")[max(i, j)]) for i in range(SIZE) for j in range(SIZE))).alias("second"))
-        model = stored(_estimates(sums), "quality-model")
+        model = stored(_estimates(sums, model), "quality-model")
     # The closest texts understate the spread: distances are scaled to have the median of a normal distribution.
-    scales = texts.join(model, "group").groupBy("group").agg(
-        (F.percentile_approx(_distance(), 0.5, ACCURACY) / chi_square(0.5)).alias("scale"))
-    return stored(sizes.join(model, "group").join(scales, "group").drop("group"), "quality-model")
+    own = stored(texts.join(model, "group").groupBy("group", "parent").agg(
+        F.count(F.lit(1)).alias("n"), (F.percentile_approx(_distance(), 0.5, ACCURACY) / chi_square(0.5)).alias("own")), "quality-scales")
+    scales = own.select("group", F.col("own").alias("scale"))
+    for _ in by:
+        wider = scales.select(F.col("group").alias("parent"), F.col("scale").alias("wider"))
+        drawn = (F.col("n") * F.col("own") + SPREAD_TEXTS * F.col("wider")) / (F.col("n") + SPREAD_TEXTS)
+        scales = own.join(wider, "parent", "left").select("group", F.coalesce(drawn, "own").alias("scale"))
+    return stored(model.join(scales, "group").select(
+        F.col("group").alias("kind"), "centre", "precision", "scale"), "quality-model")
 
 
 def judge(measured: DataFrame, model: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -70,14 +70,14 @@ def test_measures_count_windows_lines_and_signs():
     assert measure("x " * 5)[4] == 5
 
 
-def test_outliers_of_a_group_are_rejected_and_ordinary_texts_stay(spark):
-    rng = random.Random(2)
+def prose(n, rng):
+    return " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 8))) for _ in range(n)).capitalize()
 
-    def prose(n):
-        return " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 8))) for _ in range(n)).capitalize()
 
-    rows = [(i, prose(rng.randint(60, 400)), "en", None) for i in range(150)]
-    rows += [(1000 + i, prose(100).replace(" ", "### "), "en", None) for i in range(10)] + [(2000, "short", "en", "b"), (2001, None, None, None)]
+def test_outliers_of_a_group_are_rejected_and_ordinary_texts_stay(spark):
+    rng = random.Random(2)
+    rows = [(i, prose(rng.randint(60, 400), rng), "en", None) for i in range(150)]
+    rows += [(1000 + i, prose(100, rng).replace(" ", "### "), "en", None) for i in range(10)] + [(2000, "short", "en", "b"), (2001, None, None, None)]
     kept = outliers.good_documents(table(spark, rows))
     assert kept.columns == table(spark, rows[:1]).columns
     # The texts are measured once, not again below the join with the estimates.
@@ -86,6 +86,15 @@ def test_outliers_of_a_group_are_rejected_and_ordinary_texts_stay(spark):
     assert outliers.good_documents(table(spark, rows).limit(0)).count() == 0
 
 
+def test_a_small_source_of_unusual_style_stays_and_single_odd_texts_go(spark):
+    rng = random.Random(3)
+    rows = [(i, prose(rng.randint(60, 400), rng), "en", "news" if i < 150 else "mail") for i in range(240)]
+    rows += [(1000 + i, prose(rng.randint(60, 400), rng).replace(" ", " <$ "), "en", "code") for i in range(30)]
+    odd = [(2000, prose(100, rng).replace(" ", "### "), "en", "mail"), (2001, prose(100, rng).replace(" ", "### "), "en", "alone")]
+    kept = {r.doc_id for r in outliers.good_documents(table(spark, rows + odd)).collect()}
+    assert kept == {r[0] for r in rows}
+
+
 def test_well_formed_identifiers_and_their_limits():
     text = "a@b.c_d@e.f 1.2.3.4.5 256.1.1.1; 4111 1111 1111 1111, 4111111111111112 +1 (555) 010-9999"
     assert [(private_data.KINDS[k], text[s:e]) for s, k, e in private_data.well_formed(text)] == [
