@@ -37,6 +37,8 @@ LOOSE_NUMBER = re.compile(r"\(?[0-9](?:[\x20()./-]{0,2}[0-9])++")
 PHONE_DIGITS = range(7, 12)
 CARD_DIGITS = range(12, 20)
 BEFORE = re.compile(r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*\Z")
+#: Places inside a word where an identifier could start: before a number, or where a run of address characters begins.
+STARTS = r"(?<=[^ 0-9])(?=[0-9+(])|(?<=[^ A-Za-z0-9._%+-])(?=[A-Za-z0-9._%+-])"
 #: Characters looked at before a mention; a longer word before it is no pattern.
 CONTEXT_CHARS = 40
 
@@ -120,6 +122,20 @@ def mentions(text: Column) -> Column:
     return per_value(text, "found array<struct<kind:string,context:string,value:string,seed:boolean>>", prepare)
 
 
+def _possible_contexts(text: Column) -> Column:
+    """Every word of a text in lower case, and its leading parts up to where an identifier could start."""
+    # Words hold no line break, so that one can mark the places inside them.
+    spaced = F.translate(F.lower(text), "\t\n\v\f\r", " " * 5)
+    words = F.split(F.regexp_replace(spaced, STARTS, "\n"), " +")
+
+    def parts(word: Column) -> Column:
+        pieces = F.split(F.substring(word, 1, 2 * CONTEXT_CHARS), "\n")
+        leading = F.transform(F.sequence(F.lit(1), F.size(pieces)), lambda n: F.array_join(F.slice(pieces, 1, n), ""))
+        return F.when(F.contains(word, F.lit("\n")), leading).otherwise(F.array(word))
+
+    return F.flatten(F.transform(words, parts))
+
+
 def learn_patterns(docs: DataFrame, text: str = "text") -> dict[tuple[str, str], float]:
     """Confidence of every (kind, context word) whose uses mostly precede identifiers.
 
@@ -131,7 +147,7 @@ def learn_patterns(docs: DataFrame, text: str = "text") -> dict[tuple[str, str],
     seeded = links.groupBy("kind", "context").agg(F.count_if("seed").alias("n_seeds")).where(F.col("n_seeds") >= MIN_SEEDS)
     # Stored, so that Spark knows the size of this short list and sends it to the texts instead of shuffling their words.
     contexts = stored(seeded.select("context").distinct(), "contexts")
-    words = docs.select(F.explode(F.split(F.lower(text), r"[\x20\x09-\x0D]+")).alias("context"))
+    words = docs.select(F.explode(_possible_contexts(F.col(text))).alias("context"))
     uses = words.join(contexts, "context", "left_semi").groupBy("context").agg(F.count(F.lit(1)).alias("uses"))
     patterns = stored(seeded.join(uses, "context"), "patterns")
     links = links.join(patterns, ["kind", "context"])

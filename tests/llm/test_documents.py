@@ -112,3 +112,12 @@ def test_contexts_of_seeds_reveal_other_identifiers(spark):
     assert texts[100] == "Please call [PHONE] today." and texts[101] is None and texts[102] == ""
     assert texts[3] == "Please call [PHONE] or write. The code 55500003 is a part number."
     assert private_data.learn_patterns(docs.limit(0)) == {}
+
+
+def test_labels_joined_to_seeds_reveal_other_identifiers(spark):
+    rows = [(i, f"Office tel:+1 (555) 010-{1000 + i} for caller {i}.", None, None) for i in range(20)]
+    docs = table(spark, [*rows, (100, "Office tel:555 010 7777 today.", None, None)])
+    patterns = private_data.learn_patterns(docs)
+    assert list(patterns) == [("phone", "tel:")]
+    texts = {r.doc_id: r.text for r in docs.select("doc_id", private_data.redact(F.col("text"), patterns).alias("text")).collect()}
+    assert texts[100] == "Office tel:[PHONE] today."
