@@ -46,8 +46,6 @@ CONTEXT_CHARS = 40
 MIN_SEEDS = 3
 MIN_CONFIDENCE = 0.5
 TURNS = 3
-#: Size of the pattern model that tasks load; the patterns with most seeds come first.
-MAX_PATTERNS = 10_000
 
 
 def _passes_luhn(digits: str) -> bool:
@@ -107,7 +105,7 @@ def _context(text: str, start: int) -> str:
 
 
 def mentions(text: Column) -> Column:
-    """Struct with the ``found`` array of seeds and identifier-like strings, each with its context and value."""
+    """Struct with the ``found`` array of seeds and identifier-like strings, each with its context, value and place."""
 
     def prepare() -> Callable[[str | None], tuple[list]]:
         def find(text: str | None) -> tuple[list]:
@@ -115,11 +113,12 @@ def mentions(text: Column) -> Column:
                 return ([],)
             seeds = well_formed(text)
             every = [(*s, True) for s in seeds] + [(*s, False) for s in _loose(text, seeds)]
-            return ([{"kind": KINDS[kind], "context": _context(text, start), "value": text[start:end], "seed": seed}
+            return ([{"kind": KINDS[kind], "context": _context(text, start), "value": text[start:end],
+                      "seed": seed, "start": start, "end": end}
                      for start, kind, end, seed in every],)
         return find
 
-    return per_value(text, "found array<struct<kind:string,context:string,value:string,seed:boolean>>", prepare)
+    return per_value(text, "found array<struct<kind:string,context:string,value:string,seed:boolean,start:int,end:int>>", prepare)
 
 
 def _possible_contexts(text: Column) -> Column:
@@ -136,8 +135,8 @@ def _possible_contexts(text: Column) -> Column:
     return F.flatten(F.transform(words, parts))
 
 
-def learn_patterns(docs: DataFrame, text: str = "text") -> dict[tuple[str, str], float]:
-    """Confidence of every (kind, context word) whose uses mostly precede identifiers.
+def learn_patterns(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``kind``, ``context`` and ``confidence`` of every context word whose uses mostly precede identifiers.
 
     All texts count.  Copies of a text add uses but no new seeds.
     """
@@ -155,55 +154,62 @@ def learn_patterns(docs: DataFrame, text: str = "text") -> dict[tuple[str, str],
     for turn in range(TURNS):
         share = F.least(F.sum(F.col("n") * F.col("belief")) / F.first("uses"), F.lit(0.999))
         scored = stored(links.join(values, ["kind", "value"]).groupBy("kind", "context").agg(
-            share.alias("confidence"), F.first("n_seeds").alias("n_seeds")), "patterns")
+            share.alias("confidence")), "patterns")
         if turn < TURNS - 1:
             doubt = F.exp(F.sum(F.log1p(-F.col("confidence"))))
             values = links.join(scored.select("kind", "context", "confidence"), ["kind", "context"]).groupBy("kind", "value").agg(
                 F.when(F.max("seed"), 1.0).otherwise(1 - doubt).alias("belief"))
-    best = scored.where(F.col("confidence") >= MIN_CONFIDENCE).orderBy(F.desc("n_seeds"), "kind", "context").limit(MAX_PATTERNS)
-    return {(row.kind, row.context): row.confidence for row in best.collect()}
+    return stored(scored.where(F.col("confidence") >= MIN_CONFIDENCE), "patterns")
 
 
-def finder(patterns: dict[tuple[str, str], float]) -> Callable[[str | None], list[tuple[int, int, int, bool]]]:
-    """A function from a text to its (start, kind number, end, well-formed) spans, in order."""
+def _with_learned(docs: DataFrame, patterns: DataFrame, text: str) -> DataFrame:
+    """Each row as ``document``, with ``input``: its text and the spans in it that ``patterns`` reveal.
+
+    The spans depend on the text alone, so copies share them and rows need no id.
+    """
+    key = F.sha2(F.col(text), 256).alias("key")
+    loose = docs.select(key, F.explode(mentions(F.col(text))["found"]).alias("m")).select("key", "m.*").where("not seed and context != ''")
+    # Stored, so that Spark sends a short list to the documents instead of shuffling their texts.
+    learned = stored(loose.join(patterns.select("kind", "context"), ["kind", "context"], "left_semi").groupBy("key").agg(
+        F.collect_set(F.struct("kind", "start", "end")).alias("learned")), "learned-spans")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"), key)
+    return rows.join(learned, "key", "left").select(
+        "document", F.struct(F.col("document").getField(text).alias("text"), "learned").alias("input"))
 
-    def find(text: str | None) -> list[tuple[int, int, int, bool]]:
-        if not text or not HINT.search(text):
-            return []
-        seeds = well_formed(text)
-        more = [s for s in _loose(text, seeds) if (KINDS[s[1]], _context(text, s[0])) in patterns] if patterns else []
-        return sorted([(*s, True) for s in seeds] + [(*s, False) for s in more])
 
-    return find
+def _find(text: str | None, learned: list[dict] | None) -> list[tuple[int, int, int, bool]]:
+    """The (start, kind number, end, well-formed) spans of a text, in order."""
+    if not text or not HINT.search(text):
+        return []
+    return sorted([(*s, True) for s in well_formed(text)]
+                  + [(s["start"], KINDS.index(s["kind"]), s["end"], False) for s in learned or ()])
 
 
-def find_private_data(text: Column, patterns: dict[tuple[str, str], float]) -> Column:
-    """Struct with the ``spans`` of each text: ``kind``, ``start`` and ``end`` in characters, and whether it is ``well_formed``.
+def find_private_data(docs: DataFrame, patterns: DataFrame, text: str = "text") -> DataFrame:
+    """Add the ``spans`` of each text: ``kind``, ``start`` and ``end`` in characters, and whether it is ``well_formed``.
 
     A null or empty text has no spans.
     """
 
-    def prepare() -> Callable[[str | None], tuple[list]]:
-        find = finder(patterns)
-        return lambda text: ([{"kind": KINDS[kind], "start": start, "end": end, "well_formed": formed}
-                              for start, kind, end, formed in find(text)],)
-
-    return per_value(text, "spans array<struct<kind:string,start:int,end:int,well_formed:boolean>>", prepare)
+    def prepare() -> Callable[[dict], tuple[list]]:
+        return lambda row: ([{"kind": KINDS[kind], "start": start, "end": end, "well_formed": formed}
+                             for start, kind, end, formed in _find(**row)],)
 
+    found = per_value(F.col("input"), "spans array<struct<kind:string,start:int,end:int,well_formed:boolean>>", prepare)
+    return _with_learned(docs, patterns, text).select("document", found["spans"].alias("spans")).select("document.*", "spans")
 
-def redact(text: Column, patterns: dict[tuple[str, str], float]) -> Column:
-    """The text with each identifier replaced by its kind in brackets; overlapping ones become one. Null stays null."""
 
-    def prepare() -> Callable[[str | None], tuple[str | None]]:
-        find = finder(patterns)
+def redact(docs: DataFrame, patterns: DataFrame, text: str = "text") -> DataFrame:
+    """Replace each identifier in the texts by its kind in brackets; overlapping ones become one. Null stays null."""
 
-        def clean(text: str | None) -> tuple[str | None]:
-            parts, done = [], 0
-            for start, kind, end, _ in find(text):
-                if start >= done:
-                    parts += (text[done:start], f"[{KINDS[kind].upper()}]")
-                done = max(done, end)
-            return ("".join(parts) + text[done:] if parts else text,)
-        return clean
+    def clean(row: dict) -> tuple[str | None]:
+        whole, parts, done = row["text"], [], 0
+        for start, kind, end, _ in _find(**row):
+            if start >= done:
+                parts += (whole[done:start], f"[{KINDS[kind].upper()}]")
+            done = max(done, end)
+        return ("".join(parts) + whole[done:] if parts else whole,)
 
-    return per_value(text, "text string", prepare)["text"]
+    redacted = per_value(F.col("input"), "text string", lambda: clean)["text"].alias("redacted")
+    return _with_learned(docs, patterns, text).select("document", redacted).select(
+        *(F.col("redacted").alias(c) if c == text else F.col(f"document.`{c}`") for c in docs.columns))

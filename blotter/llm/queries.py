@@ -84,9 +84,8 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_identifiers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data in every document: counts and digest of the well-formed identifiers, and all spans."""
-    docs = read_table(spark, base_dir, "documents")
-    patterns = private_data.learn_patterns(docs)
-    spans = docs.select("doc_id", private_data.find_private_data(F.col("text"), patterns)["spans"].alias("spans"))
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    spans = private_data.find_private_data(docs, private_data.learn_patterns(docs))
 
     def listed(of: Column) -> Column:
         return F.array_join(F.transform(of, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

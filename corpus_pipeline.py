@@ -32,7 +32,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind; ``n_chars`` follows the new text."""
-    redacted = docs.withColumn("text", private_data.redact(F.col("text"), private_data.learn_patterns(docs)))
+    redacted = private_data.redact(docs, private_data.learn_patterns(docs))
     return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), F.col("n_chars")))
 
 

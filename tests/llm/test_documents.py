@@ -107,17 +107,24 @@ def test_contexts_of_seeds_reveal_other_identifiers(spark):
     rows += [(100, "Please call 555 010 7777 today.", None, None), (101, None, None, None), (102, "", None, None)]
     docs = table(spark, rows)
     patterns = private_data.learn_patterns(docs)
-    assert list(patterns) == [("phone", "call")]
-    texts = {r.doc_id: r.text for r in docs.select("doc_id", private_data.redact(F.col("text"), patterns).alias("text")).collect()}
+    assert [(p.kind, p.context) for p in patterns.collect()] == [("phone", "call")]
+    texts = {r.doc_id: r.text for r in private_data.redact(docs, patterns).collect()}
     assert texts[100] == "Please call [PHONE] today." and texts[101] is None and texts[102] == ""
     assert texts[3] == "Please call [PHONE] or write. The code 55500003 is a part number."
-    assert private_data.learn_patterns(docs.limit(0)) == {}
+    assert private_data.learn_patterns(docs.limit(0)).count() == 0
 
 
 def test_labels_joined_to_seeds_reveal_other_identifiers(spark):
     rows = [(i, f"Office tel:+1 (555) 010-{1000 + i} for caller {i}.", None, None) for i in range(20)]
     docs = table(spark, [*rows, (100, "Office tel:555 010 7777 today.", None, None)])
     patterns = private_data.learn_patterns(docs)
-    assert list(patterns) == [("phone", "tel:")]
-    texts = {r.doc_id: r.text for r in docs.select("doc_id", private_data.redact(F.col("text"), patterns).alias("text")).collect()}
+    assert [(p.kind, p.context) for p in patterns.collect()] == [("phone", "tel:")]
+    texts = {r.doc_id: r.text for r in private_data.redact(docs, patterns).collect()}
     assert texts[100] == "Office tel:[PHONE] today."
+
+
+def test_every_pattern_counts_however_many_there_are(spark):
+    hosts = [f"host{chr(97 + i // 676)}{chr(97 + i // 26 % 26)}{chr(97 + i % 26)}" for i in range(10_001)]
+    seeds = " ".join(f"{host} 10.{i // 250}.{i % 250}.{n}" for i, host in enumerate(hosts) for n in range(3))
+    patterns = private_data.learn_patterns(table(spark, [(1, seeds, None, None)]))
+    assert patterns.count() == len(hosts)
