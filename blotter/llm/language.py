@@ -37,13 +37,15 @@ def language_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "
     """Raw dictionary content per language from a bounded sample of labelled texts.
 
     The sample takes the ``sample_texts`` texts with the smallest hashes of
-    each language, so it is the same on every run.  Rows without a language or
-    without text teach nothing.
+    each language, so it is the same on every run.  Texts that open alike count
+    once, however many copies there are.  Rows without a language or without
+    text teach nothing.
     """
     order = Window.partitionBy("lang").orderBy("hash", "sample")
     sample = (labelled.where(F.col(lang).isNotNull() & (F.length(text) > 0))
               .select(F.col(lang).alias("lang"), F.xxhash64(text).alias("hash"),
                       F.lower(F.substring(text, 1, SAMPLE_CHARS)).alias("sample"))
+              .groupBy("lang", "sample").agg(F.min("hash").alias("hash"))
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_texts))
     texts: dict[str, list[str]] = {}
     for row in sorted(sample.select("lang", "place", "sample").collect()):

@@ -63,6 +63,14 @@ def test_language_by_compression(spark):
     assert language.language_dictionaries(learn.limit(0)) == {} and language.classifier({})("text")[0] == "und"
 
 
+def test_copies_of_a_text_teach_a_language_once(spark):
+    rng = random.Random(4)
+    learn = table(spark, [(i, sentences("en", 20, rng), "en", None) for i in range(20)])
+    first = learn.orderBy(F.xxhash64("text")).limit(1)
+    copied = learn.union(first.crossJoin(spark.range(500)).drop("id"))
+    assert language.language_dictionaries(copied, sample_texts=20) == language.language_dictionaries(learn, sample_texts=20)
+
+
 def test_measures_count_windows_lines_and_signs():
     measure = outliers.measurer()
     assert measure("a b c\na b c\n \nx #é\u00a0|") == (8, 11, 2, 1, 6, 0, 0)
