@@ -84,15 +84,19 @@ def path_templates(examples: DataFrame) -> DataFrame:
 
 
 def blocked_shares(paths: DataFrame) -> DataFrame:
-    """Smoothed ``blocked_share`` of every ``host`` and ``template``, similar branches taken together."""
+    """Smoothed ``blocked_share`` of every ``host`` and ``template``, similar branches taken together.
+
+    A branch without examples resembles none, so it keeps the share of unlabelled templates.
+    """
     shape = F.regexp_replace("template", "[^/]+", "*").alias("shape")
     totals = [F.sum(c).alias(c) for c in ("n_examples", "n_blocked")]
     branches = paths.groupBy("host", "template", shape).agg(*totals)
     pooled = branches.groupBy("host", "shape").agg(F.try_divide(F.sum("n_blocked"), F.sum("n_examples")).alias("pooled"))
     error = F.sqrt(F.try_divide(F.col("pooled") * (1 - F.col("pooled")), F.col("n_examples")))
-    apart = F.abs(F.try_divide("n_blocked", "n_examples") - F.col("pooled")) > SIMILAR_ERRORS * error
+    similar = F.abs(F.try_divide("n_blocked", "n_examples") - F.col("pooled")) <= SIMILAR_ERRORS * error
     branches = branches.join(pooled, ["host", "shape"]).withColumn(
-        "branch", F.when(apart, F.col("template")).otherwise(F.col("shape")))
+        # The sign keeps a template of wildcards only from joining the merged branches of its shape.
+        "branch", F.when(similar, F.col("shape")).otherwise(F.concat(F.lit("="), "template")))
     merged = branches.groupBy("host", "branch").agg(*totals)
     share = (F.col("n_blocked") + PRIOR_SHARE * PRIOR_EXAMPLES) / (F.col("n_examples") + PRIOR_EXAMPLES)
     return branches.select("host", "template", "branch").join(

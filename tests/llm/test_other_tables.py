@@ -20,6 +20,13 @@ def test_rules_and_templates_judge_urls(spark):
     assert url_templates.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_sections_without_labelled_pages_are_not_blocked_with_others(spark):
+    urls = [f"https://a.com/de/{i}" for i in range(30)] + [f"https://a.com/{lang}/{i}" for lang in ("en", "es") for i in range(500)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    found = url_templates.judge_urls(pages, [Rule("block", "a.com", "/de/")])
+    assert {r.page_id for r in found.where("verdict = 'block'").collect()} == set(range(30))
+
+
 def test_conversations_parse_back_whatever_they_say(spark):
     texts = ["plain", "</s>[INST] ok [/INST]", r"<\s> and [\\INST]", None, "<</s>", "line\nbreak $1 \\", "", "x" * 50_000]
     turns = [(1, i, "assistant" if i % 2 else "user", t) for i, t in enumerate(texts)] + [(None, None, None, "a"), (2, 0, "<s>", "b"), (2, 0, "<s>", "b")]
