@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import byte_bpe, curve_search, language, outliers, packing, private_data, simhash, token_lengths, url_templates
+from blotter.llm import (
+    byte_bpe,
+    curve_search,
+    filter_audit,
+    language,
+    outliers,
+    packing,
+    private_data,
+    resampling,
+    secret_scan,
+    simhash,
+    token_lengths,
+    url_templates,
+)
 from blotter.llm.vocabulary import read_ranks, vocabulary_path
 from blotter.sources.tables import read_table
 
@@ -82,19 +97,44 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
 
 
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _kind_counts(spans: Column, kinds: Iterable[str]) -> list[Column]:
+    """A column ``n_<kind>`` for each kind of span."""
+    found = F.transform(spans, lambda s: s["kind"])
+    return [(F.size(found) - F.size(F.array_remove(found, kind))).cast("bigint").alias(f"n_{kind}") for kind in kinds]
+
+
 def document_identifiers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data in every document: counts and digest of the well-formed identifiers, and all spans."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     spans = private_data.find_private_data(docs, private_data.learn_patterns(docs))
 
-    def listed(of: Column) -> Column:
-        return F.array_join(F.transform(of, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
     formed = F.filter("spans", lambda s: s["well_formed"])
-    kinds = F.transform(formed, lambda s: s["kind"])
-    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}")
-              for kind in private_data.KINDS]
-    return spans.select("doc_id", *counts, F.sha2(listed(formed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    return spans.select("doc_id", *_kind_counts(formed, private_data.KINDS),
+                        F.sha2(_listed(formed), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets in every document: counts and digest of those of a fixed form, and all spans."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    spans = docs.select("doc_id", secret_scan.find_secrets(F.col("text"), secret_scan.learn_secrets(docs)).alias("spans"))
+    formed = F.filter("spans", lambda s: s["kind"] != "random")
+    return spans.select("doc_id", *_kind_counts(formed, secret_scan.KINDS[:-1]),
+                        F.sha2(_listed(formed), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
+def filter_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each of five text filters removes at every step of every order of applying them, per language."""
+    failed = filter_audit.failed_filters(read_table(spark, base_dir, "documents"))
+    return filter_audit.audit_orders(failed, read_table(spark, base_dir, "labels"))
+
+
+def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's weight towards the benchmark texts, and the rank of the quarter that is drawn."""
+    return resampling.resample(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
 
 
 #: Every vector whose id this number divides asks for its nearest neighbours.
