@@ -1,4 +1,4 @@
-"""Ranks and running sums within groups, computed without gathering a group in one task.
+"""Ranks, running sums and following values within groups, without gathering a group in one task.
 
 A window partitioned by a group key sorts the whole group in a single task,
 which stalls when one group holds a large share of the rows.  Here the rows
@@ -50,3 +50,19 @@ def row_number_within(df: DataFrame, group: Sequence[str], order: Sequence[Colum
     """Add ``out``: the 1-based position of each row within its group by ``order``."""
     ranked = running_sum_before(df, group, order, F.lit(1).cast("bigint"), "_before", parts)
     return ranked.withColumn(out, (F.col("_before") + 1).cast("int")).drop("_before")
+
+
+def following_value(df: DataFrame, group: str, order: str, out: str, parts: int | None = None) -> DataFrame:
+    """Add ``out``: the value of ``order`` in the next row of the same group, null in its last row.
+
+    ``group`` and ``order`` together name a row, and neither is null.  Where a
+    group goes on in the next partition, that partition's first row follows.
+    """
+    checkpoint_root(df.sparkSession)
+    ranged = (df.repartitionByRange(parts or _parts(df), group, order)
+              .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
+    firsts = ranged.groupBy("_pid").agg(F.min(F.struct(F.col(group).alias("g"), F.col(order).alias("o"))).alias("_first"))
+    after = firsts.select("_pid", F.lead("_first").over(Window.orderBy("_pid")).alias("_after"))
+    near = ranged.withColumn("_near", F.lead(order).over(Window.partitionBy("_pid", group).orderBy(order)))
+    return near.join(F.broadcast(after), "_pid").withColumn(
+        out, F.coalesce("_near", F.when(F.col("_after.g") == F.col(group), F.col("_after.o")))).drop("_pid", "_near", "_after")

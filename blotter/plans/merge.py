@@ -3,10 +3,10 @@
 The stored table is the streaming job's layout (a compacted base plus a log
 of applied batches, deletes kept as tombstones), so a run writes only the rows
 it applies, not the whole table.  Every run looks at the whole export and the
-whole feed and applies the rows that no earlier run applied, however late they
-arrive and whatever their arrival time.  Applied rows are remembered by id and
-content hash once their version is committed; a run that stopped in between is
-repeated harmlessly, because applying a row twice leaves the same winner.
+whole feed, however late a row arrives, and applies those that win over what
+the table holds for their record.  All other rows would change nothing, so
+nothing has to be remembered about earlier runs, and a run that stopped is
+simply repeated.
 """
 
 from __future__ import annotations
@@ -19,39 +19,30 @@ from blotter.streaming.revisions import RevisionMerge
 from blotter.streaming.versioned import VersionedTable
 
 
-def _marked(candidates: DataFrame) -> DataFrame:
-    return candidates.withColumn("_hash", F.xxhash64("_c"))
-
-
 class MergedTable:
     def __init__(self, spark: SparkSession, root: str, compact_every: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.merge = RevisionMerge(spark, f"{self.root}/table", compact_every)
-        self.applied = VersionedTable(spark, f"{self.root}/applied")
         self.conflicts = VersionedTable(spark, f"{self.root}/conflicts")
 
-    def _remember(self, candidates: DataFrame, version: int) -> None:
-        self.applied.write(_marked(candidates).select("id", "_hash").distinct(), version)
-
     def run(self, base: DataFrame, revisions: DataFrame) -> int:
-        """Apply the rows of ``base`` (current export rows) and ``revisions`` that are new.
+        """Apply the rows of ``base`` (export rows) and ``revisions`` that change the table.
 
-        Returns the committed version now current.  Revisions that share id
-        and record time but differ in content are stored as ``conflicts``.
+        Returns the committed version now current.  Every run first reports
+        the revisions that share id and record time but differ in content, as
+        a new version of ``conflicts``.
         """
-        if not self.merge.counts.is_committed(0):
-            self.merge.initialise(base)
-            self._remember(versions.base_state(base), 0)
+        reported = self.conflicts.latest_version()
+        self.conflicts.write(versions.revision_conflicts(revisions), 0 if reported is None else reported + 1)
+        self.merge.initialise(base)
         latest = self.merge.counts.latest_version()
-        fresh = _marked(versions.base_state(base).unionByName(versions.revision_candidates(revisions)))
-        for version in self.applied.committed_versions():
-            fresh = fresh.join(self.applied.read(version), ["id", "_hash"], "left_anti")
+        offered = versions.merge_candidates(versions.base_state(base), versions.revision_candidates(revisions))
+        held = self.merge.state(latest).select("id", F.col("_c").alias("_held"))
+        fresh = offered.join(held, "id", "left").where(F.col("_held").isNull() | (F.col("_c") > F.col("_held"))).drop("_held")
         if fresh.isEmpty():
             return latest
-        self.merge.apply(fresh.drop("_hash").distinct(), latest + 1)
-        self._remember(self.merge.log.read(latest + 1), latest + 1)
-        self.conflicts.write(versions.revision_conflicts(revisions), latest + 1)
+        self.merge.apply(fresh, latest + 1)
         return latest + 1
 
     def current(self) -> DataFrame:

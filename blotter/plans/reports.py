@@ -24,7 +24,7 @@ from blotter.operators import (
 from blotter.plans import cleaning_job, exploratory, incremental, ingest, merge, nightly
 from blotter.sources import export_csv
 from blotter.sources.tables import export_lines, holdout_scores, incident_reports, incident_revisions
-from blotter.workspace import new_work_dir
+from blotter.workspace import new_work_dir, stored
 
 
 def cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -248,6 +248,17 @@ def upsert_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.current()
 
 
+def incident_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored table of every version of each record with the period in which it held."""
+    return stored(versions.incident_history(incident_reports(spark, base_dir), incident_revisions(spark, base_dir)),
+                  "incident-history")
+
+
+def month_end_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records and arrests per category as they stood at each month's end."""
+    return versions.month_end_totals(incident_history(spark, base_dir))
+
+
 def model_input(spark: SparkSession, base_dir: str) -> DataFrame:
     return features.model_input(incident_reports(spark, base_dir))
 

@@ -92,7 +92,7 @@ class RevisionMerge:
         state = self.base.write(one_per_id, 0)
         self.counts.write(_type_counts(versions.live_rows(state)), 0)
 
-    def _state(self, upto: int, ids: DataFrame | None = None) -> DataFrame:
+    def state(self, upto: int, ids: DataFrame | None = None) -> DataFrame:
         """Merged state after batch ``upto`` (optionally only for ``ids``)."""
         base_version = max(v for v in self.base.committed_versions() if v <= upto)
         state = self.base.read(base_version)
@@ -114,7 +114,7 @@ class RevisionMerge:
         previous = max(v for v in self.counts.committed_versions() if v < version)
         candidates = self.log.write(candidates, version)
         touched = candidates.select("id").distinct()
-        before = self._state(previous, touched)
+        before = self.state(previous, touched)
         after = versions.merge_candidates(before, candidates)
         delta = (_live_types(before).select("primary_type", F.lit(-1).alias("d"))
                  .unionByName(_live_types(after).select("primary_type", F.lit(1).alias("d")))
@@ -127,10 +127,10 @@ class RevisionMerge:
             .cast("bigint").alias("n_records"))
         self.counts.write(new_counts.where(F.col("n_records") > 0), version)
         if version % self.compact_every == 0:
-            self.base.write(self._state(version), version)
+            self.base.write(self.state(version), version)
 
     def current_table(self) -> DataFrame:
-        return versions.live_rows(self._state(self.counts.latest_version()))
+        return versions.live_rows(self.state(self.counts.latest_version()))
 
     def current_counts(self) -> DataFrame:
         return self.counts.read()
