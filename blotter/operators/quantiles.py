@@ -127,3 +127,12 @@ BAND_YEARLY_COUNTS_SQL = f"""
 SELECT y.year, y.primary_type, l.band, y.n
 FROM ({YEARLY_COUNTS_SQL}) y JOIN ({LABEL_QUARTILES_SQL}) l USING (primary_type)
 """
+
+PLACE_ARREST_RATES_SQL = f"""
+WITH clean AS ({CLEAN_INCIDENTS_SQL}), t AS ({EXACT_QUANTILE_SQL}),
+r AS (SELECT location_description, count(*) AS n, count_if(arrest) / count(*) AS arrest_rate FROM clean GROUP BY 1),
+f AS (SELECT r.*, r.n >= t.p75 AS is_frequent FROM r, t WHERE t.subset = 'all')
+SELECT *, CASE WHEN is_frequent THEN CAST(row_number() OVER (PARTITION BY is_frequent ORDER BY arrest_rate DESC, location_description)
+                                          AS INTEGER) END AS position
+FROM f
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.operators import ranking
 from blotter.operators.cleaning import CLEAN_INCIDENTS_SQL
 
 
@@ -53,9 +54,26 @@ def rate_by_key(clean: DataFrame, key: str = "district", flag: str = "arrest",
 
 
 def frequency(clean: DataFrame, key: str = "location_description") -> DataFrame:
-    """Rows per ``key``, most frequent first, ties by key."""
+    """Rows per ``key``, most frequent first, ties by key.
+
+    Keys may be as many as places, so they are ranked over many partitions.
+    """
     agg = clean.groupBy(_q(key)).agg(F.count(F.lit(1)).alias("n"))
-    return with_position(agg, F.col("n").desc(), _q(key).asc())
+    return ranking.row_number_within(agg, [], [F.col("n").desc(), _q(key).asc()], "position")
+
+
+def place_arrest_rates(clean: DataFrame, thresholds: DataFrame, key: str = "location_description",
+                       flag: str = "arrest") -> DataFrame:
+    """Per ``key``: row count and share of rows with ``flag`` true, highest share first among frequent keys.
+
+    A key is frequent from the 75th percentile of all keys' counts on, the
+    ``all`` row of ``thresholds``.  Other keys keep their row without a position.
+    """
+    rates = rate_by_volume(clean, key, flag).drop("position")
+    least = F.broadcast(thresholds.where("subset = 'all'").select("p75"))
+    judged = rates.crossJoin(least).withColumn("is_frequent", F.col("n") >= F.col("p75")).drop("p75")
+    ranked = ranking.row_number_within(judged.where("is_frequent"), [], [F.col(f"{flag}_rate").desc(), _q(key)], "position")
+    return ranked.unionByName(judged.where("NOT is_frequent").withColumn("position", F.lit(None).cast("int")))
 
 
 def filter_flag(df: DataFrame, flag: str = "domestic") -> DataFrame:

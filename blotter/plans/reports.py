@@ -15,6 +15,9 @@ from blotter.operators import (
     density,
     evaluation,
     features,
+    forecasts,
+    hot_spots,
+    near_repeats,
     profiling,
     quantiles,
     summaries,
@@ -155,6 +158,31 @@ def place_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return quantiles.subset_counts(cleaned(spark, base_dir))
 
 
+def place_arrest_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Arrest share per kind of place, ranked where there are enough incidents."""
+    return summaries.place_arrest_rates(cleaned(spark, base_dir), exact_quantile(spark, base_dir))
+
+
+def weekly_surges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly counts per district and category against their usual level."""
+    return forecasts.weekly_surges(cleaned(spark, base_dir))
+
+
+def monthly_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly forecast per category with its test on the last known year."""
+    return forecasts.monthly_forecast(cleaned(spark, base_dir))
+
+
+def hot_spot_regions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Connected dense areas of the incident and the domestic heat map."""
+    return hot_spots.hot_spot_regions(stored(hot_spots.cell_counts(cleaned(spark, base_dir)), "cell-counts"))
+
+
+def near_repeat_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often an incident follows another of its category nearby within two weeks."""
+    return near_repeats.near_repeat_rates(near_repeats.located_incidents(incident_reports(spark, base_dir)))
+
+
 def exact_quantile(spark: SparkSession, base_dir: str) -> DataFrame:
     return quantiles.exact_quantile(place_counts(spark, base_dir))
 
