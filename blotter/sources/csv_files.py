@@ -11,7 +11,9 @@ own name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -23,17 +25,32 @@ _TEXT_OPTIONS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": F
                  "escape": '"', "multiLine": True, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+# A text that reads like the null mark, or like one already escaped, is written
+# with one more backslash before it.
+_LIKE_NULL = r"^\\+N\z"
+_ESCAPED = r"^\\{2,}N\z"
+
+
+def _change_texts(df: DataFrame, pattern: str, change: Callable[[Column], Column]) -> DataFrame:
+    """Apply ``change`` to the values of all text columns that match ``pattern``."""
+    def value(field: StructField) -> Column:
+        text = F.col(f"`{field.name}`")
+        return F.when(text.rlike(pattern), change(text)).otherwise(text).alias(field.name) if field.dataType == StringType() else text
+
+    return df.select(*[value(field) for field in df.schema.fields])
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """A header CSV file or folder of part files; types inferred only when no schema is given."""
     reader = spark.read.option("header", True).options(**_TEXT_OPTIONS)
-    if schema is None:
-        return reader.option("inferSchema", True).csv(path)
-    return reader.schema(schema).csv(path)
+    rows = (reader.option("inferSchema", True) if schema is None else reader.schema(schema)).csv(path)
+    return _change_texts(rows, _ESCAPED, lambda text: F.substring(text, 2, 1 << 30))
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Header CSV part files at ``path``, replacing earlier output there."""
-    df.write.mode("overwrite").option("header", True).options(**_TEXT_OPTIONS).csv(path)
+    escaped = _change_texts(df, _LIKE_NULL, lambda text: F.concat(F.lit("\\"), text))
+    escaped.write.mode("overwrite").option("header", True).options(**_TEXT_OPTIONS).csv(path)
 
 
 def file_header_layouts(spark: SparkSession, folder: str) -> dict[str, list[str]]:

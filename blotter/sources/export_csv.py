@@ -141,13 +141,15 @@ def _typed(text: Column, dtype: str) -> Column:
     return text.try_cast(dtype)
 
 
-def field_texts(lines: DataFrame) -> DataFrame:
+def field_texts(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Data lines of CSV files with their header columns and unquoted field texts.
 
+    ``headers`` are those of ``file_headers``, by default taken from ``lines``.
+
     Each line is split once and its fields unquoted once (``_texts``); a
     column then picks the field at its header's position in the file.
     """
-    data = _data_lines(lines, file_headers(lines))
+    data = _data_lines(lines, file_headers(lines) if headers is None else headers)
     return data.select("file_name", "line_no", "line", "header_columns",
                        F.transform(split_fields(F.col("text")), unquote).alias("_texts"))
 
@@ -168,7 +170,7 @@ def union_csv_directory(lines: DataFrame) -> DataFrame:
 
 def _reason() -> Column:
     count_ok = F.size("_texts") == F.size("header_columns")
-    id_ok = F.coalesce(_text("ID").rlike(r"^[0-9]+$"), F.lit(False))
+    id_ok = F.coalesce(_text("ID").rlike(r"^[0-9]+\z"), F.lit(False))
     date_ok = F.col("occurred_at").isNotNull()
     flags = [F.lower(_text(h)).isin("true", "false") for h in ("Arrest", "Domestic")]
     flag_ok = F.coalesce(flags[0] & flags[1], F.lit(False))

@@ -13,6 +13,8 @@ point without losing or repeating a message:
   from the ids it changed only;
 * hourly counts: two stateful aggregations keep exact distinct counts of
   revisions and of records per hour of record-change time;
+* scoring: each newly reported incident gets its chance of being domestic from
+  a stored model, once, through the exactly-once file sink;
 * watermarked counts: event-time windows close once the watermark passes,
   and messages later than the allowed delay are dropped.
 """
@@ -26,6 +28,7 @@ from pyspark.sql.types import StructType
 
 from blotter.functions.instants import hour_start, instant_wall_clock, wall_clock_instant
 from blotter.operators import versions
+from blotter.plans import evidence
 from blotter.streaming.versioned import VersionedTable
 
 HOUR = "1 hour"
@@ -57,6 +60,20 @@ def landed_revisions(spark: SparkSession, landed_dir: str) -> DataFrame:
     return spark.read.parquet(landed_dir)
 
 
+def score_new_incidents(stream: DataFrame, model: DataFrame, scored_dir: str, checkpoint_dir: str) -> None:
+    """Append the chance of being domestic of every newly reported incident to ``scored_dir``; runs until the feed is drained.
+
+    ``model`` is a stored evidence table.  Every distinct ``INSERT`` message is
+    scored once, however late it arrives and whatever its fields hold.
+    """
+    new = stream.where(F.col("op") == "INSERT").dropDuplicates(["revision_id"])
+    scored = evidence.add_probability(new, model, ["revision_id", "id"]).withColumn(
+        "predicted", (F.col("probability") > 0.5).cast("int"))
+    query = (scored.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
+             .outputMode("append").trigger(availableNow=True).start(scored_dir))
+    _run(query)
+
+
 def _type_counts(live: DataFrame) -> DataFrame:
     return live.groupBy("primary_type").agg(F.count(F.lit(1)).alias("n_records"))
 

@@ -1,9 +1,11 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators import versions
+from blotter.plans import evidence
 from blotter.streaming import revisions as rs
 
 from .test_versions import REV_SCHEMA
@@ -115,3 +117,36 @@ def test_replayed_and_half_written_batches(spark, scratch):
     assert sorted(merge.current_table().collect()) == sorted(expected.collect())
     counts = {r.primary_type: r.n_records for r in merge.current_counts().collect()}
     assert counts == {r.primary_type: r.n for r in expected.groupBy("primary_type").agg(F.count("*").alias("n")).collect()}
+
+
+def _reports(spark, rows):
+    """Made-up incident reports for the tests: (primary_type, date_text, location_description, district, domestic)."""
+    return spark.createDataFrame(rows, "primary_type string, date_text string, location_description string, district int, domestic boolean")
+
+
+def test_every_new_incident_is_scored_once_over_a_restart(spark, scratch):
+    learned = [("BATTERY", "01/01/2020 09:00:00 PM", "HOME", 1, i % 10 < 8) for i in range(200)]
+    learned += [("THEFT", "01/01/2020 01:00:00 PM", "STREET", 1, i % 10 < 1) for i in range(200)] + [("THEFT", None, None, None, None)]
+    evidence.store_model(_reports(spark, learned), f"{scratch}/model")
+
+    def insert(number, op="INSERT", date="01/01/2020 09:00:00 PM", kind="BATTERY", place="HOME", domestic=None, arrived=1):
+        return number, 100 + number, op, h(arrived), h(0), None, date, kind, place, None, domestic, None, 1, None, None, None, None
+
+    rows = [insert(1, domestic=True), insert(2, domestic=False), insert(1, domestic=True), insert(3, "UPDATE"), insert(4, date="13/13/2020", kind="UNSEEN"),
+            insert(1, domestic=True), insert(5, date=None, kind=None, place=None), insert(6, kind="THEFT", place="STREET", date="01/01/2020 01:00:00 PM")]
+    feed, schema = _feed(spark, scratch)
+    for start, stop in ((0, 4), (4, len(rows))):
+        _stage(spark, feed, rows, start, stop)
+        rs.score_new_incidents(rs.revision_stream(spark, _glob(feed), schema), evidence.load_model(spark, f"{scratch}/model"),
+                               f"{scratch}/scored", f"{scratch}/ck-scored")
+    got = {r.revision_id: r for r in spark.read.parquet(f"{scratch}/scored").collect()}
+    assert sorted(got) == [1, 2, 4, 5, 6] and spark.read.parquet(f"{scratch}/scored").count() == 5
+    assert got[1].probability == got[2].probability == pytest.approx(0.8, abs=0.05) and got[1].predicted == 1 and got[1].id == 101
+    assert got[6].probability == pytest.approx(0.1, abs=0.05) and all(0 < r.probability < 1 for r in got.values())
+
+
+def test_a_model_of_one_class_or_none(spark):
+    rows = _reports(spark, [("A", None, None, None, True)] * 3)
+    assert evidence.add_probability(rows, evidence.fit_evidence(rows), ["domestic"]).first().probability > 0.5
+    with pytest.raises(ValueError):
+        evidence.fit_evidence(rows.limit(0))
