@@ -70,6 +70,33 @@ def roc_auc_binned(scores: DataFrame, cuts: int = presets.AUC_CUTS, run: str = "
     return joined.select(run, "n_pos", "n_neg", _auc().alias("auc_approx"))
 
 
+def best_cutoffs(scores: DataFrame, run: str = "run_id", label: str = "label", score: str = "score", default: float = 0.5) -> DataFrame:
+    """Per run: the score from which flagging gives the greatest F1, with its precision and recall.
+
+    ``f1_default`` is the F1 when scores above ``default`` are flagged.  Ties go
+    to the greatest cut-off.  Null and NaN scores are left out; a run without
+    a positive row has nulls only.
+    """
+    value = F.col(score).cast("double")
+    scored = scores.where(value.isNotNull() & ~F.isnan(value)).groupBy(run, value.alias("_k")).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col(label) == 1).alias("_p"))
+    totals = scored.groupBy(run).agg(F.sum("_p").alias("_pos"), F.sum(F.when(F.col("_k") > default, F.col("_n"))).alias("_dn"),
+                                     F.sum(F.when(F.col("_k") > default, F.col("_p"))).alias("_dp"))
+    above = scored
+    for count, out in (("_n", "_above_n"), ("_p", "_above_p")):
+        above = ranking.running_sum_before(above, [run], [F.col("_k").desc()], F.col(count), out)
+    joined = above.join(totals.where("_pos > 0"), run).select(
+        run, "_k", "_pos", (F.col("_above_n") + F.col("_n")).alias("_flagged"), (F.col("_above_p") + F.col("_p")).alias("_hits"))
+    # F1 is 2 hits / (flagged + positives); as a decimal it tells any two fractions of counts apart.
+    half_f1 = F.col("_hits").cast("decimal(18,0)") / (F.col("_flagged") + F.col("_pos")).cast("decimal(18,0)")
+    best = joined.groupBy(run).agg(F.max(F.struct(half_f1.alias("f"), "_k", "_flagged", "_hits")).alias("b"))
+    flagged, hits, pos = F.col("b._flagged"), F.col("b._hits"), F.col("_pos")
+    rates = best.join(totals, run).select(
+        run, F.col("b._k").alias("cutoff"), flagged.alias("n_flagged"), (hits / flagged).alias("precision"), (hits / pos).alias("recall"),
+        (2 * hits / (flagged + pos)).alias("f1"), (2 * F.coalesce("_dp", F.lit(0)) / (F.coalesce("_dn", F.lit(0)) + pos)).alias("f1_default"))
+    return scores.select(run).distinct().join(rates, run, "left")
+
+
 def mean_auc(aucs: DataFrame, column: str = "auc") -> DataFrame:
     """Unweighted mean of the non-null AUCs, with the run counts behind it."""
     return aucs.agg(F.count(F.lit(1)).alias("n_runs"), F.count(column).alias("n_used"),
@@ -91,6 +118,18 @@ SELECT c.run_id, c.n_rows, c.n_scored, c.n_pos, c.n_neg,
 FROM c LEFT JOIN w USING (run_id)
 """
 
+BEST_CUTOFFS_SQL = """
+WITH s AS (SELECT run_id, score, label FROM holdout_scores WHERE score IS NOT NULL AND NOT isnan(score)),
+p AS (SELECT run_id, count_if(label = 1) AS pos, count_if(label = 1 AND score > 0.5) AS dp, count_if(score > 0.5) AS dn
+      FROM s GROUP BY 1 HAVING count_if(label = 1) > 0),
+c AS (SELECT c.run_id, c.score AS cutoff, count(*) AS flagged, count_if(s.label = 1) AS hits
+      FROM (SELECT DISTINCT run_id, score FROM s) c JOIN s ON s.run_id = c.run_id AND s.score >= c.score GROUP BY 1, 2),
+b AS (SELECT * FROM c JOIN p USING (run_id) QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY hits / (flagged + pos) DESC, cutoff DESC) = 1)
+SELECT r.run_id, cutoff, flagged AS n_flagged, hits / flagged AS precision, hits / pos AS recall, 2 * hits / (flagged + pos) AS f1,
+       2 * dp / (dn + pos) AS f1_default
+FROM (SELECT DISTINCT run_id FROM holdout_scores) r LEFT JOIN b USING (run_id)
+"""
+
 MEAN_AUC_SQL = f"""
 SELECT count(*) AS n_runs, count(auc) AS n_used, avg(auc) AS mean_auc FROM ({ROC_AUC_SQL})
 """

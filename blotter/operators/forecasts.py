@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from blotter.functions.timeparse import LENIENT_SQL, parse_export_date_lenient
 from blotter.operators.cleaning import CLEAN_INCIDENTS_SQL
+from blotter.operators.hot_spots import grid_cell, on_globe
+from blotter.operators.near_repeats import shared_points
 
 SURGE_WEEKS = 52
+HOT_CELLS = 100
+HALF_LIFE_MONTHS = 36.0
 #: Years from which the seasons are learned, and how many rows of all categories together a category's own seasons outweigh.
 SEASON_YEARS = 5
 SEASON_PRIOR = 200.0
@@ -78,6 +82,36 @@ def monthly_forecast(clean: DataFrame, key: str = "primary_type") -> DataFrame:
                         (F.col("_recent") * share).alias("forecast"))
 
 
+def next_month_hot_cells(clean: DataFrame, top: int = HOT_CELLS, half_life: float = HALF_LIFE_MONTHS) -> DataFrame:
+    """The ``top`` grid cells expected to have the most rows, for each of the last twelve known months and the next one.
+
+    ``expected`` is the weighted mean of a cell's monthly rows before that
+    month, whose weight halves every ``half_life`` months.  Positions given
+    with more than one district stand in for unknown places and are left out.
+    """
+    date = parse_export_date_lenient(F.col("date_text"))
+    dated = on_globe(clean).where(date.isNotNull())
+    spot = ["latitude", "longitude"]
+    placed = dated.join(shared_points(dated, *spot), spot, "left_anti")
+    monthly = placed.select(grid_cell().alias("cell"), (F.year(date) * 12 + F.month(date) - 1).alias("month")).groupBy("cell", "month").agg(
+        F.count(F.lit(1)).alias("n"))
+    bounds = dated.agg(F.max(F.year(date) * 12 + F.month(date) - 1).alias("last"), F.min(F.year(date) * 12 + F.month(date) - 1).alias("begin"))
+    known = monthly.crossJoin(F.broadcast(bounds))
+    # Each month's rows speak for all later months asked about, and are the outcome of their own.
+    asked = known.withColumn("ask", F.explode(F.sequence(F.greatest("month", F.col("last") - 11), F.col("last") + 1)))
+    age = F.col("ask") - F.col("month")
+    fade = 0.5 ** (1 / half_life)
+    # The weights of all months since the table begins add up to this.
+    weights = fade * (1 - F.pow(F.lit(fade), F.col("ask") - F.col("begin"))) / (1 - fade)
+    cells = asked.groupBy("cell", "ask", "last", "begin").agg(
+        F.sum(F.when(age > 0, F.col("n") * F.pow(F.lit(fade), age))).alias("weighed"), F.sum(F.when(age == 0, F.col("n"))).alias("now"))
+    expected = cells.where("weighed IS NOT NULL").withColumn("expected", F.col("weighed") / weights)
+    order = Window.partitionBy("ask").orderBy(F.desc("expected"), "cell")
+    return expected.withColumn("position", F.row_number().over(order)).where(F.col("position") <= top).select(
+        _month_start(F.col("ask")).alias("month_start"), "position", "cell.cell_lat", "cell.cell_lon", "expected",
+        F.when(F.col("ask") <= F.col("last"), F.coalesce("now", F.lit(0))).alias("actual"))
+
+
 WEEKLY_SURGES_SQL = f"""
 WITH clean AS ({CLEAN_INCIDENTS_SQL}),
 w AS (SELECT CAST(district AS INTEGER) AS district, primary_type,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators import quantiles
@@ -13,11 +13,19 @@ CELL_DEGREES = 0.005
 FORWARD = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 
+def on_globe(rows: DataFrame) -> DataFrame:
+    """Rows whose position can lie on the globe."""
+    return rows.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+
+
+def grid_cell(cell: float = CELL_DEGREES) -> Column:
+    """Struct of the numbers ``cell_lat`` and ``cell_lon`` of a row's grid cell."""
+    return F.struct(F.floor(F.col("latitude") / cell).alias("cell_lat"), F.floor(F.col("longitude") / cell).alias("cell_lon"))
+
+
 def cell_counts(clean: DataFrame, cell: float = CELL_DEGREES, flag: str = "domestic") -> DataFrame:
     """Rows per ``subset`` ('all' and ``flag``) and grid ``cell``; positions off the globe are left out."""
-    on_globe = clean.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
-    place = F.struct(F.floor(F.col("latitude") / cell).alias("cell_lat"), F.floor(F.col("longitude") / cell).alias("cell_lon"))
-    return quantiles.subset_counts(on_globe.select(place.alias("cell"), flag), "cell", flag)
+    return quantiles.subset_counts(on_globe(clean).select(grid_cell(cell).alias("cell"), flag), "cell", flag)
 
 
 def hot_spot_regions(counts: DataFrame) -> DataFrame:

@@ -52,17 +52,18 @@ def row_number_within(df: DataFrame, group: Sequence[str], order: Sequence[Colum
     return ranked.withColumn(out, (F.col("_before") + 1).cast("int")).drop("_before")
 
 
-def following_value(df: DataFrame, group: str, order: str, out: str, parts: int | None = None) -> DataFrame:
-    """Add ``out``: the value of ``order`` in the next row of the same group, null in its last row.
+def following_value(df: DataFrame, group: str, order: str, out: str, value: Column | None = None,
+                    parts: int | None = None) -> DataFrame:
+    """Add ``out``: the ``value`` (by default ``order`` itself) of the next row of the same group, null in its last row.
 
     ``group`` and ``order`` together name a row, and neither is null.  Where a
     group goes on in the next partition, that partition's first row follows.
     """
     checkpoint_root(df.sparkSession)
-    ranged = (df.repartitionByRange(parts or _parts(df), group, order)
+    ranged = (df.withColumn("_v", F.col(order) if value is None else value).repartitionByRange(parts or _parts(df), group, order)
               .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
-    firsts = ranged.groupBy("_pid").agg(F.min(F.struct(F.col(group).alias("g"), F.col(order).alias("o"))).alias("_first"))
+    firsts = ranged.groupBy("_pid").agg(F.min(F.struct(F.col(group).alias("g"), F.col(order).alias("o"), "_v")).alias("_first"))
     after = firsts.select("_pid", F.lead("_first").over(Window.orderBy("_pid")).alias("_after"))
-    near = ranged.withColumn("_near", F.lead(order).over(Window.partitionBy("_pid", group).orderBy(order)))
+    near = ranged.withColumn("_near", F.lead("_v").over(Window.partitionBy("_pid", group).orderBy(order)))
     return near.join(F.broadcast(after), "_pid").withColumn(
-        out, F.coalesce("_near", F.when(F.col("_after.g") == F.col(group), F.col("_after.o")))).drop("_pid", "_near", "_after")
+        out, F.coalesce("_near", F.when(F.col("_after.g") == F.col(group), F.col("_after._v")))).drop("_pid", "_v", "_near", "_after")

@@ -13,10 +13,11 @@ import math
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.timeparse import parse_export_time
+from blotter.operators import evaluation
 from blotter.operators.cleaning import recode_column
 from blotter.workspace import stored
 
@@ -84,3 +85,24 @@ def store_model(rows: DataFrame, path: str, label: str = "domestic") -> None:
 
 def load_model(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def year_backtest(rows: DataFrame, year: str = "year", label: str = "domestic") -> DataFrame:
+    """Per ``year`` but the first: how well a model of all earlier years tells which rows carry the label.
+
+    ``n_expected`` adds up the chances of the year's rows; ``auc`` is null if
+    they are of one class.  There is one fit per year.
+    """
+    known = rows.where(F.col(label).isNotNull())
+    years = sorted(row[0] for row in known.select(year).distinct().collect())
+    scored = rows.sparkSession.createDataFrame([], f"{year} int, label int, score double")
+    for tested in years[1:]:
+        model = stored(fit_evidence(known.where(F.col(year) < tested), label), "backtest-model")
+        chances = add_probability(known.where(F.col(year) == tested), model, [year, label])
+        scored = scored.unionByName(chances.select(year, F.col(label).cast("int").alias("label"), F.col("probability").alias("score")))
+    scored = stored(scored, "backtest-scores")
+    before = known.groupBy(year).agg(F.count(F.lit(1)).alias("n")).select(
+        year, F.sum("n").over(Window.orderBy(year).rowsBetween(Window.unboundedPreceding, -1)).alias("n_train"))
+    counts = scored.groupBy(year).agg(F.count(F.lit(1)).alias("n_test"), F.sum("label").alias("n_domestic"), F.sum("score").alias("n_expected"))
+    return counts.join(before, year).join(evaluation.roc_auc(scored, run=year).select(year, "auc"), year).select(
+        year, "n_train", "n_test", "n_domestic", "n_expected", "auc")

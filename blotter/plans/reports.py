@@ -18,13 +18,15 @@ from blotter.operators import (
     forecasts,
     hot_spots,
     near_repeats,
+    positions,
     profiling,
     quantiles,
+    record_changes,
     summaries,
     temporal,
     versions,
 )
-from blotter.plans import cleaning_job, exploratory, incremental, ingest, merge, nightly
+from blotter.plans import cleaning_job, evidence, exploratory, incremental, ingest, merge, nightly
 from blotter.sources import export_csv
 from blotter.sources.tables import export_lines, holdout_scores, incident_reports, incident_revisions
 from blotter.workspace import new_work_dir, stored
@@ -287,6 +289,43 @@ def month_end_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return versions.month_end_totals(incident_history(spark, base_dir))
 
 
+def category_reclassifications(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often and how soon incidents were moved from one category to another."""
+    return record_changes.category_moves(incident_history(spark, base_dir))
+
+
+def arrest_delays(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of incidents per category that led to an arrest within a week, a month, a quarter and a year."""
+    texts = incident_reports(spark, base_dir).select("id", "date_text").unionByName(incident_revisions(spark, base_dir).select("id", "date_text"))
+    return record_changes.arrest_delays(incident_history(spark, base_dir), texts)
+
+
+def geocode_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored export with missing and stand-in map positions completed from the same block."""
+    return stored(positions.repair_positions(incident_reports(spark, base_dir)), "repaired-positions")
+
+
+def safe_domestic_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored squares of the domestic heat map that each stand for at least ten incidents."""
+    clean = cleaning.clean_incidents(incident_reports(spark, base_dir), keep_id=True)
+    return stored(positions.safe_areas(summaries.filter_flag(clean)), "safe-map")
+
+
+def next_month_hot_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The hundred small areas expected to have the most incidents next month, with a test on the last year."""
+    return forecasts.next_month_hot_cells(cleaned(spark, base_dir))
+
+
+def score_cutoffs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per model run, the score from which incidents are best flagged as domestic."""
+    return evaluation.best_cutoffs(holdout_scores(spark, base_dir))
+
+
+def model_year_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well models of past years recognise domestic incidents of the following year."""
+    return evidence.year_backtest(incident_reports(spark, base_dir))
+
+
 def model_input(spark: SparkSession, base_dir: str) -> DataFrame:
     return features.model_input(incident_reports(spark, base_dir))
 
