@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from blotter import presets
 from blotter.operators import evaluation, features
 from blotter.sources.tables import INCIDENT_REPORTS, incident_reports, table_path
-from blotter.workspace import checkpoint_root, data_mark, new_work_dir
+from blotter.workspace import data_mark, new_work_dir
 
 SHARD_COLUMNS = "shard string, n_rows bigint, n_train bigint, n_test bigint, n_scored bigint, auc double"
 
@@ -43,17 +43,15 @@ def forest_pipeline(num_trees: int = presets.FOREST_NUM_TREES, max_depth: int =
     ])
 
 
-def fit_forest(train: DataFrame, **settings) -> PipelineModel:
-    """Fit the pipeline on ``train``, spread over every core of the cluster.
+def fit_forest(train: DataFrame, partitions: int = presets.FOREST_PARTITIONS, **settings) -> PipelineModel:
+    """Fit the pipeline on ``train``, dealt by id over so many ``partitions``.
 
-    Tree growing makes one pass over the data per tree level and runs one
-    task per partition, so the rows are first spread over at least as many
-    partitions as the cluster has cores.
+    Every tree samples the rows by partition and place, so these are fixed:
+    the same rows give the same forest on any cluster.  Growing trees runs one
+    task per partition and pass.
     """
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    if train.rdd.getNumPartitions() < cores:
-        train = train.repartition(cores)
-    return forest_pipeline(**settings).fit(train)
+    dealt = train.repartition(partitions, "id").sortWithinPartitions(*train.columns)
+    return forest_pipeline(**settings).fit(dealt)
 
 
 def fit_summary(spark: SparkSession, model: PipelineModel, n_train: int) -> DataFrame:
@@ -120,7 +118,7 @@ class ForestJob:
         return counts.crossJoin(auc).select("n_train", "n_test", "n_scored", "auc")
 
 
-def _evaluate_shard(spark: SparkSession, rows: DataFrame, shard: str, settings: dict) -> tuple:
+def _evaluate_shard(rows: DataFrame, shard: str, settings: dict) -> tuple:
     mine = rows.where(F.col("shard") == shard).cache()
     try:
         stats = mine.agg(F.count(F.lit(1)).alias("n"), F.count_if("is_train").alias("tr"),
@@ -140,24 +138,47 @@ def _evaluate_shard(spark: SparkSession, rows: DataFrame, shard: str, settings:
         mine.unpersist()
 
 
-def shard_evaluation(spark: SparkSession, base_dir: str, cap: int = presets.SHARD_ROW_CAP,
-                     parallel_shards: int = 4, **settings) -> DataFrame:
-    """Per export file: cap, split, fit, score and AUC, one row per shard."""
-    raw = incident_reports(spark, base_dir)
-    rows = features.model_input(raw)
-    shards = features.shard_scan(raw)
-    checkpoint_root(spark)
-    # at most ``cap`` rows per file: computed once, then every shard's fit reads it
-    capped = features.cap_rows(rows, shards, cap).checkpoint(eager=True)
-    names = [r.shard for r in shards.select("shard").orderBy("shard").collect()]
-    with ThreadPoolExecutor(max_workers=max(1, parallel_shards)) as pool:
-        results = list(pool.map(lambda s: _evaluate_shard(spark, capped, s, settings), names))
-    return spark.createDataFrame(results, SHARD_COLUMNS)
+class ShardJob:
+    """Evaluates one forest per export file and stores the results with their mean.
 
+    Jobs of one application over the same, unchanged table share one run."""
 
-def shard_auc_summary(results: DataFrame) -> DataFrame:
-    """Unweighted mean AUC over shards and how many shards it used."""
-    return evaluation.mean_auc(results)
+    _runs: dict[str, str] = {}
+
+    def __init__(self, spark: SparkSession, base_dir: str, cap: int = presets.SHARD_ROW_CAP, parallel_shards: int = 4,
+                 partitions: int = presets.SHARD_PARTITIONS, **settings):
+        self.spark = spark
+        self.base_dir = base_dir
+        self.cap = cap
+        self.parallel_shards = parallel_shards
+        self.settings = {"partitions": partitions, **settings}
+
+    def _run(self, out: str) -> None:
+        raw = incident_reports(self.spark, self.base_dir)
+        shards = features.shard_scan(raw)
+        # Stored by file, so that each fit reads the rows of its own file only.
+        features.cap_rows(features.model_input(raw), shards, self.cap).write.partitionBy("shard").parquet(f"{out}/rows")
+        rows = self.spark.read.schema(features.model_input(raw).schema).parquet(f"{out}/rows")
+        names = [r.shard for r in shards.select("shard").orderBy("shard").collect()]
+        with ThreadPoolExecutor(max_workers=max(1, self.parallel_shards)) as pool:
+            results = list(pool.map(lambda shard: _evaluate_shard(rows, shard, self.settings), names))
+        self.spark.createDataFrame(results, SHARD_COLUMNS).coalesce(1).write.parquet(f"{out}/shards")
+        evaluation.mean_auc(self.spark.read.parquet(f"{out}/shards")).write.parquet(f"{out}/mean")
+
+    def results(self, table: str) -> DataFrame:
+        """The stored ``shards`` (one row per file) or their ``mean`` with the number of files behind it."""
+        data = data_mark(self.spark, table_path(self.base_dir, INCIDENT_REPORTS))
+        key = f"{self.spark.sparkContext.applicationId}|{self.base_dir}|{data}|{self.cap}|{sorted(self.settings.items())}"
+        if key not in self._runs:
+            out = new_work_dir(self.spark, "shard-evaluation")
+            self._run(out)
+            self._runs[key] = out
+        return self.spark.read.parquet(f"{self._runs[key]}/{table}")
+
+
+def shard_evaluation(spark: SparkSession, base_dir: str, **settings) -> DataFrame:
+    """Per export file: cap, split, fit, score and AUC, one row per shard; the mean is stored by the same run."""
+    return ShardJob(spark, base_dir, **settings).results("shards")
 
 
 def forest_fit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -177,4 +198,4 @@ def whole_table_forest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def shard_mean_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unweighted mean AUC of the per-file models and the number of files behind it."""
-    return shard_auc_summary(shard_evaluation(spark, base_dir))
+    return ShardJob(spark, base_dir).results("mean")
