@@ -11,14 +11,15 @@ counting however long a text is, and every chunk of a text is used.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.texts import per_value
+from blotter.workspace import stored
 
 #: Dictionary bytes per language, labelled texts sampled for it, and characters taken of each.
 DICTIONARY_BYTES = 65_536
@@ -29,7 +30,9 @@ LEVEL = 5
 #: A smaller lead over the second language than this share of its size is too narrow.
 MIN_MARGIN = 0.01
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
+#: Parts in which the texts of a language are ranked before the language as a whole.
+RANKED_PARTS = 64
 
 
 def language_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lang",
@@ -41,14 +44,20 @@ def language_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "
     once, however many copies there are.  Rows without a language or without
     text teach nothing.
     """
-    order = Window.partitionBy("lang").orderBy("hash", "sample")
-    sample = (labelled.where(F.col(lang).isNotNull() & (F.length(text) > 0))
-              .select(F.col(lang).alias("lang"), F.xxhash64(text).alias("hash"),
-                      F.lower(F.substring(text, 1, SAMPLE_CHARS)).alias("sample"))
-              .groupBy("lang", "sample").agg(F.min("hash").alias("hash"))
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_texts))
+    opening = F.lower(F.substring(text, 1, SAMPLE_CHARS))
+    known = labelled.where(F.col(lang).isNotNull() & (F.length(text) > 0)).select(
+        F.col(lang).alias("lang"), F.xxhash64(text).alias("hash"), opening.alias("sample"))
+    # Only hashes are dealt and ranked; a text among the first of its language is so in its part too.
+    chosen = known.groupBy("lang", F.xxhash64("sample").alias("opening")).agg(F.min("hash").alias("hash")).withColumn(
+        "part", F.pmod("opening", F.lit(RANKED_PARTS)))
+    for keys in (("lang", "part"), ("lang",)):
+        order = Window.partitionBy(*keys).orderBy("hash", "opening")
+        chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_texts)
+    # At most ``sample_texts`` rows per language.
+    chosen = stored(chosen.select("lang", "hash", "place"), "language-sample")
+    sample = known.join(chosen, ["lang", "hash"]).groupBy("lang", "place").agg(F.min("sample").alias("sample"))
     texts: dict[str, list[str]] = {}
-    for row in sorted(sample.select("lang", "place", "sample").collect()):
+    for row in sorted(sample.collect()):
         texts.setdefault(row.lang, []).append(row.sample)
     return {name: "\n".join(found).encode()[:DICTIONARY_BYTES] for name, found in sorted(texts.items())}
 

@@ -30,8 +30,6 @@ class Rule(NamedTuple):
 #: A segment stays literal when it holds this share of its parent's pages, and so many pages.
 LITERAL_SHARE = 0.05
 LITERAL_PAGES = 5
-#: Deeper segments count as part of the last level.
-MAX_DEPTH = 6
 #: Standard errors between the blocked shares of branches that are still similar.
 SIMILAR_ERRORS = 2.0
 #: Unlabelled templates count as this share blocked, with the weight of so many examples.
@@ -64,13 +62,17 @@ def path_templates(examples: DataFrame) -> DataFrame:
     """``host``, ``path`` and ``template`` with the example counts of each path.
 
     ``examples`` has a host, a path and whether it is ``blocked`` (null where unknown).
+    The trees grow as deep as any branch has pages enough for a literal segment.
     """
-    segments = F.filter(F.split("path", "/", MAX_DEPTH + 1), lambda s: s != "")
+    segments = F.filter(F.split("path", "/"), lambda s: s != "")
     paths = stored(examples.groupBy("host", "path").agg(
         F.count(F.lit(1)).alias("n_pages"), F.count("blocked").alias("n_examples"),
         F.count_if("blocked").alias("n_blocked")).withColumns({"segments": segments, "template": F.lit("")}), "url-paths")
-    depth = paths.agg(F.max(F.size("segments"))).first()[0] or 0
-    for level in range(depth):
+    level = 0
+    while True:
+        deeper = paths.where(F.size("segments") > level).groupBy("host", "template").agg(F.sum("n_pages").alias("n"))
+        if deeper.where(F.col("n") >= LITERAL_PAGES).isEmpty():
+            break
         here = paths.withColumn("segment", F.get("segments", F.lit(level)))
         counts = here.where(F.col("segment").isNotNull()).groupBy("host", "template", "segment").agg(F.sum("n_pages").alias("n"))
         parents = counts.groupBy("host", "template").agg(F.sum("n").alias("n_parent"))
@@ -80,7 +82,9 @@ def path_templates(examples: DataFrame) -> DataFrame:
         named = F.concat("template", F.lit("/"), F.coalesce("literal", F.lit("*")))
         paths = stored(here.join(literal, ["host", "template", "segment"], "left").withColumn(
             "template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(named)).drop("segment", "literal"), "url-paths")
-    return paths.drop("segments")
+        level += 1
+    rest = F.greatest(F.size("segments") - level, F.lit(0))
+    return paths.withColumn("template", F.concat("template", F.repeat(F.lit("/*"), rest))).drop("segments")
 
 
 def blocked_shares(paths: DataFrame) -> DataFrame:

@@ -136,3 +136,8 @@ def test_every_pattern_counts_however_many_there_are(spark):
     seeds = " ".join(f"{host} 10.{i // 250}.{i % 250}.{n}" for i, host in enumerate(hosts) for n in range(3))
     patterns = private_data.learn_patterns(table(spark, [(1, seeds, None, None)]))
     assert patterns.count() == len(hosts)
+
+
+def test_signs_that_are_no_letters_have_no_language():
+    classify = language.classifier({"de": b"der die das", "en": b"the and of"})
+    assert all(classify(text)[0] == "und" for text in (None, "", "½ ²", "Ⅷ 12 _", "7!")) and classify("é")[0] in ("de", "en")

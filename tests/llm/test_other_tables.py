@@ -63,3 +63,13 @@ def test_hilbert_neighbours_share_an_edge():
     keys = curve_search.hilbert_keys(cells, bits=3)
     path = cells[np.argsort(keys)]
     assert sorted(keys) == list(range(512)) and (np.abs(np.diff(path, axis=0)).sum(axis=1) == 1).all()
+
+
+def test_sections_that_part_deep_in_the_tree_are_judged_apart(spark):
+    deep = "/a/b/c/d/e/f/g/h"
+    rows = [(i, f"http://x.com{deep}/bad/{i}/t") for i in range(60)] + [(100 + i, f"http://x.com{deep}/good/{i}/t") for i in range(60)]
+    rules = [url_templates.Rule("block", "x.com", f"{deep}/bad/{i}/") for i in range(50)]
+    rules += [url_templates.Rule("allow", "x.com", f"{deep}/good/{i}/") for i in range(50)]
+    got = {r.page_id: (r.rule is None, r.verdict) for r in url_templates.judge_urls(
+        spark.createDataFrame(rows, "page_id bigint, url string"), rules).collect()}
+    assert {got[i] for i in range(50, 60)} == {(True, "block")} and {got[i] for i in range(150, 160)} == {(True, "allow")}
