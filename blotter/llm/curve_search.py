@@ -2,13 +2,13 @@
 
 Vectors are projected to a few dimensions and ordered along several Hilbert
 curves, each with its own projection and shift.  Spark range-partitions every
-ordering into windows.  A query is compared with its own window and the two
-beside it on every curve; the candidates of all curves are merged and ranked.
+ordering into windows.  A query is compared with its own window and those
+around it on every curve; the candidates of all curves are merged and ranked.
 
-Vectors without structure have neighbours far apart on any curve.  So the
-candidates only set the score to beat: windows of the first curve whose centre
-and radius show that they may hold a better vector are searched as well.  The
-result is exact, and clustered vectors leave most windows out.
+How far to look depends on the vectors: neighbours lie close together on the
+curves where vectors form clusters, and far apart where they have no structure.
+A few queries are therefore compared with all vectors first, and the reach is
+such that the windows hold the wanted share of their true neighbours.
 
 Windows travel as packed rows of bounded size, so neither a query's
 neighbourhood nor a group of equal vectors gathers in one task.
@@ -31,11 +31,15 @@ PROJECTED = 7
 KEY_BITS = 9
 #: Vectors in a window, and queries compared with a window at once.
 WINDOW_ROWS = 4096
+#: Queries that measure the reach, and the share of their true neighbours that the windows must hold.
+MEASURED_QUERIES = 64
+RECALL = 0.95
 #: Largest difference between two ways of adding up an inner product, as a share of both lengths.
 ROUNDING = 1e-12
 
-#: A window; ``floors`` holds the score that each query has to beat, and NaN for vectors that ask nothing.
-PACKED = "curve int, part bigint, place int, asks boolean, ids binary, floors binary, vectors binary, centre binary, radius double"
+#: A window, and the queries in it with the score that each has to beat.
+PACKED = ("curve int, part bigint, place int, ids binary, vectors binary, centre binary, radius double, "
+          "own_ids binary, own_floors binary, own_vectors binary")
 FOUND = "query_id bigint, vec_id bigint, score double"
 
 
@@ -110,11 +114,12 @@ def _in_order(rows: DataFrame) -> DataFrame:
 
     def window(rows: pd.DataFrame, place: int) -> pd.DataFrame:
         vectors = np.stack(rows["vector"].to_numpy()).astype("<f8")
-        centre, floors = vectors.mean(axis=0), rows["floor"].to_numpy("<f8")
+        centre, floors, ids = vectors.mean(axis=0), rows["floor"].to_numpy("<f8"), rows["vec_id"].to_numpy("<i8")
+        asks = ~np.isnan(floors)
         return pd.DataFrame([(
-            rows["curve"].iat[0], rows["part"].iat[0], place, not np.isnan(floors).all(),
-            rows["vec_id"].to_numpy("<i8").tobytes(), floors.tobytes(), vectors.tobytes(), centre.tobytes(),
-            float(np.linalg.norm(vectors - centre, axis=1).max()))], columns=[c.split()[0] for c in PACKED.split(", ")])
+            rows["curve"].iat[0], rows["part"].iat[0], place, ids.tobytes(), vectors.tobytes(), centre.tobytes(),
+            float(np.linalg.norm(vectors - centre, axis=1).max()), ids[asks].tobytes(), floors[asks].tobytes(),
+            vectors[asks].tobytes())], columns=[c.split()[0] for c in PACKED.split(", ")])
 
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     return ranged.select("curve", F.spark_partition_id().cast("bigint").alias("part"), "vec_id", "floor", "vector").mapInPandas(pack, PACKED)
@@ -123,7 +128,7 @@ def _in_order(rows: DataFrame) -> DataFrame:
 def _search(pairs: DataFrame, k: int, dimension: int) -> DataFrame:
     """The k best vectors of each query: those of the windows it is paired with that reach its floor.
 
-    ``pairs`` has the asking window's columns with the prefix ``own_``.
+    ``pairs`` has a window and, with the prefix ``own_``, the queries of another.
     """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -135,7 +140,7 @@ def _search(pairs: DataFrame, k: int, dimension: int) -> DataFrame:
             margin = ROUNDING * lengths * np.linalg.norm(vectors, axis=1).max()
             # No vector of a window scores more than its centre and radius allow.
             most = queries @ np.frombuffer(row.centre, "<f8") + lengths * row.radius
-            asking = np.flatnonzero(~np.isnan(floors) & (most >= floors - margin))
+            asking = np.flatnonzero(most >= floors - margin)
             for at in np.array_split(asking, -(-len(asking) // 256) or 1):
                 yield from _best(queries[at], np.frombuffer(row.own_ids, "<i8")[at], floors[at] - margin[at], margin[at], vectors, ids, k)
 
@@ -177,17 +182,44 @@ def usable_vectors(table: DataFrame, vec_id: str, vector: str) -> tuple[DataFram
     return rows.where(F.size("vector") == dimension).groupBy("vec_id").agg(F.max("vector").alias("vector")), dimension
 
 
-def _own(windows: DataFrame, *more: Column) -> DataFrame:
-    return windows.select(*more, *(F.col(c).alias(f"own_{c}") for c in ("ids", "floors", "vectors")))
+OWN = ("own_ids", "own_floors", "own_vectors")
+
+
+def _against_all(asking: DataFrame, first: DataFrame, n_windows: int, k: int, dimension: int) -> DataFrame:
+    """The k best of all vectors for the ``asking`` ones, from those windows of the first curve that may hold them."""
+    every = F.explode(F.sequence(F.lit(1), F.lit(max(1, n_windows)))).alias("number")
+    queries = _in_order(asking.select("vec_id", "vector", "floor", F.lit(0).alias("curve"), F.col("keys")[0].alias("key")))
+    return _search(queries.select(every, *OWN).join(first, "number"), k, dimension)
+
+
+def _reach(measured: DataFrame, windows: DataFrame) -> int:
+    """How many windows to each side hold RECALL of the ``measured`` true neighbours on at least one curve."""
+    pairs = [(row.query_id, row.vec_id) for row in measured.select("query_id", "vec_id").collect()]
+    wanted = np.unique(np.array(pairs, np.int64))
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for row in (row for batch in batches for row in batch.itertuples()):
+            ids = np.frombuffer(row.ids, "<i8")
+            yield pd.DataFrame({"vec_id": ids[np.isin(ids, wanted)], "curve": row.curve, "number": row.number})
+
+    places = np.zeros((len(wanted), CURVES), np.int64)
+    for row in windows.select("curve", "number", "ids").mapInPandas(find, "vec_id bigint, curve int, number int").collect():
+        places[np.searchsorted(wanted, row.vec_id), row.curve] = row.number
+    if not pairs:
+        return 1
+    ends = np.searchsorted(wanted, np.array(pairs, np.int64))
+    gaps = np.sort(np.abs(places[ends[:, 0]] - places[ends[:, 1]]).min(axis=1))
+    return max(1, int(gaps[int(np.ceil(RECALL * len(gaps))) - 1]))
 
 
 def nearest(table: DataFrame, is_query: Column, k: int, vec_id: str = "vec_id", vector: str = "embedding",
-            exact: bool = True) -> DataFrame:
+            exact: bool = False) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the k vectors with the largest inner product per query.
 
     ``is_query`` selects the queries by ``vec_id``; a query does not find
-    itself.  Equal scores go to the smaller id.  With ``exact`` off, only the
-    neighbouring windows of each curve are searched.
+    itself.  Equal scores go to the smaller id.  Scores are exact; of the true
+    neighbours about RECALL or more are found.  With ``exact``, every window that
+    may hold a better vector is searched as well, so that none is missed.
     """
     vectors, dimension = usable_vectors(table, vec_id, vector)
     floor = F.when(is_query, float("-inf")).otherwise(float("nan")).alias("floor")
@@ -198,16 +230,16 @@ def nearest(table: DataFrame, is_query: Column, k: int, vec_id: str = "vec_id",
         "number", F.row_number().over(Window.partitionBy("curve").orderBy("part", "place")))
     windows = packed.join(numbers, ["curve", "part", "place"])
     payload = windows.select("curve", "number", "ids", "vectors", "centre", "radius")
-
-    beside = F.explode(F.array(*(F.col("number") + i for i in (-1, 0, 1)))).alias("number")
-    near = stored(_search(_own(windows.where("asks"), F.col("curve"), beside).join(payload, ["curve", "number"]), k, dimension), "candidates")
-    if not exact:
-        return near.select("query_id", "rank", "vec_id", "score")
-
-    floors = near.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("least"))
-    asking = keyed.where(~F.isnan("floor")).join(floors, "vec_id", "left").select(
-        "vec_id", "vector", F.coalesce("least", "floor").alias("floor"), F.lit(0).alias("curve"), F.col("keys")[0].alias("key"))
-    first = payload.where("curve = 0").drop("curve")
-    every = F.explode(F.sequence(F.lit(1), F.lit(max(1, numbers.where("curve = 0").count())))).alias("number")
-    rest = _search(_own(_in_order(asking), every).join(first, "number"), k, dimension)
-    return rest.select("query_id", "rank", "vec_id", "score")
+    first, n_windows = payload.where("curve = 0").drop("curve"), numbers.where("curve = 0").count()
+    queries = keyed.where(~F.isnan("floor"))
+
+    sample = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(MEASURED_QUERIES)
+    reach = min(_reach(_against_all(sample, first, n_windows, k, dimension), windows), max(1, n_windows - 1))
+    beside = F.explode(F.array(*(F.col("number") + i for i in range(-reach, reach + 1)))).alias("number")
+    asking = windows.where(F.length("own_ids") > 0).select("curve", beside, *OWN)
+    found = _search(asking.join(payload, ["curve", "number"]), k, dimension)
+    if exact:
+        floors = stored(found, "candidates").where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("least"))
+        beaten = queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("least", "floor"))
+        found = _against_all(beaten, first, n_windows, k, dimension)
+    return found.select("query_id", "rank", "vec_id", "score")

@@ -73,3 +73,18 @@ def test_sections_that_part_deep_in_the_tree_are_judged_apart(spark):
     got = {r.page_id: (r.rule is None, r.verdict) for r in url_templates.judge_urls(
         spark.createDataFrame(rows, "page_id bigint, url string"), rules).collect()}
     assert {got[i] for i in range(50, 60)} == {(True, "block")} and {got[i] for i in range(150, 160)} == {(True, "allow")}
+
+
+def test_windows_reach_far_enough_for_vectors_without_structure(spark, monkeypatch):
+    monkeypatch.setattr(curve_search, "WINDOW_ROWS", 64)
+    vectors = np.random.default_rng(4).normal(size=(3000, 24))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    shares = {}
+    for exact in (False, True):
+        found = {(r.query_id, r.vec_id) for r in curve_search.nearest(table, F.col("vec_id") % 20 == 0, 10, exact=exact).collect()}
+        true = set()
+        for i in range(0, 3000, 20):
+            scores = vectors @ vectors[i]
+            true |= {(i, j) for j in np.argsort(-scores).tolist()[:12] if j != i and (scores > scores[j]).sum() <= 10}
+        shares[exact] = len(found & true) / len(true)
+    assert shares[True] == 1 and 0.9 <= shares[False] <= 1
