@@ -39,7 +39,7 @@ ROUNDING = 1e-12
 
 #: A window, and the queries in it with the score that each has to beat.
 PACKED = ("curve int, part bigint, place int, ids binary, vectors binary, centre binary, radius double, "
-          "own_ids binary, own_floors binary, own_vectors binary")
+          "own_ids array<bigint>, own_floors array<double>, own_vectors binary")
 FOUND = "query_id bigint, vec_id bigint, score double"
 
 
@@ -118,7 +118,7 @@ def _in_order(rows: DataFrame) -> DataFrame:
         asks = ~np.isnan(floors)
         return pd.DataFrame([(
             rows["curve"].iat[0], rows["part"].iat[0], place, ids.tobytes(), vectors.tobytes(), centre.tobytes(),
-            float(np.linalg.norm(vectors - centre, axis=1).max()), ids[asks].tobytes(), floors[asks].tobytes(),
+            float(np.linalg.norm(vectors - centre, axis=1).max()), ids[asks], floors[asks],
             vectors[asks].tobytes())], columns=[c.split()[0] for c in PACKED.split(", ")])
 
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -133,7 +133,7 @@ def _search(pairs: DataFrame, k: int, dimension: int) -> DataFrame:
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in (row for batch in batches for row in batch.itertuples()):
-            floors = np.frombuffer(row.own_floors, "<f8")
+            own_ids, floors = np.asarray(row.own_ids, np.int64), np.asarray(row.own_floors, np.float64)
             ids, vectors = np.frombuffer(row.ids, "<i8"), np.frombuffer(row.vectors, "<f8").reshape(-1, dimension)
             queries = np.frombuffer(row.own_vectors, "<f8").reshape(-1, dimension)
             lengths = np.linalg.norm(queries, axis=1)
@@ -142,7 +142,7 @@ def _search(pairs: DataFrame, k: int, dimension: int) -> DataFrame:
             most = queries @ np.frombuffer(row.centre, "<f8") + lengths * row.radius
             asking = np.flatnonzero(most >= floors - margin)
             for at in np.array_split(asking, -(-len(asking) // 256) or 1):
-                yield from _best(queries[at], np.frombuffer(row.own_ids, "<i8")[at], floors[at] - margin[at], margin[at], vectors, ids, k)
+                yield from _best(queries[at], own_ids[at], floors[at] - margin[at], margin[at], vectors, ids, k)
 
     return _ranked(pairs.mapInPandas(compare, FOUND), k)
 
@@ -153,12 +153,16 @@ def _best(queries: np.ndarray, query_ids: np.ndarray, floors: np.ndarray, margin
     rough[query_ids[:, None] == ids] = -np.inf
     if len(ids) > k:
         floors = np.maximum(floors, np.partition(rough, len(ids) - k, axis=1)[:, len(ids) - k] - 2 * margin)
-    for i, query in enumerate(queries):
-        at = np.flatnonzero((rough[i] >= floors[i]) & (rough[i] > -np.inf))
+    asked, found = np.nonzero((rough >= floors[:, None]) & (rough > -np.inf))
+    scores = np.empty(len(asked))
+    for start in range(0, len(asked), WINDOW_ROWS):
+        part = slice(start, start + WINDOW_ROWS)
         # Summed vector by vector, so equal vectors get equal scores wherever they lie.
-        scores = (vectors[at] * query).sum(axis=1)
-        order = np.lexsort((ids[at], -scores))[:k]
-        yield pd.DataFrame({"query_id": query_ids[i], "vec_id": ids[at][order], "score": scores[order]})
+        scores[part] = (vectors[found[part]] * queries[asked[part]]).sum(axis=1)
+    order = np.lexsort((ids[found], -scores, asked))
+    place = np.arange(len(order)) - np.searchsorted(asked, asked[order])
+    best = order[place < k]
+    yield pd.DataFrame({"query_id": query_ids[asked[best]], "vec_id": ids[found[best]], "score": scores[best]})
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
@@ -192,6 +196,16 @@ def _against_all(asking: DataFrame, first: DataFrame, n_windows: int, k: int, di
     return _search(queries.select(every, *OWN).join(first, "number"), k, dimension)
 
 
+def _with_floors(asking: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """The queries of each window with the score of their k-th best vector ``found`` as the one to beat."""
+    least = found.where(F.col("rank") == k).select("query_id", F.col("score").alias("least"))
+    each = asking.select("curve", "number", F.posexplode("own_ids").alias("place", "query_id")).join(least, "query_id", "left")
+    # A window has at most WINDOW_ROWS queries.
+    listed = F.array_sort(F.collect_list(F.struct("place", F.coalesce("least", F.lit(float("-inf"))).alias("floor"))))
+    floors = each.groupBy("curve", "number").agg(F.transform(listed, lambda x: x["floor"]).alias("own_floors"))
+    return asking.drop("own_floors").join(floors, ["curve", "number"])
+
+
 def _reach(measured: DataFrame, windows: DataFrame) -> int:
     """How many windows to each side hold RECALL of the ``measured`` true neighbours on at least one curve."""
     pairs = [(row.query_id, row.vec_id) for row in measured.select("query_id", "vec_id").collect()]
@@ -235,11 +249,19 @@ def nearest(table: DataFrame, is_query: Column, k: int, vec_id: str = "vec_id",
 
     sample = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(MEASURED_QUERIES)
     reach = min(_reach(_against_all(sample, first, n_windows, k, dimension), windows), max(1, n_windows - 1))
-    beside = F.explode(F.array(*(F.col("number") + i for i in range(-reach, reach + 1)))).alias("number")
-    asking = windows.where(F.length("own_ids") > 0).select("curve", beside, *OWN)
-    found = _search(asking.join(payload, ["curve", "number"]), k, dimension)
+
+    def around(asking: DataFrame, offsets: list[int]) -> DataFrame:
+        beside = F.explode(F.array(*(F.col("number") + i for i in offsets))).alias("number")
+        return _search(asking.select("curve", beside, *OWN).join(payload, ["curve", "number"]), k, dimension)
+
+    asking = windows.where(F.size("own_ids") > 0).select("curve", "number", *OWN)
+    found = stored(around(asking, [-1, 0, 1]), "candidates")
+    if reach > 1:
+        # Windows farther off hand back only what beats the best found so far.
+        farther = around(_with_floors(asking, found, k), [i for i in range(-reach, reach + 1) if abs(i) > 1])
+        found = stored(_ranked(found.unionByName(farther).drop("rank"), k), "candidates")
     if exact:
-        floors = stored(found, "candidates").where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("least"))
-        beaten = queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("least", "floor"))
+        least = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("least"))
+        beaten = queries.join(least, "vec_id", "left").withColumn("floor", F.coalesce("least", "floor"))
         found = _against_all(beaten, first, n_windows, k, dimension)
     return found.select("query_id", "rank", "vec_id", "score")
