@@ -195,24 +195,27 @@ def fit_groups(measured: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def judge(measured: DataFrame, model: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add ``base_failed``, ``distance`` and ``kept`` to measured rows.
+    """Add ``base_failed``, ``distance`` and ``kept`` to measured rows, in place of columns of these names.
 
     A row whose group has no estimate (no text of it passed the plain limits)
     is judged by those limits alone.
     """
-    rows = measured.withColumns({"kind": _group(by), "x": F.array(*_features())}).join(model, "kind", "left")
+    added = ("base_failed", "distance", "kept")
+    row = F.struct(*(F.col(f"`{c}`") for c in measured.columns if c not in added)).alias("row")
+    rows = measured.select(row, _group(by).alias("kind"), F.array(*_features()).alias("x"), fails_limits().alias("base_failed"))
     distance = F.coalesce(_distance() / F.greatest("scale", F.lit(1.0)), F.lit(0.0))
-    return rows.withColumns({"base_failed": fails_limits(), "distance": distance}).withColumn(
-        "kept", ~F.col("base_failed") & (F.col("distance") <= chi_square(1 - REJECTED_CHANCE))).drop(
-        "kind", "x", "centre", "precision", "scale")
+    return rows.join(model, "kind", "left").select("row.*", "base_failed", distance.alias("distance")).withColumn(
+        "kept", ~F.col("base_failed") & (F.col("distance") <= chi_square(1 - REJECTED_CHANCE)))
 
 
 def good_documents(docs: DataFrame, text: str = "text", by: Sequence[str] = ("lang", "source")) -> DataFrame:
-    """The documents that neither fail the plain limits nor lie far from their kind, with their columns."""
+    """The documents that neither fail the plain limits nor lie far from their kind, with their columns.
+
+    Null, empty and blank texts have too few words and go.  The documents are
+    stored beside their measures, so that every text is measured once.
+    """
     columns = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document")
-    keys = [F.col(f"`{c}`").alias(f"by{i}") for i, c in enumerate(by)]
     names = [f"by{i}" for i in range(len(by))]
-    measured = docs.select(*keys, measures(F.col(text)).alias("m")).select(*names, "m.*")
-    model = fit_groups(stored(measured, "quality-texts"), names)
-    rows = docs.select(columns, *keys, measures(F.col(text)).alias("m")).select("document", *names, "m.*")
-    return judge(rows, model, names).where("kept").select("document.*")
+    keys = [F.col(f"`{c}`").alias(name) for c, name in zip(by, names)]
+    rows = stored(docs.select(columns, *keys, measures(F.col(f"`{text}`")).alias("m")).select("document", *names, "m.*"), "quality-texts")
+    return judge(rows, fit_groups(rows, names), names).where("kept").select("document.*")

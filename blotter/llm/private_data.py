@@ -36,10 +36,11 @@ LOOSE_EMAIL = re.compile(r"[A-Za-z0-9._%+-]++ ?(?:@|\(at\)|\[at\]) ?[A-Za-z0-9.-
 LOOSE_NUMBER = re.compile(r"\(?[0-9](?:[\x20()./-]{0,2}[0-9])++")
 PHONE_DIGITS = range(7, 12)
 CARD_DIGITS = range(12, 20)
-BEFORE = re.compile(r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*\Z")
+SPACES = " \t\n\v\f\r"
+LAST_WORD = re.compile(r"[^\x20\x09-\x0D]*\Z")
 #: Places inside a word where an identifier could start: before a number, or where a run of address characters begins.
-STARTS = r"(?<=[^ 0-9])(?=[0-9+(])|(?<=[^ A-Za-z0-9._%+-])(?=[A-Za-z0-9._%+-])"
-#: Characters looked at before a mention; a longer word before it is no pattern.
+STARTS = r"(?<=[^ ])(?=[+(])|(?<=[^ 0-9])(?=[0-9])|(?<=[^ A-Za-z0-9._%+-])(?=[A-Za-z0-9._%+-])"
+#: A longer word before a mention counts by its last characters, so that one endless word costs no more than many short ones.
 CONTEXT_CHARS = 40
 
 #: A pattern needs so many different seeds, and this share of its uses followed by identifiers.
@@ -98,10 +99,10 @@ def _loose(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int,
 
 
 def _context(text: str, start: int) -> str:
-    """The word before a mention in lower case; empty if there is none."""
-    near = text[max(0, start - CONTEXT_CHARS):start]
-    word = BEFORE.search(near)
-    return word[1].lower() if word and (word.start() > 0 or start <= CONTEXT_CHARS) else ""
+    """The end of the word before a mention in lower case; empty if there is none."""
+    while start and text[start - 1] in SPACES:
+        start -= 1
+    return LAST_WORD.search(text[max(0, start - CONTEXT_CHARS):start])[0].lower()[-CONTEXT_CHARS:]
 
 
 def mentions(text: Column) -> Column:
@@ -122,17 +123,23 @@ def mentions(text: Column) -> Column:
 
 
 def _possible_contexts(text: Column) -> Column:
-    """Every word of a text in lower case, and its leading parts up to where an identifier could start."""
+    """The end of every word of a text in lower case, and of its leading parts up to where an identifier could start."""
     # Words hold no line break, so that one can mark the places inside them.
     spaced = F.translate(F.lower(text), "\t\n\v\f\r", " " * 5)
     words = F.split(F.regexp_replace(spaced, STARTS, "\n"), " +")
 
-    def parts(word: Column) -> Column:
-        pieces = F.split(F.substring(word, 1, 2 * CONTEXT_CHARS), "\n")
-        leading = F.transform(F.sequence(F.lit(1), F.size(pieces)), lambda n: F.array_join(F.slice(pieces, 1, n), ""))
-        return F.when(F.contains(word, F.lit("\n")), leading).otherwise(F.array(word))
+    def ends(word: Column) -> Column:
+        pieces = F.split(word, "\n")
 
-    return F.flatten(F.transform(words, parts))
+        def end(n: Column) -> Column:
+            # Every piece but the first has a character at least, so these hold the last CONTEXT_CHARS.
+            first = F.greatest(n - CONTEXT_CHARS, F.lit(1))
+            return F.right(F.array_join(F.slice(pieces, first, n - first + 1), ""), F.lit(CONTEXT_CHARS))
+
+        leading = F.transform(F.sequence(F.lit(1), F.size(pieces)), end)
+        return F.when(F.contains(word, F.lit("\n")), leading).otherwise(F.array(F.right(word, F.lit(CONTEXT_CHARS))))
+
+    return F.flatten(F.transform(words, ends))
 
 
 def learn_patterns(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -188,7 +195,7 @@ def _find(text: str | None, learned: list[dict] | None) -> list[tuple[int, int,
 def find_private_data(docs: DataFrame, patterns: DataFrame, text: str = "text") -> DataFrame:
     """Add the ``spans`` of each text: ``kind``, ``start`` and ``end`` in characters, and whether it is ``well_formed``.
 
-    A null or empty text has no spans.
+    A null or empty text has no spans.  A column named ``spans`` is replaced.
     """
 
     def prepare() -> Callable[[dict], tuple[list]]:
@@ -196,7 +203,8 @@ def find_private_data(docs: DataFrame, patterns: DataFrame, text: str = "text")
                              for start, kind, end, formed in _find(**row)],)
 
     found = per_value(F.col("input"), "spans array<struct<kind:string,start:int,end:int,well_formed:boolean>>", prepare)
-    return _with_learned(docs, patterns, text).select("document", found["spans"].alias("spans")).select("document.*", "spans")
+    columns = [F.col(f"document.`{c}`") for c in docs.columns if c != "spans"]
+    return _with_learned(docs, patterns, text).select("document", found["spans"].alias("spans")).select(*columns, "spans")
 
 
 def redact(docs: DataFrame, patterns: DataFrame, text: str = "text") -> DataFrame:

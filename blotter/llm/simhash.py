@@ -83,7 +83,7 @@ def close_pairs(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", max_bits: int = MAX_BITS) -> DataFrame:
-    """Add ``component_id`` to a table of ids and fingerprints (``bits``).
+    """Add ``component_id`` to a table of ids and fingerprints (``bits``), in place of a column of that name.
 
     Documents belong together when a chain of fingerprints, each at most
     ``max_bits`` bits from the next, joins them.  ``component_id`` is the
@@ -95,7 +95,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", max_bits: int = MAX
     rooted = prints.join(groups, prints["bits"] == groups["node"], "left").select(
         "bits", "least_id", F.coalesce("root", "bits").alias("root"))
     named = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    return docs.join(rooted.join(named, "root").select("bits", "component_id"), "bits")
+    return docs.drop("component_id").join(rooted.join(named, "root").select("bits", "component_id"), "bits")
 
 
 def one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS,

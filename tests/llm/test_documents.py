@@ -88,8 +88,8 @@ def test_outliers_of_a_group_are_rejected_and_ordinary_texts_stay(spark):
     rows += [(1000 + i, prose(100, rng).replace(" ", "### "), "en", None) for i in range(10)] + [(2000, "short", "en", "b"), (2001, None, None, None)]
     kept = outliers.good_documents(table(spark, rows))
     assert kept.columns == table(spark, rows[:1]).columns
-    # The texts are measured once, not again below the join with the estimates.
-    assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython [") == 1
+    # The texts are measured before the estimates, not again for the verdict.
+    assert "ArrowEvalPython" not in kept._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(r.doc_id for r in kept.collect()) == list(range(150))
     assert outliers.good_documents(table(spark, rows).limit(0)).count() == 0
 
@@ -131,6 +131,38 @@ def test_labels_joined_to_seeds_reveal_other_identifiers(spark):
     assert texts[100] == "Office tel:[PHONE] today."
 
 
+def test_labels_of_any_length_reveal_identifiers(spark):
+    label = "internal-directory-service-emergency-contact-line-number"
+    rows = [(i, f"Office {label}=+1 (555) 010-{1000 + i} or {label}\n +1 (555) 010-{3000 + i}", None, None) for i in range(20)]
+    docs = table(spark, [*rows, (100, f"{label}=555 010 7777 or {label}:\t555 010 8888 or {label}  555 010 9999", None, None)])
+    patterns = private_data.learn_patterns(docs)
+    assert {p.context for p in patterns.collect()} == {label[-40:], f"{label[-39:]}="}
+    texts = {r.doc_id: r.text for r in private_data.redact(docs, patterns).collect()}
+    assert texts[100] == f"{label}=[PHONE] or {label}:\t555 010 8888 or {label}  [PHONE]"
+
+
+def test_contexts_found_before_mentions_are_counted_as_uses(spark):
+    rng = random.Random(6)
+    texts = ["".join(rng.choice(["a", "Bc", "é", "=", ":", "(", " ", "\n", "\t ", "12", "+1 555 010 2000", "10.0.0.1", "x@y.z", "long" * 12, "🙂"])
+                     for _ in range(rng.randint(1, 60))) for _ in range(300)] + ["5550101234," * 3000, "x" * 100_000 + "=5550101234"]
+    rows = table(spark, [(i, t, None, None) for i, t in enumerate(texts)]).select(
+        private_data.mentions(F.col("text"))["found"]["context"].alias("found"), private_data._possible_contexts(F.col("text")).alias("uses")).collect()
+    found = [c for r in rows for c in r.found if c]
+    assert len(found) > 1000 and all(set(r.found) - {""} <= set(r.uses) for r in rows)
+
+
+def test_columns_named_like_results_are_replaced(spark):
+    docs = table(spark, [(1, "x@y.z", None, None)]).withColumns({c: F.lit("clash") for c in ("spans", "document", "component_id", "kind", "x", "scale")})
+    found = private_data.find_private_data(docs, private_data.learn_patterns(docs))
+    assert sorted(found.columns) == sorted(docs.columns) and [s.kind for s in found.first().spans] == ["email"]
+    grouped = simhash.near_duplicates(docs.withColumn("bits", simhash.fingerprint(F.col("text"))))
+    assert sorted(grouped.columns) == sorted(docs.columns) and grouped.first().component_id == 1
+    measured = docs.select("*", outliers.measures(F.col("text")).alias("m")).select("*", "m.*")
+    judged = outliers.judge(measured, outliers.fit_groups(measured, ["lang"]), ["lang"])
+    assert set(judged.columns) == {*measured.columns, "base_failed", "distance"}
+    assert judged.select("kind", "x", "scale", "kept").first() == ("clash", "clash", "clash", False)
+
+
 def test_every_pattern_counts_however_many_there_are(spark):
     hosts = [f"host{chr(97 + i // 676)}{chr(97 + i // 26 % 26)}{chr(97 + i % 26)}" for i in range(10_001)]
     seeds = " ".join(f"{host} 10.{i // 250}.{i % 250}.{n}" for i, host in enumerate(hosts) for n in range(3))
