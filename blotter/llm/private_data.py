@@ -1,8 +1,8 @@
 """Personal data in texts: identifiers of fixed form, and others found by the words they follow.
 
 Well-formed e-mail addresses, IP addresses, payment cards and phone numbers
-are found by their form and serve as seeds.  The word before an identifier is
-a lexical pattern.  Patterns and the identifier-like strings behind them form
+are found by their form and serve as seeds.  The label before an identifier,
+a word or the end of one, is a lexical pattern.  Patterns and the identifier-like strings behind them form
 a graph that is scored in turns: a pattern is as good as the share of its
 uses that confirmed identifiers follow, and a string is as good as the
 patterns it follows.  Strings behind high-confidence patterns are identifiers
@@ -37,11 +37,10 @@ LOOSE_NUMBER = re.compile(r"\(?[0-9](?:[\x20()./-]{0,2}[0-9])++")
 PHONE_DIGITS = range(7, 12)
 CARD_DIGITS = range(12, 20)
 SPACES = " \t\n\v\f\r"
-LAST_WORD = re.compile(r"[^\x20\x09-\x0D]*\Z")
 #: Places inside a word where an identifier could start: before a number, or where a run of address characters begins.
-STARTS = r"(?<=[^ ])(?=[+(])|(?<=[^ 0-9])(?=[0-9])|(?<=[^ A-Za-z0-9._%+-])(?=[A-Za-z0-9._%+-])"
-#: A longer word before a mention counts by its last characters, so that one endless word costs no more than many short ones.
-CONTEXT_CHARS = 40
+STARTS = (r"(?<=[^\x20\x09-\x0D])(?=[+(])|(?<=[^\x20\x09-\x0D0-9])(?=[0-9])"
+          r"|(?<=[^\x20\x09-\x0DA-Za-z0-9._%+-])(?=[A-Za-z0-9._%+-])")
+START = re.compile(STARTS)
 
 #: A pattern needs so many different seeds, and this share of its uses followed by identifiers.
 MIN_SEEDS = 3
@@ -99,10 +98,13 @@ def _loose(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int,
 
 
 def _context(text: str, start: int) -> str:
-    """The end of the word before a mention in lower case; empty if there is none."""
+    """The label before a mention in lower case: the last part of the text there that ``_labels`` counts; may be empty."""
     while start and text[start - 1] in SPACES:
         start -= 1
-    return LAST_WORD.search(text[max(0, start - CONTEXT_CHARS):start])[0].lower()[-CONTEXT_CHARS:]
+    end = start
+    while start and text[start - 1] not in SPACES and (start == end or not START.match(text, start)):
+        start -= 1
+    return text[start:end].lower()
 
 
 def mentions(text: Column) -> Column:
@@ -122,24 +124,9 @@ def mentions(text: Column) -> Column:
     return per_value(text, "found array<struct<kind:string,context:string,value:string,seed:boolean,start:int,end:int>>", prepare)
 
 
-def _possible_contexts(text: Column) -> Column:
-    """The end of every word of a text in lower case, and of its leading parts up to where an identifier could start."""
-    # Words hold no line break, so that one can mark the places inside them.
-    spaced = F.translate(F.lower(text), "\t\n\v\f\r", " " * 5)
-    words = F.split(F.regexp_replace(spaced, STARTS, "\n"), " +")
-
-    def ends(word: Column) -> Column:
-        pieces = F.split(word, "\n")
-
-        def end(n: Column) -> Column:
-            # Every piece but the first has a character at least, so these hold the last CONTEXT_CHARS.
-            first = F.greatest(n - CONTEXT_CHARS, F.lit(1))
-            return F.right(F.array_join(F.slice(pieces, first, n - first + 1), ""), F.lit(CONTEXT_CHARS))
-
-        leading = F.transform(F.sequence(F.lit(1), F.size(pieces)), end)
-        return F.when(F.contains(word, F.lit("\n")), leading).otherwise(F.array(F.right(word, F.lit(CONTEXT_CHARS))))
-
-    return F.flatten(F.transform(words, ends))
+def _labels(text: Column) -> Column:
+    """The words of a text in lower case, cut wherever an identifier could start, so that ``tel:`` of ``tel:+1`` counts."""
+    return F.split(F.lower(F.regexp_replace(text, STARTS, " ")), r"[\x20\x09-\x0D]+")
 
 
 def learn_patterns(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -153,7 +140,7 @@ def learn_patterns(docs: DataFrame, text: str = "text") -> DataFrame:
     seeded = links.groupBy("kind", "context").agg(F.count_if("seed").alias("n_seeds")).where(F.col("n_seeds") >= MIN_SEEDS)
     # Stored, so that Spark knows the size of this short list and sends it to the texts instead of shuffling their words.
     contexts = stored(seeded.select("context").distinct(), "contexts")
-    words = docs.select(F.explode(_possible_contexts(F.col(text))).alias("context"))
+    words = docs.select(F.explode(_labels(F.col(text))).alias("context"))
     uses = words.join(contexts, "context", "left_semi").groupBy("context").agg(F.count(F.lit(1)).alias("uses"))
     patterns = stored(seeded.join(uses, "context"), "patterns")
     links = links.join(patterns, ["kind", "context"])

@@ -134,9 +134,10 @@ def test_labels_joined_to_seeds_reveal_other_identifiers(spark):
 def test_labels_of_any_length_reveal_identifiers(spark):
     label = "internal-directory-service-emergency-contact-line-number"
     rows = [(i, f"Office {label}=+1 (555) 010-{1000 + i} or {label}\n +1 (555) 010-{3000 + i}", None, None) for i in range(20)]
+    rows += [(50 + i, f"other-{label[9:]} is {i}", None, None) for i in range(40)]
     docs = table(spark, [*rows, (100, f"{label}=555 010 7777 or {label}:\t555 010 8888 or {label}  555 010 9999", None, None)])
     patterns = private_data.learn_patterns(docs)
-    assert {p.context for p in patterns.collect()} == {label[-40:], f"{label[-39:]}="}
+    assert {p.context for p in patterns.collect()} == {label, f"{label}="}
     texts = {r.doc_id: r.text for r in private_data.redact(docs, patterns).collect()}
     assert texts[100] == f"{label}=[PHONE] or {label}:\t555 010 8888 or {label}  [PHONE]"
 
@@ -146,7 +147,7 @@ def test_contexts_found_before_mentions_are_counted_as_uses(spark):
     texts = ["".join(rng.choice(["a", "Bc", "é", "=", ":", "(", " ", "\n", "\t ", "12", "+1 555 010 2000", "10.0.0.1", "x@y.z", "long" * 12, "🙂"])
                      for _ in range(rng.randint(1, 60))) for _ in range(300)] + ["5550101234," * 3000, "x" * 100_000 + "=5550101234"]
     rows = table(spark, [(i, t, None, None) for i, t in enumerate(texts)]).select(
-        private_data.mentions(F.col("text"))["found"]["context"].alias("found"), private_data._possible_contexts(F.col("text")).alias("uses")).collect()
+        private_data.mentions(F.col("text"))["found"]["context"].alias("found"), private_data._labels(F.col("text")).alias("uses")).collect()
     found = [c for r in rows for c in r.found if c]
     assert len(found) > 1000 and all(set(r.found) - {""} <= set(r.uses) for r in rows)
 
