@@ -17,6 +17,7 @@ from blotter import presets
 from blotter.functions.splits import HASH_SPLIT_SQL, flag_to_label, hash_split_is_train
 from blotter.functions.timeparse import STRICT_SQL, calendar_columns, parse_export_time
 from blotter.operators import cleaning, ranking
+from blotter.workspace import stored
 
 MODEL_COLUMNS = ("id", "shard", "primary_type", "location", "year", "month", "day_of_week", "hour",
                  "label", "is_train")
@@ -24,6 +25,8 @@ MODEL_COLUMNS = ("id", "shard", "primary_type", "location", "year", "month", "da
 
 #: Buckets in which the rows of a shard are ranked before the shard as a whole.
 CAP_BUCKETS = 32
+#: Locations whose vector positions are sent to all rows; each other one holds at most this fraction of the training rows.
+FREQUENT_LOCATIONS = 1_000
 
 
 def train_test_split(raw: DataFrame, key: str = "id") -> DataFrame:
@@ -95,10 +98,28 @@ def _block(layout: DataFrame, column: str, prefix: str) -> DataFrame:
         F.col("hot_position").alias(f"{prefix}_pos"))
 
 
-def assemble_features(rows: DataFrame, layout: DataFrame) -> DataFrame:
-    """Sparse feature vector of each model row: category block, location block, four calendar values."""
-    joined = rows.join(_block(layout, "primary_type", "a"), "primary_type").join(
-        _block(layout, "location", "b"), "location")
+def _with_many_values(rows: DataFrame, block: DataFrame, column: str, prefix: str, frequent: int) -> DataFrame:
+    """Join a ``block`` of any length to the rows with its values.
+
+    Hot positions go by frequency.  The ``frequent`` first values are few
+    enough to be sent to the rows, so that none gathers its rows in one task.
+    Only rows with rarer values are dealt by value.
+    """
+    # The last value has no hot position; its rank is the vector size.
+    first = F.coalesce(f"{prefix}_pos", f"{prefix}_size") < frequent
+    common = F.broadcast(block.where(first))
+    rest = rows.join(common, column, "left_anti").join(block.where(~first), column)
+    return rows.join(common, column).unionByName(rest)
+
+
+def assemble_features(rows: DataFrame, layout: DataFrame, frequent: int = FREQUENT_LOCATIONS) -> DataFrame:
+    """Sparse feature vector of each model row: category block, location block, four calendar values.
+
+    Rows with a null category or location, or one outside the ``layout``, have no vector.
+    """
+    layout = stored(layout, "feature-layout")
+    joined = _with_many_values(rows.join(_block(layout, "primary_type", "a"), "primary_type"),
+                               _block(layout, "location", "b"), "location", "b", frequent)
     a, b = F.col("a_size"), F.col("b_size")
     entries = F.array(
         F.struct(F.col("a_pos").alias("i"), F.lit(1.0).alias("v")),

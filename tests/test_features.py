@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.operators import features
 from blotter.plans import reports
@@ -51,3 +52,18 @@ def test_cap_keeps_lowest_ids_of_a_large_shard(spark):
     kept = features.cap_rows(rows, rows.select("shard").distinct(), 400).collect()
     assert sorted(r.id for r in kept if r.shard == "small") == list(range(0, 3000, 10))
     assert sorted(r.id for r in kept if r.shard == "large") == [i for i in range(3000) if i % 10][:400]
+
+
+def test_frequent_and_rare_locations_get_the_same_vectors(spark):
+    places = ["centre"] * 40 + ["north"] * 5 + ["south"] * 3 + ["east", "west", None]
+    rows = spark.createDataFrame([(i, True, 0, "THEFT" if i % 3 else "ARSON", p, 2020, 1, 2, 0) for i, p in enumerate(places)],
+                                 "id bigint, is_train boolean, label int, primary_type string, location string, "
+                                 "year int, month int, day_of_week int, hour int")
+    layout = features.one_hot(features.index_categories(rows))
+    unseen = rows.limit(1).withColumns({"id": F.lit(-1).cast("bigint"), "location": F.lit("elsewhere")})
+    position = {"centre": 0, "north": 1, "south": 2, "east": 3}
+    want = {i: [0 if i % 3 else None, 1 + position[p] if p in position else None, 5, 6, 7] for i, p in enumerate(places) if p}
+    for frequent in (0, 1, 4, 5, 1000):
+        got = features.assemble_features(rows.union(unseen), layout, frequent).collect()
+        assert len(got) == len(want) and all(r.size == 9 for r in got)
+        assert {r.id: r.indices for r in got} == {i: [at for at in place if at is not None] for i, place in want.items()}
