@@ -14,19 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter import presets
+from blotter.functions.counts import n_rows, n_rows_where
 from blotter.operators.cleaning import CLEAN_INCIDENTS_SQL
 from blotter.operators.summaries import RATE_BY_VOLUME_SQL, YEARLY_COUNTS_SQL
 
 
 def subset_counts(clean: DataFrame, key: str = "location_description",
-                  flag: str = "domestic") -> DataFrame:
+                  flag: str = "domestic", weight: str | None = None) -> DataFrame:
     """Rows per key for subset 'all' and for subset ``flag`` (rows with the flag true).
 
     One aggregate serves both subsets; a key appears in the flagged subset
     only when it has flagged rows.
     """
-    agg = clean.groupBy(key).agg(F.count(F.lit(1)).alias("_all"),
-                                 F.count_if(F.coalesce(F.col(flag), F.lit(False))).alias("_flag"))
+    agg = clean.groupBy(key).agg(n_rows(weight).alias("_all"), n_rows_where(F.col(flag), weight).alias("_flag"))
     long = agg.select(key, F.inline(F.array(
         F.struct(F.lit("all").alias("subset"), F.col("_all").alias("n")),
         F.struct(F.lit(flag).alias("subset"), F.col("_flag").alias("n")))))

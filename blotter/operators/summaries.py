@@ -2,7 +2,8 @@
 
 Each report is one hash aggregate (partial aggregation on the map side
 absorbs skewed categories), followed by a ranking window over the small
-aggregated result only.
+aggregated result only.  Where a report takes a ``weight``, it also works on
+counted rows: the named column holds how many rows each one stands for.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.functions.counts import n_rows, n_rows_where
 from blotter.operators import ranking
 from blotter.operators.cleaning import CLEAN_INCIDENTS_SQL
 
@@ -27,38 +29,39 @@ def with_position(df: DataFrame, *order) -> DataFrame:
     return df.withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 
-def rate_by_volume(clean: DataFrame, key: str = "primary_type", flag: str = "arrest") -> DataFrame:
+def rate_by_volume(clean: DataFrame, key: str = "primary_type", flag: str = "arrest",
+                   weight: str | None = None) -> DataFrame:
     """Per ``key``: row count ``n`` and share of rows with ``flag`` true.
 
     Null flags stay in the denominator.  Ranked by ``n`` descending, ties by
     key ascending.
     """
     agg = clean.groupBy(_q(key)).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(_q(flag)).alias("_hits"),
+        n_rows(weight).alias("n"),
+        n_rows_where(_q(flag), weight).alias("_hits"),
     )
     agg = agg.select(_q(key), "n", (F.col("_hits") / F.col("n")).alias(f"{flag}_rate"))
     return with_position(agg, F.col("n").desc(), _q(key).asc())
 
 
 def rate_by_key(clean: DataFrame, key: str = "district", flag: str = "arrest",
-                key_type: str = "int") -> DataFrame:
+                key_type: str = "int", weight: str | None = None) -> DataFrame:
     """Per ``key`` read back as ``key_type``: count and flag share, highest key first."""
-    keyed = clean.select(_q(key).cast(key_type).alias(key), _q(flag))
+    keyed = clean.withColumn(key, _q(key).cast(key_type))
     agg = keyed.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(_q(flag)).alias("_hits"),
+        n_rows(weight).alias("n"),
+        n_rows_where(_q(flag), weight).alias("_hits"),
     )
     agg = agg.select(key, "n", (F.col("_hits") / F.col("n")).alias(f"{flag}_rate"))
     return with_position(agg, _q(key).desc_nulls_last())
 
 
-def frequency(clean: DataFrame, key: str = "location_description") -> DataFrame:
+def frequency(clean: DataFrame, key: str = "location_description", weight: str | None = None) -> DataFrame:
     """Rows per ``key``, most frequent first, ties by key.
 
     Keys may be as many as places, so they are ranked over many partitions.
     """
-    agg = clean.groupBy(_q(key)).agg(F.count(F.lit(1)).alias("n"))
+    agg = clean.groupBy(_q(key)).agg(n_rows(weight).alias("n"))
     return ranking.row_number_within(agg, [], [F.col("n").desc(), _q(key).asc()], "position")
 
 
@@ -82,9 +85,9 @@ def filter_flag(df: DataFrame, flag: str = "domestic") -> DataFrame:
 
 
 def subset_frequency(clean: DataFrame, key: str = "location_description",
-                     flag: str = "domestic") -> DataFrame:
+                     flag: str = "domestic", weight: str | None = None) -> DataFrame:
     """Rows per ``key`` among rows with ``flag`` true, most frequent first."""
-    return frequency(filter_flag(clean, flag), key)
+    return frequency(filter_flag(clean, flag), key, weight)
 
 
 def preview_rows(report: DataFrame, n: int = 20) -> DataFrame:
@@ -92,9 +95,10 @@ def preview_rows(report: DataFrame, n: int = 20) -> DataFrame:
     return report.where(F.col("position") <= n)
 
 
-def yearly_counts(clean: DataFrame, key: str = "primary_type", year: str = "year") -> DataFrame:
+def yearly_counts(clean: DataFrame, key: str = "primary_type", year: str = "year",
+                  weight: str | None = None) -> DataFrame:
     """Rows per stored year and key; absent pairs stay absent."""
-    return (clean.groupBy(_q(year), _q(key)).agg(F.count(F.lit(1)).alias("n"))
+    return (clean.groupBy(_q(year), _q(key)).agg(n_rows(weight).alias("n"))
             .select(_q(year), _q(key), "n"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter import presets
+from blotter.functions.counts import n_rows, n_rows_where
 from blotter.functions.periods import day_period, day_period_sql
 from blotter.functions.timeparse import (
     LENIENT_SQL,
@@ -49,28 +50,31 @@ def day_periods(texts: DataFrame, column: str = "date_text") -> DataFrame:
     return texts.select(column, hour.alias("hour")).withColumn("period", day_period(F.col("hour")))
 
 
-def monthly_counts(clean: DataFrame, key: str = "primary_type", text: str = "date_text") -> DataFrame:
+def monthly_counts(clean: DataFrame, key: str = "primary_type", text: str = "date_text",
+                   weight: str | None = None) -> DataFrame:
     """Rows per key and month of the leniently parsed date; unparsed dates group under null."""
     month = F.month(parse_export_date_lenient(F.col(text)))
-    return clean.groupBy(F.col(key), month.alias("month")).agg(F.count(F.lit(1)).alias("n"))
+    return clean.groupBy(F.col(key), month.alias("month")).agg(n_rows(weight).alias("n"))
 
 
-def _month_cells(clean: DataFrame, key: str, text: str) -> DataFrame:
+def _month_cells(clean: DataFrame, key: str, text: str, weight: str | None) -> DataFrame:
     month = F.month(parse_export_date_lenient(F.col(text)))
-    return clean.select(key, month.alias("_m")).groupBy(key).agg(
-        *[F.count_if(F.col("_m") == m).alias(f"m{m}") for m in range(1, 13)])
+    return clean.withColumn("_m", month).groupBy(key).agg(
+        *[n_rows_where(F.col("_m") == m, weight).alias(f"m{m}") for m in range(1, 13)])
 
 
-def dense_months(clean: DataFrame, key: str = "primary_type", text: str = "date_text") -> DataFrame:
+def dense_months(clean: DataFrame, key: str = "primary_type", text: str = "date_text",
+                 weight: str | None = None) -> DataFrame:
     """Exactly twelve months per key with zero where empty; unparsed dates are discarded."""
-    cells = _month_cells(clean, key, text)
+    cells = _month_cells(clean, key, text, weight)
     return cells.select(key, F.inline(F.array(*[
         F.struct(F.lit(m).alias("month"), F.col(f"m{m}").alias("n")) for m in range(1, 13)])))
 
 
-def month_profile(clean: DataFrame, key: str = "primary_type", text: str = "date_text") -> DataFrame:
+def month_profile(clean: DataFrame, key: str = "primary_type", text: str = "date_text",
+                  weight: str | None = None) -> DataFrame:
     """One January-to-December array of counts per key."""
-    cells = _month_cells(clean, key, text)
+    cells = _month_cells(clean, key, text, weight)
     return cells.select(key, F.array(*[F.col(f"m{m}") for m in range(1, 13)]).alias("counts"))
 
 
@@ -79,20 +83,20 @@ def _period(text: str):
 
 
 def period_counts(clean: DataFrame, key: str = "primary_type", text: str = "date_text",
-                  flag: str = "domestic") -> DataFrame:
+                  flag: str = "domestic", weight: str | None = None) -> DataFrame:
     """Flagged rows per part of day and key."""
     return (filter_flag(clean, flag).groupBy(_period(text).alias("period"), F.col(key))
-            .agg(F.count(F.lit(1)).alias("n")))
+            .agg(n_rows(weight).alias("n")))
 
 
 def period_matrix(clean: DataFrame, key: str = "primary_type", text: str = "date_text",
                   flag: str | None = "domestic",
-                  columns: Sequence[tuple[str, str]] = presets.PERIOD_COLUMNS) -> DataFrame:
+                  columns: Sequence[tuple[str, str]] = presets.PERIOD_COLUMNS,
+                  weight: str | None = None) -> DataFrame:
     """Key by part-of-day counts of flagged rows (all rows when ``flag`` is None), zeros kept."""
     rows = clean if flag is None else filter_flag(clean, flag)
-    flagged = rows.select(key, _period(text).alias("_p"))
-    return flagged.groupBy(key).agg(*[F.count_if(F.col("_p") == label).alias(name)
-                                      for name, label in columns])
+    return rows.withColumn("_p", _period(text)).groupBy(key).agg(
+        *[n_rows_where(F.col("_p") == label, weight).alias(name) for name, label in columns])
 
 
 def area_period_matrix(clean: DataFrame, key: str = "district", key_type: str = "int",

@@ -48,7 +48,7 @@ def _merge(spark: SparkSession, base_dir: str, out: str) -> int:
 
 
 def _reports(spark: SparkSession, base_dir: str, out: str, clean_dir: str) -> int:
-    summary = exploratory.exploratory_report(spark, _committed_clean(spark, clean_dir), out)
+    summary = exploratory.stored_table_report(spark, _committed_clean(spark, clean_dir), out)
     summary.write.mode("overwrite").parquet(f"{out}/summary")
     return summary.count()
 

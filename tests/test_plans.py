@@ -102,14 +102,20 @@ def test_nightly_refresh_resumes_after_failure(spark, sf_small, scratch):
 
 
 def test_exploratory_report_stores_every_report(spark, sf_small, scratch):
-    from blotter.operators import summaries, temporal
+    from blotter.operators import quantiles, summaries, temporal
     from blotter.plans import exploratory
 
     clean = cleaning.clean_incidents(tables.incident_reports(spark, sf_small))
     summary = {r.report: (r.n_rows, r.path) for r in exploratory.exploratory_report(spark, clean, scratch).collect()}
     assert {"rate_by_volume", "label_quartiles", "band_yearly_counts", "year_density", "month_profile",
             "period_shares", "geo_heat_grid", "frequent_places"} <= set(summary)
-    stored = spark.read.parquet(summary["rate_by_volume"][1])
-    assert sorted(stored.collect()) == sorted(summaries.rate_by_volume(clean).collect())
+    counted = [summaries.rate_by_volume, summaries.rate_by_key, summaries.frequency, summaries.subset_frequency, summaries.yearly_counts,
+               temporal.monthly_counts, temporal.dense_months, temporal.month_profile, temporal.period_counts, temporal.period_matrix]
+    for report in counted:
+        want, got = report(clean), spark.read.parquet(summary[report.__name__][1])
+        assert got.columns == want.columns and sorted(map(repr, got.collect())) == sorted(map(repr, want.collect())), report.__name__
     shares = spark.read.parquet(summary["period_shares"][1])
     assert sorted(shares.collect()) == sorted(temporal.period_shares(temporal.period_matrix(clean)).collect())
+    places = quantiles.subset_counts(clean)
+    frequent = quantiles.at_or_above_threshold(places, quantiles.exact_quantile(places))
+    assert sorted(spark.read.parquet(summary["frequent_places"][1]).collect()) == sorted(frequent.collect())
