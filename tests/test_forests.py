@@ -39,3 +39,17 @@ def test_best_splits_equal_those_of_a_plain_search():
     right = (rows["number_0"] > best["value"] if best["feature"] == 11 else (rows["hot_0"] == best["feature"]) | (rows["hot_1"] == best["feature"])).to_numpy()
     assert abs(impurity(right) + impurity(~right) - min(tried)[0]) < 1e-9
     assert (best["n"], best["hits"]) == (weight.sum(), (weight * rows["label"]).sum())
+
+
+def test_the_forests_of_all_files_are_fitted_in_one_job(spark):
+    from blotter.plans import models
+
+    # Made-up incidents of 60 files: thefts are domestic in odd files, assaults in even ones; the last file has one label.
+    rows = [(i, f"part-{s}", ("THEFT", "ASSAULT", "ARSON")[i % 3], f"({i % 4}, 0)", 2020, 1 + i % 12, 1 + i % 7, i % 24,
+             int(i % 3 == s % 2 and s < 59), i % 5 > 0) for s in range(60) for i in range(60)]
+    table = spark.createDataFrame(rows, "id long, shard string, primary_type string, location string, year int, month int, "
+                                        "day_of_week int, hour int, label int, is_train boolean")
+    scored = models.score_shards(table, 60, trees=5).toPandas()
+    assert set(scored["shard"]) == {f"part-{s}" for s in range(59)} and len(scored) == 59 * 12
+    means = scored.groupby(["shard", "label"])["score"].mean().unstack()
+    assert (means[1] > means[0]).mean() > 0.9
