@@ -29,6 +29,9 @@ MERGED_COLUMNS = ("id", *RECORD_FIELDS, "updated_on", "is_revised")
 EXPORT_ORDER = ("source_file", "primary_type", "location_description", "arrest", "domestic",
                 *(c for c in RECORD_FIELDS if c not in ("primary_type", "location_description", "arrest", "domestic")))
 
+# The first fields of a version in the state layout.
+CATEGORY_ORDER = ("updated_on", "is_revised", "revision_id", "op", "source_file", "primary_type")
+
 HISTORY_FIELDS = ("primary_type", "location_description", "arrest", "domestic")
 
 
@@ -85,6 +88,20 @@ def base_state(base: DataFrame) -> DataFrame:
     return _candidate(base, False)
 
 
+def up_to_category(state: DataFrame) -> DataFrame:
+    """``state`` with the leading fields of ``_c`` only, up to the category.
+
+    Versions are ordered by these fields first, so the greatest of a record
+    has the same category and operation as among whole versions.
+    """
+    return state.select("id", F.struct(*[F.col(f"_c.{c}").alias(c) for c in CATEGORY_ORDER]).alias("_c"))
+
+
+def live_categories(state: DataFrame) -> DataFrame:
+    """``id`` and ``primary_type`` of the records whose winner is not a delete."""
+    return state.where(F.coalesce(F.col("_c.op"), F.lit("")) != "DELETE").select("id", F.col("_c.primary_type").alias("primary_type"))
+
+
 def live_rows(state: DataFrame) -> DataFrame:
     """The merged table: ids whose winner is not a delete."""
     live = state.where(F.coalesce(F.col("_c.op"), F.lit("")) != "DELETE")

@@ -6,7 +6,7 @@ it applies, not the whole table.  Every run looks at the whole export and the
 whole feed, however late a row arrives, and applies those that win over what
 the table holds for their record.  All other rows would change nothing, so
 nothing has to be remembered about earlier runs, and a run that stopped is
-simply repeated.
+simply repeated.  The first run stores the winners of export and feed together.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from blotter.operators import versions
 from blotter.streaming.revisions import RevisionMerge
 from blotter.streaming.versioned import VersionedTable
+from blotter.workspace import stored
 
 
 class MergedTable:
@@ -35,11 +36,15 @@ class MergedTable:
         """
         reported = self.conflicts.latest_version()
         self.conflicts.write(versions.revision_conflicts(revisions), 0 if reported is None else reported + 1)
-        self.merge.initialise(base)
+        revised = versions.revision_candidates(revisions).groupBy("id").agg(F.max("_c").alias("_c"))
+        offered = versions.merge_candidates(versions.base_state(base), revised)
         latest = self.merge.counts.latest_version()
-        offered = versions.merge_candidates(versions.base_state(base), versions.revision_candidates(revisions))
+        if latest is None:
+            self.merge.start(offered)
+            return 0
         held = self.merge.state(latest).select("id", F.col("_c").alias("_held"))
-        fresh = offered.join(held, "id", "left").where(F.col("_held").isNull() | (F.col("_c") > F.col("_held"))).drop("_held")
+        fresh = stored(offered.join(held, "id", "left").where(F.col("_held").isNull() | (F.col("_c") > F.col("_held"))).drop("_held"),
+                       "fresh-versions")
         if fresh.isEmpty():
             return latest
         self.merge.apply(fresh, latest + 1)

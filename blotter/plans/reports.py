@@ -274,7 +274,8 @@ def latest_incident_versions(spark: SparkSession, base_dir: str) -> DataFrame:
 def upsert_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored incident table after merging the revision feed into the export's current rows."""
     table = merge.MergedTable(spark, new_work_dir(spark, "merged-incidents"))
-    table.run(versions.latest_versions(incident_reports(spark, base_dir)), incident_revisions(spark, base_dir))
+    export = incident_reports(spark, base_dir).select("id", "updated_on", *versions.EXPORT_ORDER)
+    table.run(versions.latest_versions(export), incident_revisions(spark, base_dir))
     return table.current()
 
 

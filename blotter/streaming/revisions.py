@@ -21,6 +21,8 @@ point without losing or repeating a message:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -78,10 +80,6 @@ def _type_counts(live: DataFrame) -> DataFrame:
     return live.groupBy("primary_type").agg(F.count(F.lit(1)).alias("n_records"))
 
 
-def _live_types(state: DataFrame) -> DataFrame:
-    return versions.live_rows(state).select("id", "primary_type")
-
-
 class RevisionMerge:
     """``foreachBatch`` handler that merges each micro-batch into a stored table.
 
@@ -105,18 +103,24 @@ class RevisionMerge:
         """Store the starting table, one winner per id, as version 0 unless a run already did."""
         if self.counts.is_committed(0):
             return
-        one_per_id = versions.base_state(base).groupBy("id").agg(F.max("_c").alias("_c"))
-        state = self.base.write(one_per_id, 0)
-        self.counts.write(_type_counts(versions.live_rows(state)), 0)
+        self.start(versions.base_state(base).groupBy("id").agg(F.max("_c").alias("_c")))
+
+    def start(self, winners: DataFrame) -> None:
+        """Store ``winners``, one row per id in the state layout, as version 0."""
+        state = self.base.write(winners, 0)
+        self.counts.write(_type_counts(versions.live_categories(state)), 0)
 
-    def state(self, upto: int, ids: DataFrame | None = None) -> DataFrame:
-        """Merged state after batch ``upto`` (optionally only for ``ids``)."""
+    def state(self, upto: int, ids: DataFrame | None = None,
+              part: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """Merged state after batch ``upto``, optionally only for ``ids`` or of a leading ``part`` of each version."""
         base_version = max(v for v in self.base.committed_versions() if v <= upto)
-        state = self.base.read(base_version)
-        logs = [self.log.read(v) for v in self.log.committed_versions() if base_version < v <= upto]
+        state = part(self.base.read(base_version))
+        logs = [part(self.log.read(v)) for v in self.log.committed_versions() if base_version < v <= upto]
         if ids is not None:
             state = state.join(ids, "id", "left_semi")
             logs = [log.join(ids, "id", "left_semi") for log in logs]
+        if not logs:
+            return state  # a base holds one winner per id
         for log in logs:
             state = state.unionByName(log)
         return state.groupBy("id").agg(F.max("_c").alias("_c"))
@@ -131,10 +135,10 @@ class RevisionMerge:
         previous = max(v for v in self.counts.committed_versions() if v < version)
         candidates = self.log.write(candidates, version)
         touched = candidates.select("id").distinct()
-        before = self.state(previous, touched)
-        after = versions.merge_candidates(before, candidates)
-        delta = (_live_types(before).select("primary_type", F.lit(-1).alias("d"))
-                 .unionByName(_live_types(after).select("primary_type", F.lit(1).alias("d")))
+        before = self.state(previous, touched, versions.up_to_category)
+        after = versions.merge_candidates(before, versions.up_to_category(candidates))
+        delta = (versions.live_categories(before).select("primary_type", F.lit(-1).alias("d"))
+                 .unionByName(versions.live_categories(after).select("primary_type", F.lit(1).alias("d")))
                  .groupBy("primary_type").agg(F.sum("d").alias("d")))
         old_counts = self.counts.read(previous)
         joined = old_counts.join(delta, old_counts["primary_type"].eqNullSafe(delta["primary_type"]), "full")

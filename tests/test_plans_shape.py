@@ -37,3 +37,8 @@ def test_one_aggregate_serves_both_place_subsets(spark, sf_small):
     plan = _plan(df)
     assert "isFinalPlan=true" in plan
     assert plan.count("FileScan") == 1 or "ReusedExchange" in plan
+
+
+def test_merged_table_is_read_as_stored(spark, sf_small):
+    plan = _plan(reports.upsert_revisions(spark, sf_small))
+    assert "Exchange" not in plan and plan.count("FileScan") == 1
