@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from blotter.operators.cleaning import CLEAN_INCIDENTS_SQL
 from blotter.operators.hot_spots import CELL_DEGREES, on_globe
 from blotter.operators.near_repeats import shared_points
+from blotter.workspace import stored
 
 FINEST_LEVEL = 7
 MIN_INCIDENTS = 10
@@ -24,7 +25,8 @@ def repair_positions(raw: DataFrame) -> DataFrame:
     """
     columns = [c for c in raw.columns if c not in PLANAR]
     spot = ["latitude", "longitude"]
-    shared = shared_points(raw, *spot).withColumn("_shared", F.lit(True))
+    # Stored, so that Spark knows how few they are and need not move every row to meet them.
+    shared = stored(shared_points(raw, *spot), "shared-points").withColumn("_shared", F.lit(True))
     marked = raw.select(*columns).join(shared, spot, "left")
     usable = F.col("_shared").isNull() & ~F.isnan("latitude") & ~F.isnan("longitude")
     marked = marked.withColumn("_own", F.coalesce(usable & F.col("latitude").isNotNull() & F.col("longitude").isNotNull(), F.lit(False)))

@@ -1,7 +1,11 @@
 """Physical-plan checks: no Python evaluation, no shuffle where none is needed, pruned scans."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
+from blotter.operators import positions
 from blotter.plans import reports
 
 LAZY = ["cleaned", "rate_by_volume", "null_counts", "distinct_values", "period_matrix",
@@ -42,3 +46,15 @@ def test_one_aggregate_serves_both_place_subsets(spark, sf_small):
 def test_merged_table_is_read_as_stored(spark, sf_small):
     plan = _plan(reports.upsert_revisions(spark, sf_small))
     assert "Exchange" not in plan and plan.count("FileScan") == 1
+
+
+def test_few_shared_points_do_not_move_the_whole_export(spark, sf_small):
+    raw = reports.incident_reports(spark, sf_small)
+    wide = raw.select("*", *[F.col("description").alias(f"more_{i}") for i in range(3)])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4000")
+    try:
+        plan = _plan(positions.repair_positions(wide))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert not re.search(r"SortMergeJoin [^\n]*latitude", plan) and re.search(r"BroadcastHashJoin [^\n]*latitude", plan)
