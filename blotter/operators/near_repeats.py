@@ -16,7 +16,6 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.instants import wall_clock_instant
 from blotter.functions.timeparse import STRICT_SQL, parse_export_time
 from blotter.operators.cleaning import recode_column
 from blotter.workspace import stored
@@ -34,10 +33,12 @@ def shared_points(raw: DataFrame, x: str, y: str, area: str = "district") -> Dat
 def located_incidents(raw: DataFrame) -> DataFrame:
     """Distinct ``id``, ``primary_type``, time ``t`` in seconds and point ``x``, ``y`` of incidents with a true place."""
     placed = raw.join(shared_points(raw, "x_coordinate", "y_coordinate"), ["x_coordinate", "y_coordinate"], "left_anti")
-    return placed.select(
-        "id", recode_column(F.col("primary_type")).alias("primary_type"),
-        F.unix_seconds(wall_clock_instant(parse_export_time(F.col("date_text")))).alias("t"),
-        F.col("x_coordinate").cast("bigint").alias("x"), F.col("y_coordinate").cast("bigint").alias("y")).dropna().distinct()
+    time = parse_export_time(F.col("date_text"))
+    seconds = F.unix_date(F.to_date(time)).cast("bigint") * 86400 + F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
+    known = placed.dropna(subset=["id", "primary_type", "x_coordinate", "y_coordinate"]).where(time.isNotNull())
+    return known.select(
+        "id", recode_column(F.col("primary_type")).alias("primary_type"), seconds.alias("t"),
+        F.col("x_coordinate").cast("bigint").alias("x"), F.col("y_coordinate").cast("bigint").alias("y")).distinct()
 
 
 def _outermost(rows: DataFrame, place: list[str]) -> DataFrame:
@@ -46,14 +47,13 @@ def _outermost(rows: DataFrame, place: list[str]) -> DataFrame:
     Each stands in its own bin and the next, where it may precede others.
     """
     keys = ["primary_type", "bin", *place]
-    kept = []
-    for nearest, order in ((F.min, F.col("t").asc()), (F.max, F.col("t").desc())):
-        fields = [c for c in ("x", "y") if c not in place]
-        of_id = rows.groupBy(*keys, "id").agg(nearest(F.struct("t", *fields)).alias("r")).select(*keys, "id", "r.*")
-        place_in_time = F.row_number().over(Window.partitionBy(*keys).orderBy(order, "id"))
-        kept.append(of_id.withColumn("_n", place_in_time).where("_n <= 2").drop("_n"))
-    seen = kept[0].unionByName(kept[1]).select(
-        *keys, F.col("id").alias("other"), F.col("t").alias("before"), *[F.col(c).alias(f"{c}0") for c in ("x", "y")]).distinct()
+    # Dealt by place once, for the aggregate and both rankings.
+    of_id = rows.repartition(*keys).groupBy(*keys, "id").agg(F.min("t").alias("first"), F.max("t").alias("last"))
+    from_start = F.row_number().over(Window.partitionBy(*keys).orderBy("first", "id"))
+    from_end = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("last"), "id"))
+    seen = of_id.withColumns({"_a": from_start, "_b": from_end}).where("_a <= 2 OR _b <= 2").select(
+        *keys, F.col("id").alias("other"), F.explode(F.array_distinct(F.array_compact(F.array(
+            F.when(F.col("_a") <= 2, F.col("first")), F.when(F.col("_b") <= 2, F.col("last")))))).alias("before"))
     return seen.withColumn("bin", F.explode(F.array(F.col("bin"), F.col("bin") + 1)))
 
 
@@ -74,16 +74,21 @@ def near_repeat_rates(incidents: DataFrame, distance: int = DISTANCE_FEET, hours
 
     def matched(left: DataFrame, right: DataFrame, condition: Column, how: str) -> DataFrame:
         keys = ["primary_type", "bin", "cx", "cy"]
-        right = right.select(*[F.col(k).alias(f"_{k}") for k in keys], "other", "before", "x0", "y0")
+        right = right.withColumnsRenamed({k: f"_{k}" for k in keys})
         for key in keys:
             condition = condition & (F.col(key) == F.col(f"_{key}"))
         return left.join(right, condition, how)
 
     alone = stored(matched(rows, _outermost(rows, ["cx", "cy"]), follows, "left_anti"), "first-incidents")
+    # Cells twice as wide as the distance: a circle touches two of them each way at most, so few copies are made.
+    def wide(c: Column) -> Column:
+        return F.floor(c / (2 * distance + 1))
+
     around = alone
     for at, name in (("x", "cx"), ("y", "cy")):
-        around = around.withColumn(name, F.explode(F.sequence(cell(F.col(at) - distance), cell(F.col(at) + distance))))
-    points = _outermost(rows, ["x", "y"]).withColumns({"cx": cell(F.col("x0")), "cy": cell(F.col("y0"))})
+        around = around.withColumn(name, F.explode(F.sequence(wide(F.col(at) - distance), wide(F.col(at) + distance))))
+    points = _outermost(rows, ["x", "y"]).withColumnsRenamed({"x": "x0", "y": "y0"}).withColumns(
+        {"cx": wide(F.col("x0")), "cy": wide(F.col("y0"))})
     apart = (F.col("x") - F.col("x0")) * (F.col("x") - F.col("x0")) + (F.col("y") - F.col("y0")) * (F.col("y") - F.col("y0"))
     late = matched(around, points, follows & (apart <= distance * distance), "left_semi").select("id", "primary_type", "t", "x", "y").distinct()
     counts = rows.select("primary_type", F.lit(1).alias("n"), F.lit(1).alias("r")).unionByName(

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.operators import positions
+from blotter.operators import near_repeats, positions
 from blotter.plans import reports
 
 LAZY = ["cleaned", "rate_by_volume", "null_counts", "distinct_values", "period_matrix",
@@ -58,3 +58,8 @@ def test_few_shared_points_do_not_move_the_whole_export(spark, sf_small):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert not re.search(r"SortMergeJoin [^\n]*latitude", plan) and re.search(r"BroadcastHashJoin [^\n]*latitude", plan)
+
+
+def test_busiest_places_are_dealt_once(spark):
+    rows = spark.createDataFrame([("A", 0, 0, 0, 1, 5, 3, 3)], "primary_type string, bin int, cx int, cy int, id int, t int, x int, y int")
+    assert _plan(near_repeats._outermost(rows, ["cx", "cy"])).count("Exchange") == 1
