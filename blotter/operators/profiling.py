@@ -1,13 +1,15 @@
 """Profiling of the raw export: shape, nulls, duplicates and distinct values.
 
-Each profile is a single aggregate over one scan: per-column measures are
+Most profiles are a single aggregate over one scan: per-column measures are
 computed side by side and then unpivoted into a long table, so the work does
-not grow with the number of actions the way one query per column would.
+not grow with the number of actions the way one query per column would.  Exact
+distinct counts hold every value, so they take one column at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from pyspark.sql.types import BooleanType, IntegralType, StringType
 
 from blotter import presets
 from blotter.operators import cleaning, ranking
+from blotter.workspace import stored
 
 
 def _q(name: str):
@@ -89,17 +92,15 @@ def distinct_rows(complete: DataFrame) -> DataFrame:
 
 
 def distinct_counts(df: DataFrame) -> DataFrame:
-    """Exact distinct values per column; a null counts as one value."""
-    cols = df.columns
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs.append(F.count_distinct(_q(c)).alias(f"d{i}"))
-        aggs.append(F.max(_q(c).isNull().cast("int")).alias(f"z{i}"))
-    wide = df.agg(*aggs)
-    return wide.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"),
-                 (F.col(f"d{i}") + F.coalesce(F.col(f"z{i}"), F.lit(0))).cast("bigint").alias("n_distinct"))
-        for i, c in enumerate(cols)])))
+    """Exact distinct values per column; a null counts as one value.
+
+    The rows are stored by column first.  Each column is then read and counted
+    alone, so no task has to hold the values of several columns at once.
+    """
+    rows = stored(df, "profiled-rows")
+    counts = [rows.agg((F.count_distinct(_q(c)) + F.coalesce(F.max(_q(c).isNull().cast("int")), F.lit(0))).cast("bigint").alias("n_distinct"))
+              .select(F.lit(c).alias("column_name"), "n_distinct") for c in df.columns]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def approx_distinct_counts(df: DataFrame, rsd: float = 0.03) -> DataFrame:

@@ -63,3 +63,7 @@ def test_few_shared_points_do_not_move_the_whole_export(spark, sf_small):
 def test_busiest_places_are_dealt_once(spark):
     rows = spark.createDataFrame([("A", 0, 0, 0, 1, 5, 3, 3)], "primary_type string, bin int, cx int, cy int, id int, t int, x int, y int")
     assert _plan(near_repeats._outermost(rows, ["cx", "cy"])).count("Exchange") == 1
+
+
+def test_distinct_values_of_columns_are_counted_apart(spark, sf_small):
+    assert "Expand" not in _plan(reports.distinct_counts(spark, sf_small))
