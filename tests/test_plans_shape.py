@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.functions.timeparse import parse_export_date_lenient
 from blotter.operators import near_repeats, positions
 from blotter.plans import reports
 
@@ -67,3 +68,8 @@ def test_busiest_places_are_dealt_once(spark):
 
 def test_distinct_values_of_columns_are_counted_apart(spark, sf_small):
     assert "Expand" not in _plan(reports.distinct_counts(spark, sf_small))
+
+
+def test_lenient_dates_are_not_split_for_every_field(spark, sf_small):
+    plan = _plan(reports.incident_reports(spark, sf_small).select(parse_export_date_lenient(F.col("date_text"))))
+    assert "split(" not in plan
