@@ -53,3 +53,15 @@ def test_the_forests_of_all_files_are_fitted_in_one_job(spark):
     assert set(scored["shard"]) == {f"part-{s}" for s in range(59)} and len(scored) == 59 * 12
     means = scored.groupby(["shard", "label"])["score"].mean().unstack()
     assert (means[1] > means[0]).mean() > 0.9
+
+
+def test_every_row_ends_where_its_splits_lead():
+    # Tree 0 splits on position 1, then its left child on the plain value at position 3; tree 1 is a single leaf.
+    nodes = pd.DataFrame({"node": range(6), "tree": [0, 1, 0, 0, 0, 0], "depth": [0, 0, 1, 1, 2, 2], "feature": [1, -1, 3, -1, -1, -1],
+                          "value": [0.0, 0.0, 5.0, 0.0, 0.0, 0.0], "child": [2, -1, 4, -1, -1, -1], "n": 1.0, "hits": 0.0})
+    forest = forests.Forest.of_nodes(nodes, 4, 1)
+    hot, numbers = np.array([[0, 2], [1, 2], [-1, 1], [0, -1]]), np.array([[6.0], [6.0], [1.0], [5.0]])
+    ends = {tree: node.tolist() for tree, node in forest.ends(hot, numbers, np.ones(6, bool))}
+    assert ends == {0: [5, 3, 3, 4], 1: [1, 1, 1, 1]}
+    only_right = dict(forest.ends(hot, numbers, np.arange(6) == 3))
+    assert list(only_right) == [0] and (only_right[0] == 3).tolist() == [False, True, True, False]
