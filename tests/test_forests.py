@@ -65,3 +65,19 @@ def test_every_row_ends_where_its_splits_lead():
     assert ends == {0: [5, 3, 3, 4], 1: [1, 1, 1, 1]}
     only_right = dict(forest.ends(hot, numbers, np.arange(6) == 3))
     assert list(only_right) == [0] and (only_right[0] == 3).tolist() == [False, True, True, False]
+
+
+def test_only_rows_with_a_chosen_feature_are_counted_below_the_roots():
+    rows, size = _rows(5_000, 400), 400
+    forest = forests.fit_locally(rows, size, 1, trees=2, max_depth=3)
+    opened = np.flatnonzero((forest.nodes["depth"] == 3) & (forest.nodes["hits"] > 0))
+    node, feature = forest.choices(opened)
+    arrays = forests._arrays(rows)
+    counts = forest.counts(*arrays, opened, (node, feature))
+    assert len(counts) and set(zip(counts["node"], counts["feature"])) <= set(zip(node, feature))
+    at = dict(forest.ends(*arrays[:2], np.ones(len(forest.nodes), bool)))
+    expected = {(n, f) for n, f in zip(node, feature) if f < size - 1 and
+                ((at[forest.nodes["tree"][n]] == n) & (rows[["hot_0", "hot_1"]] == f).any(axis=1)).any()}
+    assert {(n, f) for n, f in zip(counts["node"], counts["feature"]) if f < size - 1} <= expected
+    totals = forest.totals(opened)
+    assert totals.index.tolist() == opened.tolist() and (totals["n"] >= counts.groupby("node")["n"].max().reindex(opened, fill_value=0)).all()
