@@ -3,74 +3,76 @@
 Most profiles are a single aggregate over one scan: per-column measures are
 computed side by side and then unpivoted into a long table, so the work does
 not grow with the number of actions the way one query per column would.  Exact
-distinct counts hold every value, so they take one column at a time.
+distinct counts hold every value, so they take columns of many values one at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegralType, StringType
 
 from blotter import presets
+from blotter.functions.counts import n_rows
 from blotter.operators import cleaning, ranking
 from blotter.workspace import stored
 
+# A task can hold so many values of every column at once.
+FEW_VALUES = 1_000
+
 
 def _q(name: str):
     return F.col(f"`{name}`")
 
 
-def table_shape(raw: DataFrame, dropped: Iterable[str] = presets.DROPPED_COLUMNS) -> DataFrame:
-    """Rows and columns of the raw table and of its complete kept rows."""
+def row_counts(raw: DataFrame, dropped: Iterable[str] = presets.DROPPED_COLUMNS, by: Sequence[str] = ()) -> DataFrame:
+    """Rows, complete rows and, per kept column, nulls among both; for each value of ``by``, if named.
+
+    ``table_shape``, ``null_counts`` and ``null_rates`` report these counts.
+    Stored once, they serve all three with a single scan.
+    """
     kept = cleaning.drop_columns(raw, dropped)
     complete = cleaning.complete_condition(kept)
-    counts = raw.agg(
-        F.count(F.lit(1)).alias("raw"),
-        F.count_if(complete).alias("complete"),
-    )
-    return counts.select(F.inline(F.array(
-        F.struct(F.lit("raw").alias("stage"), F.col("raw").alias("n_rows"),
-                 F.lit(len(raw.columns)).alias("n_columns")),
-        F.struct(F.lit("complete").alias("stage"), F.col("complete").alias("n_rows"),
-                 F.lit(len(kept.columns)).alias("n_columns")),
-    )))
-
-
-def null_counts(raw: DataFrame, dropped: Iterable[str] = presets.DROPPED_COLUMNS) -> DataFrame:
-    """SQL nulls per kept column, over all rows and over the complete rows."""
+    nulls = {f"{stage}_{i}": F.count_if(_q(c).isNull() & among) for i, c in enumerate(kept.columns)
+             for stage, among in (("raw", F.lit(True)), ("complete", complete))}
+    return raw.groupBy(*by).agg(F.count(F.lit(1)).alias("n_raw"), F.count_if(complete).alias("n_complete"),
+                                *[n.alias(name) for name, n in nulls.items()])
+
+
+def _totals(raw: DataFrame, dropped: Iterable[str], counts: DataFrame | None) -> DataFrame:
+    """One row of ``row_counts`` for the whole table, added up from ``counts`` if given."""
+    whole = row_counts(raw, dropped)
+    return whole if counts is None else counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in whole.columns])
+
+
+def table_shape(raw: DataFrame, dropped: Iterable[str] = presets.DROPPED_COLUMNS, counts: DataFrame | None = None) -> DataFrame:
+    """Rows and columns of the raw table and of its complete kept rows."""
     kept = cleaning.drop_columns(raw, dropped)
-    complete = cleaning.complete_condition(kept)
-    cols = kept.columns
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs.append(F.count_if(_q(c).isNull()).alias(f"r{i}"))
-        aggs.append(F.count_if(_q(c).isNull() & complete).alias(f"c{i}"))
-    wide = kept.agg(*aggs)
-    entries = []
-    for i, c in enumerate(cols):
-        entries.append(F.struct(F.lit("raw").alias("stage"), F.lit(c).alias("column_name"),
-                                F.col(f"r{i}").alias("null_count")))
-        entries.append(F.struct(F.lit("complete").alias("stage"), F.lit(c).alias("column_name"),
-                                F.col(f"c{i}").alias("null_count")))
-    return wide.select(F.inline(F.array(*entries)))
+    return _totals(raw, dropped, counts).select(F.inline(F.array(*[
+        F.struct(F.lit(stage).alias("stage"), F.col(f"n_{stage}").alias("n_rows"), F.lit(len(df.columns)).alias("n_columns"))
+        for stage, df in (("raw", raw), ("complete", kept))])))
 
 
-def null_rates(raw: DataFrame, dropped: Iterable[str] = presets.DROPPED_COLUMNS) -> DataFrame:
+def null_counts(raw: DataFrame, dropped: Iterable[str] = presets.DROPPED_COLUMNS, counts: DataFrame | None = None) -> DataFrame:
+    """SQL nulls per kept column, over all rows and over the complete rows."""
+    cols = cleaning.drop_columns(raw, dropped).columns
+    return _totals(raw, dropped, counts).select(F.inline(F.array(*[
+        F.struct(F.lit(stage).alias("stage"), F.lit(c).alias("column_name"), F.col(f"{stage}_{i}").alias("null_count"))
+        for i, c in enumerate(cols) for stage in ("raw", "complete")])))
+
+
+def null_rates(raw: DataFrame, dropped: Iterable[str] = presets.DROPPED_COLUMNS, counts: DataFrame | None = None) -> DataFrame:
     """Missing count and percentage of all rows per kept column.
 
     The percentage is rounded to 2 decimals, halves away from zero, using
     integer arithmetic so the rounding is exact.  With no rows it is null.
     """
-    kept = cleaning.drop_columns(raw, dropped)
-    cols = kept.columns
-    wide = kept.agg(F.count(F.lit(1)).alias("_total"),
-                    *[F.count_if(_q(c).isNull()).alias(f"m{i}") for i, c in enumerate(cols)])
-    long = wide.select("_total", F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"m{i}").alias("missing_count"))
+    cols = cleaning.drop_columns(raw, dropped).columns
+    long = _totals(raw, dropped, counts).select(F.col("n_raw").alias("_total"), F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"raw_{i}").alias("missing_count"))
         for i, c in enumerate(cols)])))
     hundredths = F.floor((F.col("missing_count") * 20000 + F.col("_total")) / (F.col("_total") * 2))
     rate = F.when(F.col("_total") > 0, hundredths.cast("double") / 100)
@@ -94,12 +96,24 @@ def distinct_rows(complete: DataFrame) -> DataFrame:
 def distinct_counts(df: DataFrame) -> DataFrame:
     """Exact distinct values per column; a null counts as one value.
 
-    The rows are stored by column first.  Each column is then read and counted
-    alone, so no task has to hold the values of several columns at once.
+    The rows are stored by column first, while the number of values of each is
+    estimated.  Columns of few values are then collected in one scan.  Every
+    other column is read and counted alone, so no task has to hold the values of
+    several such columns at once.
     """
-    rows = stored(df, "profiled-rows")
-    counts = [rows.agg((F.count_distinct(_q(c)) + F.coalesce(F.max(_q(c).isNull().cast("int")), F.lit(0))).cast("bigint").alias("n_distinct"))
-              .select(F.lit(c).alias("column_name"), "n_distinct") for c in df.columns]
+    estimates = Observation()
+    rows = stored(df.observe(estimates, *[F.approx_count_distinct(_q(c)).alias(c) for c in df.columns]), "profiled-rows")
+    # Sets tell apart some floating-point values that count as one.
+    few = [f.name for f in df.schema.fields if estimates.get[f.name] <= FEW_VALUES
+           and (isinstance(f.dataType, (IntegralType, BooleanType)) or f.dataType == StringType())]
+
+    def counted(columns: list[str], n_values: Callable[[Column], Column]) -> DataFrame:
+        wide = rows.agg(*[(n_values(_q(c)) + F.coalesce(F.max(_q(c).isNull().cast("int")), F.lit(0))).cast("bigint").alias(c) for c in columns])
+        return wide.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), _q(c).alias("n_distinct")) for c in columns])))
+
+    counts = [counted([c], F.count_distinct) for c in df.columns if c not in few]
+    if few:
+        counts.append(counted(few, lambda c: F.size(F.collect_set(c))))
     return reduce(DataFrame.unionByName, counts)
 
 
@@ -145,10 +159,9 @@ def distinct_values(df: DataFrame, columns: Mapping[str, object]) -> DataFrame:
 
 
 def recode_report(raw: DataFrame, column: str = "primary_type",
-                  mapping: Mapping[str, str] = presets.CATEGORY_RECODE) -> DataFrame:
+                  mapping: Mapping[str, str] = presets.CATEGORY_RECODE, weight: str | None = None) -> DataFrame:
     """Each distinct non-null spelling, what the recode makes of it, and its rows."""
-    counts = raw.where(_q(column).isNotNull()).groupBy(_q(column).alias("raw_type")).agg(
-        F.count(F.lit(1)).alias("n_rows"))
+    counts = raw.where(_q(column).isNotNull()).groupBy(_q(column).alias("raw_type")).agg(n_rows(weight).alias("n_rows"))
     return counts.select("raw_type", cleaning.recode_column(F.col("raw_type"), mapping).alias("recoded_type"),
                          "n_rows")
 

@@ -22,17 +22,18 @@ from blotter.workspace import stored
 def cleaning_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     """Write the profile and the cleaned CSV under ``out_dir``; return the cleaned table as stored."""
     complete = cleaning.analysis_columns(raw)
+    counts = stored(profiling.row_counts(raw, by=["primary_type"]), "row-counts")
     profile = {
-        "table_shape": profiling.table_shape(raw),
-        "null_rates": profiling.null_rates(raw),
-        "null_counts": profiling.null_counts(raw),
+        "table_shape": profiling.table_shape(raw, counts=counts),
+        "null_rates": profiling.null_rates(raw, counts=counts),
+        "null_counts": profiling.null_counts(raw, counts=counts),
         "duplicate_count": profiling.duplicate_count(complete),
         "distinct_counts": profiling.distinct_counts(complete),
         "distinct_values": profiling.distinct_values(complete, {
             "primary_type": "primary_type", "arrest": "arrest", "domestic": "domestic",
             "district": "district", "year": "year",
             "primary_type_recoded": cleaning.recode_column(F.col("primary_type"))}),
-        "recode_values": profiling.recode_report(raw),
+        "recode_values": profiling.recode_report(counts, weight="n_raw"),
     }
     for name, df in profile.items():
         df.write.mode("overwrite").parquet(f"{out_dir}/profile/{name}")

@@ -51,6 +51,25 @@ def test_empty_table_gives_zero_counts_and_null_rate(spark):
     assert shape == {"raw": 0, "complete": 0}
 
 
+def test_columns_of_few_values_are_counted_in_one_scan(spark):
+    rows = [(None if i % 7 == 0 else i % 5, "" if i % 2 else None, i % 3 == 0, "x", i, (0.0, -0.0, float("nan"), None)[i % 4]) for i in range(3000)]
+    df = spark.createDataFrame(rows, "a int, b string, c boolean, d string, id bigint, x double")
+    counts = profiling.distinct_counts(df)
+    assert counts._jdf.queryExecution().executedPlan().toString().count("FileScan") == 3
+    assert {r.column_name: r.n_distinct for r in counts.collect()} == {"a": 6, "b": 2, "c": 2, "d": 1, "id": 3000, "x": 3}
+    assert {r.n_distinct for r in profiling.distinct_counts(df.limit(0)).collect()} == {0}
+
+
+def test_counts_by_category_add_up_to_those_of_the_table(spark):
+    schema = "id bigint, primary_type string, latitude double"
+    df = spark.createDataFrame([(1, "A", 1.0), (1, "A", 1.0), (2, None, None), (None, "B", float("nan")), (None, None, 2.0)], schema)
+    for raw in (df, df.limit(0)):
+        counts = profiling.row_counts(raw, (), by=["primary_type"])
+        for report in (profiling.table_shape, profiling.null_counts, profiling.null_rates):
+            assert report(raw, (), counts=counts).collect() == report(raw, ()).collect()
+        assert sorted(profiling.recode_report(counts, weight="n_raw").collect()) == sorted(profiling.recode_report(raw).collect())
+
+
 def test_rate_rounds_halves_away_from_zero(spark):
     # 1 null in 8 rows is 12.5 %, 1 in 400 is 0.25 %, 1 in 800 is exactly 0.125 %
     rows = [(None,)] + [("x",)] * 799
