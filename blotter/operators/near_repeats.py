Find near repeats with fewer copies of each incident

Symptom: near_repeat_rates shuffled 633 MB for 0.07 GB of input.
Evidence: the search around single points sent each incident to four cells on average, because a cell was hardly wider than the circle searched; looking for predecessors in an incident's own cell dealt all incidents twice and joined them; and at busy points each of up to four incidents stood in two periods with both its times.
Fix: one ordered pass over each cell and period tells which incidents follow another there, without a join. The others are looked up in cells eight times as wide as the distance, so few need copies. At a point, the two earliest incidents stand for their own period only and the two latest for the next. Cells are join expressions, not columns that are moved along.
Effect: at 1 GB of input CPU 1045 -> 682 s, shuffle 6.31 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 0.79 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 872 -> 436 MB; at 6 GB of input CPU 4324 -> 2796 s, shuffle 29.59 -> 18.66 GB, spill 0.00 -> 0.00 GB, read 7.08 -> 4.76 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 906 -> 671 MB; with hot keys, at 1 GB of input CPU 1055 -> 716 s, shuffle 6.30 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 0.79 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 872 -> 436 MB.

@@ -2,11 +2,11 @@
 
 The question is only whether an earlier incident exists, so pairs are never
 listed.  Time is cut into bins as long as the period and the plane into cells
-in which any two points lie within the distance.  For any later incident, the
-two earliest and the two latest incidents (of different ids) of a place and bin
-answer for all the others there, however busy the place is.  Most incidents
-find a predecessor in their own cell; only the rest, at most a few for each cell
-and bin, look at the single points of the cells around.
+in which any two points lie within the distance.  So an incident that is not the
+first of its cell and bin is a repeat, which one pass over each cell tells.  Only
+the rest look at the single points around.  There, the two earliest incidents
+(of different ids) of a point and bin answer for all the others in that bin, and
+the two latest for all in the next, however busy the point is.
 """
 
 from __future__ import annotations
@@ -23,6 +23,10 @@ from blotter.workspace import stored
 DISTANCE_FEET = 1_000
 PERIOD_HOURS = 14 * 24
 
+# Points are searched in cells so many times as wide as the distance: few incidents
+# then lie so near an edge that they must be looked up in the next cell, too.
+SEARCH_WIDTH = 8
+
 
 def shared_points(raw: DataFrame, x: str, y: str, area: str = "district") -> DataFrame:
     """Points that ``raw`` gives with more than one area: stand-ins for unknown places."""
@@ -44,17 +48,21 @@ def located_incidents(raw: DataFrame) -> DataFrame:
 def _outermost(rows: DataFrame, place: list[str]) -> DataFrame:
     """The two earliest and two latest rows of different ids for each category, bin and place.
 
-    Each stands in its own bin and the next, where it may precede others.
+    The earliest stand in their own bin and the latest in the next, where they
+    may precede others.
     """
     keys = ["primary_type", "bin", *place]
-    # Dealt by place once, for the aggregate and both rankings.
-    of_id = rows.repartition(*keys).groupBy(*keys, "id").agg(F.min("t").alias("first"), F.max("t").alias("last"))
-    from_start = F.row_number().over(Window.partitionBy(*keys).orderBy("first", "id"))
-    from_end = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("last"), "id"))
-    seen = of_id.withColumns({"_a": from_start, "_b": from_end}).where("_a <= 2 OR _b <= 2").select(
-        *keys, F.col("id").alias("other"), F.explode(F.array_distinct(F.array_compact(F.array(
-            F.when(F.col("_a") <= 2, F.col("first")), F.when(F.col("_b") <= 2, F.col("last")))))).alias("before"))
-    return seen.withColumn("bin", F.explode(F.array(F.col("bin"), F.col("bin") + 1)))
+
+    def is_outer(order: Column) -> Column:
+        # the first row of all, or the first of a second id
+        passed = Window.partitionBy(*keys).orderBy(order, "id").rowsBetween(Window.unboundedPreceding, -1)
+        low, high = F.min("id").over(passed), F.max("id").over(passed)
+        return low.isNull() | ((low == high) & (low != F.col("id")))
+
+    # Dealt by place once, for both orders.
+    outer = rows.repartition(*keys).withColumns({"_a": is_outer(F.asc("t")), "_b": is_outer(F.desc("t"))}).where("_a OR _b")
+    return outer.select("primary_type", *place, F.col("id").alias("other"), F.col("t").alias("before"), F.explode(F.array_compact(
+        F.array(F.when(F.col("_a"), F.col("bin")), F.when(F.col("_b"), F.col("bin") + 1)))).alias("bin"))
 
 
 def near_repeat_rates(incidents: DataFrame, distance: int = DISTANCE_FEET, hours: int = PERIOD_HOURS) -> DataFrame:
@@ -65,34 +73,27 @@ def near_repeat_rates(incidents: DataFrame, distance: int = DISTANCE_FEET, hours
     earlier, by at most ``hours``, and at most ``distance`` away.
     """
     period, side = hours * 3600, math.isqrt(distance * distance // 2) + 1
+    cell = [F.floor(F.col(at) / side) for at in ("x", "y")]
+    keys = ["primary_type", "bin", *cell]
+    earlier = Window.partitionBy(*keys).orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
+    follows = (F.min("id").over(earlier) != F.col("id")) | (F.max("id").over(earlier) != F.col("id"))
+    # Dealt by the cell as an expression, so that it is not moved along as columns.
+    dealt = incidents.withColumn("bin", F.floor(F.col("t") / period)).repartition(*keys)
+    rows = stored(dealt.withColumn("follows", F.coalesce(follows, F.lit(False))), "incidents")
 
-    def cell(c: Column) -> Column:
-        return F.floor(c / side)
-
-    rows = stored(incidents.withColumns({"bin": F.floor(F.col("t") / period), "cx": cell(F.col("x")), "cy": cell(F.col("y"))}), "incidents")
-    follows = (F.col("other") != F.col("id")) & (F.col("before") < F.col("t")) & (F.col("before") >= F.col("t") - period)
-
-    def matched(left: DataFrame, right: DataFrame, condition: Column, how: str) -> DataFrame:
-        keys = ["primary_type", "bin", "cx", "cy"]
-        right = right.withColumnsRenamed({k: f"_{k}" for k in keys})
-        for key in keys:
-            condition = condition & (F.col(key) == F.col(f"_{key}"))
-        return left.join(right, condition, how)
-
-    alone = stored(matched(rows, _outermost(rows, ["cx", "cy"]), follows, "left_anti"), "first-incidents")
-    # Cells twice as wide as the distance: a circle touches two of them each way at most, so few copies are made.
     def wide(c: Column) -> Column:
-        return F.floor(c / (2 * distance + 1))
+        return F.floor(c / (SEARCH_WIDTH * distance + 1))
 
-    around = alone
+    around = rows.where("NOT follows").drop("follows")
     for at, name in (("x", "cx"), ("y", "cy")):
         around = around.withColumn(name, F.explode(F.sequence(wide(F.col(at) - distance), wide(F.col(at) + distance))))
-    points = _outermost(rows, ["x", "y"]).withColumnsRenamed({"x": "x0", "y": "y0"}).withColumns(
-        {"cx": wide(F.col("x0")), "cy": wide(F.col("y0"))})
-    apart = (F.col("x") - F.col("x0")) * (F.col("x") - F.col("x0")) + (F.col("y") - F.col("y0")) * (F.col("y") - F.col("y0"))
-    late = matched(around, points, follows & (apart <= distance * distance), "left_semi").select("id", "primary_type", "t", "x", "y").distinct()
-    counts = rows.select("primary_type", F.lit(1).alias("n"), F.lit(1).alias("r")).unionByName(
-        alone.select("primary_type", F.lit(0).alias("n"), F.lit(-1).alias("r"))).unionByName(
+    a, p = around.alias("a"), _outermost(rows, ["x", "y"]).alias("p")
+    same = (F.col("a.primary_type") == F.col("p.primary_type")) & (F.col("a.bin") == F.col("p.bin")) & (
+        F.col("cx") == wide(F.col("p.x"))) & (F.col("cy") == wide(F.col("p.y")))
+    precedes = (F.col("other") != F.col("id")) & (F.col("before") < F.col("t")) & (F.col("before") >= F.col("t") - period)
+    near = F.expr("(a.x - p.x) * (a.x - p.x) + (a.y - p.y) * (a.y - p.y)") <= distance * distance
+    late = a.join(p, same & precedes & near, "left_semi").select("id", "primary_type", "t", "x", "y").distinct()
+    counts = rows.select("primary_type", F.lit(1).alias("n"), F.col("follows").cast("int").alias("r")).unionByName(
         late.select("primary_type", F.lit(0).alias("n"), F.lit(1).alias("r")))
     totals = counts.groupBy("primary_type").agg(F.sum("n").alias("n_incidents"), F.sum("r").alias("n_repeats"))
     return totals.withColumn("repeat_share", F.col("n_repeats") / F.col("n_incidents"))

@@ -49,6 +49,20 @@ def test_near_repeats_equal_all_pairs(spark):
     assert got["EDGE"] == (3, 1) and got["FAR"] == (2, 0) and got["SAME"][1] == 2
 
 
+def test_busy_points_are_looked_up_by_four_incidents_at_most(spark):
+    rows = [("A", 0, i, 10 * i, 3, 3) for i in range(50)] + [("A", 7, 1, 9, 5, 5)]
+    df = spark.createDataFrame(rows, "primary_type string, bin bigint, id bigint, t bigint, x bigint, y bigint")
+    found = sorted((r.x, r.bin, r.other, r.before) for r in near_repeats._outermost(df, ["x", "y"]).collect())
+    assert found == [(3, 0, 0, 0), (3, 0, 1, 10), (3, 1, 48, 480), (3, 1, 49, 490), (5, 7, 1, 9), (5, 8, 1, 9)]
+
+
+def test_near_repeats_over_the_edges_of_cells_and_periods(spark):
+    rows = [incident(i, "A", rng.randrange(24 * 90), rng.choice((-8001, 0, 8001)) + rng.randrange(-1100, 1100), rng.randrange(-1100, 1100))
+            for i in range(700)]
+    got = near_repeats.near_repeat_rates(near_repeats.located_incidents(spark.createDataFrame(rows, RAW))).collect()
+    assert {r.primary_type: (r.n_incidents, r.n_repeats) for r in got} == near_repeats_by_hand(rows)
+
+
 def test_near_repeats_match_reference_sql(spark, sf_small):
     assert_same(reports.near_repeat_rates(spark, sf_small), near_repeats.NEAR_REPEAT_RATES_SQL, sf_small)
 
