@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -35,6 +35,9 @@ from blotter.streaming.versioned import VersionedTable
 
 HOUR = "1 hour"
 
+# Ids are compared by blocks of so many; ids that fall into more than MOST_BLOCKS of them are taken to lie anywhere.
+BLOCK_IDS, MOST_BLOCKS, MOST_SPANS = 50_000, 1_000, 32
+
 
 def revision_stream(spark: SparkSession, feed_dir: str, schema: StructType,
                     files_per_batch: int = 1) -> DataFrame:
@@ -80,13 +83,33 @@ def _type_counts(live: DataFrame) -> DataFrame:
     return live.groupBy("primary_type").agg(F.count(F.lit(1)).alias("n_records"))
 
 
+def _near_ids(ids: DataFrame) -> Column:
+    """A condition on ``id`` that holds for all ``ids`` and few others: at most ``MOST_SPANS`` ranges.
+
+    A scan of files sorted by ``id`` skips what lies outside them.
+    """
+    blocks = ids.where("id IS NOT NULL").groupBy(F.expr(f"id div {BLOCK_IDS}")).agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    found = sorted((r.low, r.high) for r in blocks.limit(MOST_BLOCKS + 1).collect())
+    if len(found) > MOST_BLOCKS:
+        return F.lit(True)
+    # Cut at the widest gaps; narrow ones would save no page, yet every row read is compared with every range.
+    gaps = {i: found[i][0] - found[i - 1][1] for i in range(1, len(found))}
+    cuts = sorted(sorted((i for i, gap in gaps.items() if gap > BLOCK_IDS), key=gaps.get, reverse=True)[:MOST_SPANS - 1])
+    near = F.lit(False)
+    for start, end in zip([0, *cuts], [*cuts, len(found)] if found else []):
+        near = near | F.col("id").between(found[start][0], found[end - 1][1])
+    return near
+
+
 class RevisionMerge:
     """``foreachBatch`` handler that merges each micro-batch into a stored table.
 
     The table is kept as a compacted base plus a log of applied batches, as
     in a log-structured merge: a batch writes only its own revisions to the
     log and recomputes winners only for the ids it touches (to update the
-    per-category counts), so its cost follows the batch, not the table.
+    per-category counts).  The base is sorted by id, and a batch reads only the
+    pages near its own ids: records are mostly revised soon after they are
+    reported, so these are few.
     Every ``compact_every`` batches the log is folded into a new base.  A
     batch is committed by its counts version; replays of a committed batch
     are skipped and parts written by an uncommitted one are overwritten.
@@ -107,7 +130,7 @@ class RevisionMerge:
 
     def start(self, winners: DataFrame) -> None:
         """Store ``winners``, one row per id in the state layout, as version 0."""
-        state = self.base.write(winners, 0)
+        state = self.base.write(winners.sortWithinPartitions("id"), 0)
         self.counts.write(_type_counts(versions.live_categories(state)), 0)
 
     def state(self, upto: int, ids: DataFrame | None = None,
@@ -117,7 +140,7 @@ class RevisionMerge:
         state = part(self.base.read(base_version))
         logs = [part(self.log.read(v)) for v in self.log.committed_versions() if base_version < v <= upto]
         if ids is not None:
-            state = state.join(ids, "id", "left_semi")
+            state = state.where(_near_ids(ids)).join(ids, "id", "left_semi")
             logs = [log.join(ids, "id", "left_semi") for log in logs]
         if not logs:
             return state  # a base holds one winner per id
@@ -148,7 +171,7 @@ class RevisionMerge:
             .cast("bigint").alias("n_records"))
         self.counts.write(new_counts.where(F.col("n_records") > 0), version)
         if version % self.compact_every == 0:
-            self.base.write(self.state(version), version)
+            self.base.write(self.state(version).sortWithinPartitions("id"), version)
 
     def current_table(self) -> DataFrame:
         return versions.live_rows(self.state(self.counts.latest_version()))

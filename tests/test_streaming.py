@@ -119,6 +119,27 @@ def test_replayed_and_half_written_batches(spark, scratch):
     assert counts == {r.primary_type: r.n for r in expected.groupBy("primary_type").agg(F.count("*").alias("n")).collect()}
 
 
+def test_a_batch_reads_the_base_near_its_ids_only(spark, scratch):
+    b = rs.BLOCK_IDS
+    for ids, far in (([5, 6, 7 * b], 3 * b), ([-b, 0, None, 2**63 - 1, -2**63], 9 * b), ([9 * b * i for i in range(100)], 2000 * b),
+                     ([b * i for i in range(rs.MOST_BLOCKS + 5)], None), ([], 1)):
+        near = rs._near_ids(spark.createDataFrame([(i,) for i in ids], "id bigint"))
+        given = spark.createDataFrame([(i,) for i in [*ids, far] if i is not None], "id bigint")
+        assert sorted(r.id for r in given.where(near).collect()) == sorted(i for i in ids if i is not None)
+    rows = _rows()
+    revs = spark.createDataFrame(rows, REV_SCHEMA)
+    merge = rs.RevisionMerge(spark, os.path.join(scratch, "table"), compact_every=1)
+    merge.initialise(revs.select("id", *versions.RECORD_FIELDS, "updated_on"))
+    merge(revs, 0)
+    for version in merge.base.committed_versions():
+        stored = merge.base.read(version).select("id", F.input_file_name().alias("file")).collect()
+        for file in {r.file for r in stored}:
+            ids = [r.id for r in stored if r.file == file]
+            assert ids == sorted(ids)
+    plan = merge.state(1, revs.select("id").distinct())._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(id," in plan
+
+
 def _reports(spark, rows):
     """Made-up incident reports for the tests: (primary_type, date_text, location_description, district, domestic)."""
     return spark.createDataFrame(rows, "primary_type string, date_text string, location_description string, district int, domestic boolean")
